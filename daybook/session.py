@@ -72,3 +72,12 @@ def stream_checkpoint(spark: SparkSession, tables_dir: str, name: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root (staging, scratch tables)."""
     return f"{checkpoint_root(spark)}/daybook/scratch/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Reliable checkpoints survive the loss of executors (unlike local ones).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

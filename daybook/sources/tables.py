@@ -53,7 +53,7 @@ def empty_slices(
     root: str,
     by: Sequence[str],
     slices: Iterable[Sequence[object]],
-    schema: StructType,
+    schema: StructType | str,
     fmt: str = "parquet",
     **options: str,
 ) -> None:

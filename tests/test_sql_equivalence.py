@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import charts, marketplace
+from daybook.plans import charts, marketplace, regions, skew
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = [
@@ -50,3 +50,35 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, tables_dir(scale)), sql, scale)
+
+
+
+
+MORE_CASES = [
+    (skew.city_event_counts_job, skew.CITY_EVENT_COUNTS_SQL),
+    (skew.city_distinct_event_counts_job, skew.CITY_DISTINCT_EVENT_COUNTS_SQL),
+    (skew.city_counts_salted_job, skew.CITY_COUNTS_SQL),
+    (skew.city_counts_hot_salted_job, skew.CITY_COUNTS_SQL),
+    (skew.sample_events_by_key_job, skew.SAMPLE_EVENTS_BY_KEY_SQL),
+    (skew.build_event_samples_job, skew.EVENT_SAMPLES_SQL),
+    (skew.sample_join_counts_job, skew.SAMPLE_JOIN_COUNTS_SQL),
+    (skew.join_events_sample_job, skew.JOIN_EVENTS_SAMPLE_SQL),
+    (skew.join_events_sample_broadcast_job, skew.JOIN_EVENTS_SAMPLE_SQL),
+    (skew.join_events_sample_sort_merge_job, skew.JOIN_EVENTS_SAMPLE_SQL),
+    (skew.join_events_sample_salted_job, skew.JOIN_EVENTS_SAMPLE_SQL),
+    (skew.compact_city_events_job, skew.COMPACT_CITY_EVENTS_SQL),
+    (regions.read_region_files_job, regions.READ_REGION_FILES_SQL),
+    (regions.call_file_manifest_job, regions.CALL_FILE_MANIFEST_SQL),
+    (regions.region_daily_call_counts_job, regions.REGION_DAILY_CALL_COUNTS_SQL),
+    (regions.call_time_total_by_user_job, regions.CALL_TIME_TOTAL_BY_USER_SQL),
+    (regions.region_user_counts_job, regions.REGION_USER_COUNTS_SQL),
+    (regions.load_region_counts_job, regions.LOAD_REGION_COUNTS_SQL),
+    (regions.aggregate_regions_to_database_job, regions.AGGREGATE_REGIONS_TO_DATABASE_SQL),
+    (regions.append_region_counts_job, regions.APPEND_REGION_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[job.__name__ for job, _ in MORE_CASES])
+def test_more_jobs_match_sql(spark, job, sql, scale):
+    assert_same_rows(job(spark, tables_dir(scale)), sql, scale)
