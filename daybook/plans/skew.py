@@ -357,3 +357,7 @@ JOIN (SELECT event_id FROM city_events WHERE {_draw_sql("0/sample_big")} < 0.003
 """
 
 COMPACT_CITY_EVENTS_SQL = "SELECT event_id, date, city, skew_key FROM city_events"
+
+STREAM_CITY_EVENT_COUNTS_SQL = """
+SELECT city, count(*) AS event_count FROM city_events GROUP BY city
+"""

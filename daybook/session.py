@@ -64,9 +64,13 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{workspace_root(spark)}/{dataset_key(tables_dir)}/{name}"
 
 
-def stream_checkpoint(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Stable streaming checkpoint location of job ``name`` over ``tables_dir``."""
-    return f"{checkpoint_root(spark)}/daybook/{dataset_key(tables_dir)}/{name}"
+def stream_checkpoint(spark: SparkSession, target: str) -> str:
+    """Streaming checkpoint location for the query that writes ``target``.
+
+    Keyed by the target, so progress always belongs to the table it describes:
+    a new target starts from the beginning, the same target resumes.
+    """
+    return f"{checkpoint_root(spark)}/daybook/streams/{dataset_key(target)}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -45,7 +45,7 @@ def spark(scratch: Path) -> SparkSession:
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(scratch / "checkpoints"))
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
