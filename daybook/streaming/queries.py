@@ -162,4 +162,4 @@ def stream_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
     target = table_path(spark, tables_dir, "stream_city_event_counts")
     events = arriving_files(spark, tables_dir, schemas.CITY_EVENTS, "city_events.parquet")
     stream_city_event_counts(events, target, stream_checkpoint(spark, target))
-    return spark.read.schema("city string, event_count long").parquet(target)
+    return spark.read.schema("city string, event_count long").parquet(target).select("city", "event_count")
