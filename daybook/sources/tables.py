@@ -9,6 +9,7 @@ rows are left alone.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,10 +65,15 @@ def empty_slices(
     the few slices whose source delivered a file without data lines.
     """
     empty = spark.createDataFrame([], schema)
-    for values in slices:
+
+    def clear(values: Sequence[object]) -> None:
         suffix = "/".join(f"{k}={_partition_text(v)}" for k, v in zip(by, values, strict=True))
         empty.write.mode("overwrite").options(**options).format(fmt).save(f"{root.rstrip('/')}/{suffix}")
 
+    # Each slice is a small independent write; run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(clear, list(slices)))
+
 
 def _partition_text(value: object) -> str:
     return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
