@@ -28,13 +28,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.functions.expressions import category_levels, parse_event_time, week_of_month
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
 from daybook.sources.files import read_partitioned, read_table
-from daybook.sources.tables import overwrite_partitions
+from daybook.sources.tables import empty_slices, overwrite_partitions
 
 RAW_COLUMNS = [f.name for f in schemas.SHOP_EVENTS.fields]
 
@@ -65,11 +66,14 @@ def to_market_events(raw: DataFrame) -> DataFrame:
     ).withColumn("event_date", F.to_date("event_time"))
 
 
+def _as_dates(dates: Iterable[dt.date | str]) -> list[dt.date]:
+    return [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
+
+
 def _dates_filter(dates: Iterable[dt.date | str] | None) -> Column | None:
     if dates is None:
         return None
-    values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
-    return F.col("event_date").isin(values)
+    return F.col("event_date").isin(_as_dates(dates))
 
 
 # ---------------------------------------------------------------- ingest
@@ -84,10 +88,21 @@ def ingest_market_events(raw: DataFrame, target: str, dates: Iterable[dt.date |
     which is replaced the same way when the input holds such rows.
     """
     events = to_market_events(raw)
+    dates = None if dates is None else list(dates)
     keep = _dates_filter(dates)
     if keep is not None:
         events = events.where(keep)
     overwrite_partitions(events, target, ["event_date"])
+    if dates is not None:
+        _clear_missing_dates(events, target, dates, schemas.MARKET_EVENTS)
+
+
+def _clear_missing_dates(rows: DataFrame, target: str, dates: list, schema) -> None:
+    """Empty the requested date partitions that received no rows (a dynamic overwrite skips them)."""
+    present = {r[0] for r in rows.select("event_date").distinct().collect()}
+    missing = [(d,) for d in _as_dates(dates) if d not in present]
+    data_schema = StructType([f for f in schema.fields if f.name != "event_date"])
+    empty_slices(rows.sparkSession, target, ["event_date"], missing, data_schema)
 
 
 def read_market_events(spark: SparkSession, target: str) -> DataFrame:
@@ -192,7 +207,10 @@ def daily_marketplace_refresh(
             "event_date",
             "left_semi",
         )
-    write_event_types_daily(event_types_daily(events), daily_target)
+    daily = event_types_daily(events)
+    write_event_types_daily(daily, daily_target)
+    if dates is not None:
+        _clear_missing_dates(daily, daily_target, dates, schemas.EVENT_TYPES_DAILY)
     daily = read_event_types_daily(spark, daily_target)
     if dates is not None:
         return daily.where(_dates_filter(dates))

@@ -82,3 +82,14 @@ def assert_same_rows(df, sql: str, scale: str = "sf0.01") -> None:
     want = sql_rows(sql, scale)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as printed by ``DataFrame.explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
