@@ -361,3 +361,13 @@ COMPACT_CITY_EVENTS_SQL = "SELECT event_id, date, city, skew_key FROM city_event
 STREAM_CITY_EVENT_COUNTS_SQL = """
 SELECT city, count(*) AS event_count FROM city_events GROUP BY city
 """
+
+
+def sample_join_counts_broadcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``sample_join_counts`` with the samples broadcast (behind the size check)."""
+    return sample_join_counts_job(spark, tables_dir, "broadcast")
+
+
+def sample_join_counts_sort_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``sample_join_counts`` as a sort-merge join; the counts equal the other strategies'."""
+    return sample_join_counts_job(spark, tables_dir, "sort_merge")
