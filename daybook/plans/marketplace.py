@@ -142,12 +142,15 @@ def event_types_daily(events: DataFrame, dates: Iterable[dt.date | str] | None =
     )
 
 
-def approx_event_types_daily(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_event_types_daily(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """``event_types_daily`` with distinct customers estimated by HyperLogLog++.
 
-    The per-group state is a fixed-size sketch instead of a set of user ids,
-    so the cost no longer grows with the number of distinct customers.  At
-    ``rsd=0.01`` small groups are counted exactly by the sketch's sparse mode.
+    The per-group state is a fixed-size sketch (4096 registers, about 3 KB, at
+    ``rsd=0.02``) instead of a set of user ids, so the cost no longer grows
+    with the number of distinct customers.  The error is about 1.6% (so 5% is
+    beyond three standard deviations), and below a few thousand distinct
+    values the sketch counts by linear counting, which is practically exact
+    for small groups.
     """
     return (
         events.where(F.col("event_date").isNotNull())
@@ -165,8 +168,12 @@ def read_event_types_daily(spark: SparkSession, target: str) -> DataFrame:
 
 
 def write_event_types_daily(daily: DataFrame, target: str) -> None:
-    """Store daily aggregates partitioned by ``event_date``, replacing only the dates present."""
-    overwrite_partitions(daily, target, ["event_date"])
+    """Store daily aggregates partitioned by ``event_date``, replacing only the dates present.
+
+    A day's aggregate is small (categories times event types), so each day is
+    written by one task into one file.
+    """
+    overwrite_partitions(daily.repartition("event_date"), target, ["event_date"])
 
 
 def event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,8 +404,9 @@ def hourly_daily_average(events: DataFrame) -> DataFrame:
     """Mean daily purchases and revenue per (month number, hour).
 
     A month's days are its distinct dates with any event.  One scan reduces
-    the rows to one per (date, hour); days per month and purchases per
-    (month, hour) both come from that small result.
+    the rows to one per (date, hour) - at most 24 per day - and both the days
+    per month (a window over that small result) and the purchases per
+    (month, hour) come from it.
     """
     is_purchase = F.col("event_type") == "purchase"
     per_date_hour = (
@@ -410,13 +418,14 @@ def hourly_daily_average(events: DataFrame) -> DataFrame:
         )
         .withColumn("month", F.month("event_date"))
     )
-    days = per_date_hour.groupBy("month").agg(F.count_distinct("event_date").alias("days"))
+    month = Window.partitionBy("month")
+    with_days = per_date_hour.withColumn("days", F.size(F.collect_set("event_date").over(month)))
     sales = (
-        per_date_hour.groupBy("month", "hour")
+        with_days.groupBy("month", "hour", "days")
         .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
         .where(F.col("n") > 0)
     )
-    return sales.join(days, "month").select(
+    return sales.select(
         "month",
         "hour",
         (F.col("n") / F.col("days")).alias("avg_sales"),

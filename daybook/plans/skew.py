@@ -268,8 +268,8 @@ def salted_bucket_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salted_bucket_counts(read_city_events(spark, tables_dir))
 
 
-def approx_city_distinct_events(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ids (HyperLogLog++) and exact rows per (date, city)."""
+def approx_city_distinct_events(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct ids (HyperLogLog++, about 1.6% error) and exact rows per (date, city)."""
     return events.groupBy("date", "city").agg(
         F.approx_count_distinct("event_id", rsd).alias("distinct_events"),
         F.count(F.lit(1)).alias("rows"),
