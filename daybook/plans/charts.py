@@ -13,10 +13,12 @@ Two yearly top-100 charts are used, as the analyses they feed define them:
   competition-ranked by popularity within the year; ranks up to 100, so ties
   can give a year more than 100 rows.
 
-Both filter on the window rank directly, which lets Spark cut each year to its
-leading rows inside every map task (``WindowGroupLimit``) before the shuffle;
-all later steps work on chart rows, whose number is bounded by 100 (plus ties)
-per year.  The ``*_SQL`` constants state the same results in plain SQL.
+The numbered chart filters on the window rank directly, which lets Spark cut
+each year to its leading rows inside every map task (``WindowGroupLimit``)
+before the shuffle.  The chart with ties never gathers a year's rows at all:
+a row's rank depends only on its (year, popularity), so ranks are computed on
+per-(year, popularity) counts and joined back.  Later steps work on chart
+rows.  The ``*_SQL`` constants state the same results in plain SQL.
 """
 
 from __future__ import annotations
@@ -95,10 +97,37 @@ def yearly_chart(rows: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def popularity_ranks(rated: DataFrame, n: int = 100) -> DataFrame:
+    """``(release_year, popularity, rank)`` for every popularity whose competition rank is <= ``n``.
+
+    A row's rank is 1 plus the number of rows of its year with strictly
+    higher popularity, so it depends only on (year, popularity).  Rows are
+    counted per (year, popularity) - at most 100 groups per year - and the
+    ranks come from a running sum over those counts.
+    """
+    counts = rated.groupBy("release_year", "popularity").agg(F.count(F.lit(1)).alias("_rows"))
+    higher = Window.partitionBy("release_year").orderBy(F.col("popularity").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranked = counts.withColumn("rank", (F.coalesce(F.sum("_rows").over(higher), F.lit(0)) + 1).cast("int"))
+    return ranked.where(F.col("rank") <= n).select("release_year", "popularity", "rank")
+
+
 def yearly_chart_with_ties(rows: DataFrame, n: int = 100) -> DataFrame:
-    """Competition rank by popularity per year over rows with popularity 1-100; rank <= n."""
+    """Competition rank by popularity per year over rows with popularity 1-100; rank <= n.
+
+    Ties make the number of kept rows open-ended, so rows are never gathered
+    per year: ranks are computed per (year, popularity) and joined back.  The
+    rank table holds at most 100 rows per year (popularity is 1-100 and the
+    year has four digits), a proven bound, so it is broadcast and the rows
+    are filtered where they lie.  Equals ``top_n_with_ties`` by popularity.
+    """
     rated = rows.where((F.col("popularity") >= 1) & (F.col("popularity") <= 100))
-    return top_n_with_ties(rated, "release_year", [F.col("popularity").desc()], n, "rank").select(
+    ranks = popularity_ranks(rated, n).select(
+        F.col("release_year").alias("_year"), F.col("popularity").alias("_popularity"), "rank"
+    )
+    same = F.col("release_year").eqNullSafe(F.col("_year")) & (F.col("popularity") == F.col("_popularity"))
+    return rated.join(F.broadcast(ranks), same, "inner").select(
         "release_year", "rank", "name", "name_artist", "popularity"
     )
 

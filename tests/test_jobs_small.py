@@ -168,3 +168,17 @@ def test_broadcast_falls_back_above_the_size_limit(spark):
     plan = plan_text(join_broadcast(left, right, "k", max_bytes=10))
     assert "SortMergeJoin" in plan
     assert join_broadcast(left, right, "k", max_bytes=10).count() == 50
+
+
+def test_chart_with_ties_equals_the_window_rank(spark):
+    from daybook.operators.windows import top_n_with_ties
+    from tests.conftest import tables_dir
+
+    rows = charts.distinct_artist_rows(charts.read_tracks_raw(spark, tables_dir("odd")))
+    rated = rows.where((F.col("popularity") >= 1) & (F.col("popularity") <= 100))
+    for n in (1, 5, 100):
+        by_window = top_n_with_ties(rated, "release_year", [F.col("popularity").desc()], n, "rank").select(
+            "release_year", "rank", "name", "name_artist", "popularity"
+        )
+        got = sorted(repr(tuple(r)) for r in charts.yearly_chart_with_ties(rows, n).collect())
+        assert got == sorted(repr(tuple(r)) for r in by_window.collect())

@@ -16,7 +16,7 @@ def test_chart_cuts_each_year_before_the_shuffle(spark):
     plan = plan_text(charts.yearly_chart_job(spark, SF))
     assert "WindowGroupLimit" in plan
     plan = plan_text(charts.yearly_chart_with_ties_job(spark, SF))
-    assert "WindowGroupLimit" in plan
+    assert "BroadcastHashJoin" in plan and "WindowGroupLimit" not in plan
 
 
 def test_join_hints_give_the_requested_strategy(spark):
