@@ -76,36 +76,56 @@ def small_sample(sample: DataFrame, seed: int | str = 0, size: int = SMALL_SAMPL
     return sample.orderBy(draw, "event_id").limit(size).select("event_id")
 
 
+def bernoulli_samples(events: DataFrame, seed: int | str = 0) -> DataFrame:
+    """``(sample, event_id)`` rows of the three Bernoulli samples, drawn in one scan.
+
+    Each id gets one independent keyed draw per sample; an id can be in
+    several samples.
+    """
+    tags = F.array(
+        *[
+            F.when(keyed_uniform("event_id", sample_seed(seed, name)) < F.lit(p), F.lit(name))
+            for name, p in SAMPLE_FRACTIONS.items()
+        ]
+    )
+    return events.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("sample"), "event_id")
+
+
 def id_samples(events: DataFrame, seed: int | str = 0) -> DataFrame:
-    """All four samples as ``(sample, event_id)`` rows, without writing them."""
-    base = id_sample(events, "sample", seed)
-    parts = [
-        base.select(F.lit("sample").alias("sample"), "event_id"),
-        small_sample(base, seed).select(F.lit("sample_small").alias("sample"), "event_id"),
-        id_sample(events, "sample_big", seed).select(F.lit("sample_big").alias("sample"), "event_id"),
-        id_sample(events, "sample_very_big", seed).select(F.lit("sample_very_big").alias("sample"), "event_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All four samples as ``(sample, event_id)`` rows, without writing them as tables.
+
+    The Bernoulli samples (about 2% of the ids) are drawn in one scan and
+    checkpointed, so ``sample_small`` and the samples themselves are read from
+    that copy instead of scanning the events again.
+    """
+    drawn = cut_lineage(bernoulli_samples(events, seed))
+    small = small_sample(drawn.where(F.col("sample") == "sample"), seed)
+    return drawn.unionByName(small.select(F.lit("sample_small").alias("sample"), "event_id"))
 
 
-def build_event_samples(spark: SparkSession, events: DataFrame, root: str, seed: int | str = 0) -> DataFrame:
+def build_event_samples(
+    spark: SparkSession,
+    events: DataFrame,
+    root: str,
+    seed: int | str = 0,
+    files: dict[str, int] | None = None,
+) -> DataFrame:
     """Write the four samples as tables ``<root>/<name>`` of ``event_id``; return them as rows.
 
-    ``sample`` is written in two files and the others in one each (a shuffle
-    to that many partitions, so the scan itself stays parallel).
-    ``sample_small`` is taken from the written ``sample``, which also cuts
-    the lineage back to the event scan.
+    By default ``sample`` is written in two files and the others in one each
+    (``files`` changes that; one file per sample only suits samples that fit
+    one task).  The Bernoulli samples come from one scan of the events,
+    checkpointed; ``sample_small`` is taken from the written ``sample``.
     """
+    files = {**SAMPLE_FILES, **(files or {})}
+    drawn = cut_lineage(bernoulli_samples(events, seed))
+
     def write(df: DataFrame, name: str) -> None:
-        df.repartition(SAMPLE_FILES[name]).write.mode("overwrite").parquet(f"{root}/{name}")
+        df.repartition(files[name]).write.mode("overwrite").parquet(f"{root}/{name}")
 
-    write(id_sample(events, "sample", seed), "sample")
+    for name in SAMPLE_FRACTIONS:
+        write(drawn.where(F.col("sample") == name).select("event_id"), name)
     write(small_sample(spark.read.parquet(f"{root}/sample"), seed), "sample_small")
-    write(id_sample(events, "sample_big", seed), "sample_big")
-    write(id_sample(events, "sample_very_big", seed), "sample_very_big")
     return read_samples(spark, root)
 
 
