@@ -31,7 +31,7 @@ from daybook.functions.expressions import adjacent_pairs, leading_year, split_na
 from daybook.operators.aggregates import duplicate_audit, word_count
 from daybook.operators.windows import consecutive_runs, gap_to_previous, top_n_rows, top_n_with_ties
 from daybook.session import table_path
-from daybook.sources.files import read_table
+from daybook.sources.files import read_csv, read_table
 
 ARTIST_COLUMNS = [f.name for f in schemas.ARTIST_ROWS.fields]
 
@@ -50,6 +50,11 @@ def read_tracks_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracks_raw", schemas.TRACKS_RAW)
 
 
+def read_tracks_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw song rows from the quoted CSV delivery (``"`` quotes and escapes), explicit schema."""
+    return read_csv(spark, path, schema=schemas.TRACKS_RAW, multiLine="true")
+
+
 # ---------------------------------------------------------------- artist rows
 
 

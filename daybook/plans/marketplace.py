@@ -34,7 +34,7 @@ from daybook import schemas
 from daybook.functions.expressions import category_levels, parse_event_time, week_of_month
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
-from daybook.sources.files import read_partitioned, read_table
+from daybook.sources.files import read_csv, read_partitioned, read_table
 from daybook.sources.tables import empty_slices, overwrite_partitions
 
 RAW_COLUMNS = [f.name for f in schemas.SHOP_EVENTS.fields]
@@ -55,6 +55,11 @@ def read_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shop_events", schemas.SHOP_EVENTS)
 
 
+def read_shop_events_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A raw marketplace delivery in CSV (headered, optionally gzipped), with the explicit schema."""
+    return read_csv(spark, path, schema=schemas.SHOP_EVENTS)
+
+
 def to_market_events(raw: DataFrame) -> DataFrame:
     """Raw rows with ``event_time`` parsed to ``timestamp_ntz`` and ``event_date`` added.
 

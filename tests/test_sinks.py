@@ -173,3 +173,16 @@ def test_slice_swap_rolls_back_on_failure():
         swap.run(conn, [(dt.date(2023, 3, 1), "MSK")], _bind)
     kinds = [entry[0] for entry in conn.log]
     assert "commit" not in kinds and "rollback" in kinds
+
+
+def test_failed_load_leaves_the_target_unchanged(spark, scratch):
+    d1 = dt.date(2023, 3, 1)
+    prior = spark.createDataFrame([(d1, "MSK", 1, 5), (d1, "SPB", 2, 6)], schemas.REGION_COUNTS)
+    target = str(scratch / "count-table-fail")
+    regions.ensure_count_table(spark, target, prior)
+    before = sorted(repr(tuple(r)) for r in regions.read_count_table(spark, target).collect())
+    too_big = spark.createDataFrame([(d1, "MSK", 1, 2**31)], "date date, region string, user_id int, count long")
+    slices = spark.createDataFrame([(d1, "MSK"), (d1, "SPB")], "date date, region string")
+    with pytest.raises(Exception):
+        regions.replace_slices(spark, too_big, slices, target)
+    assert sorted(repr(tuple(r)) for r in regions.read_count_table(spark, target).collect()) == before
