@@ -35,7 +35,7 @@ from daybook.functions.expressions import category_levels, parse_event_time, wee
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_partitioned, read_table
-from daybook.sources.tables import empty_slices, overwrite_partitions
+from daybook.sources.tables import empty_slices, one_task_per_partition, overwrite_partitions
 
 RAW_COLUMNS = [f.name for f in schemas.SHOP_EVENTS.fields]
 
@@ -178,7 +178,7 @@ def write_event_types_daily(daily: DataFrame, target: str) -> None:
     A day's aggregate is small (categories times event types), so each day is
     written by one task into one file.
     """
-    overwrite_partitions(daily.repartition("event_date"), target, ["event_date"])
+    overwrite_partitions(one_task_per_partition(daily, ["event_date"]), target, ["event_date"])
 
 
 def event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:

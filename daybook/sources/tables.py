@@ -44,6 +44,17 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
     )
 
 
+def one_task_per_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle ``df`` so each value of ``by`` lands in one task (one file per partition folder).
+
+    Meant for small per-partition results such as daily aggregates.  The
+    partition count is given explicitly (the session's shuffle partitions) so
+    adaptive execution does not merge everything into one writing task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *by)
+
+
 def write_partitioned_csv(df: DataFrame, root: str, by: Sequence[str]) -> None:
     """Headered CSV under ``<root>/<k>=<v>/...`` per partition, replacing only the slices in ``df``."""
     overwrite_partitions(df, root, by, fmt="csv", header="true")

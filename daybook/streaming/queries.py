@@ -24,7 +24,7 @@ from daybook import schemas
 from daybook.plans.marketplace import read_market_events, to_market_events
 from daybook.plans.regions import region_lines
 from daybook.session import stream_checkpoint, table_path
-from daybook.sources.tables import overwrite_partitions
+from daybook.sources.tables import one_task_per_partition, overwrite_partitions
 from daybook.streaming.sinks import KeyedTableSink
 
 EVENT_TYPES_DAILY_DDL = (
@@ -99,7 +99,7 @@ def stream_event_types_daily(
         daily = touched.groupBy("event_date", "category_id", "event_type").agg(
             F.sum("n").alias("event_count"), F.count("user_id").alias("distinct_customer_count")
         )
-        overwrite_partitions(daily.repartition("event_date"), target, ["event_date"])
+        overwrite_partitions(one_task_per_partition(daily, ["event_date"]), target, ["event_date"])
 
     sink = KeyedTableSink(state_target, f"{checkpoint}/staging", keys, ["event_date"], after_merge=refresh_days)
     writer = per_user.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
