@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import schemas
-from daybook.functions.expressions import category_levels, parse_event_time, week_of_month
+from daybook.functions.expressions import category_levels, parse_event_time, salt_bucket, week_of_month
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_partitioned, read_table
@@ -84,19 +84,33 @@ def _dates_filter(dates: Iterable[dt.date | str] | None) -> Column | None:
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_market_events(raw: DataFrame, target: str, dates: Iterable[dt.date | str] | None = None) -> None:
+def ingest_market_events(
+    raw: DataFrame,
+    target: str,
+    dates: Iterable[dt.date | str] | None = None,
+    files_per_date: int | None = None,
+) -> None:
     """Load raw rows into ``target``, a Parquet table partitioned by ``event_date``.
 
     Only the ``event_date`` partitions present in the input (or in ``dates``)
     are replaced, so other dates survive and a rerun leaves the same table.
     Rows whose time cannot be read keep a NULL date in the default partition,
     which is replaced the same way when the input holds such rows.
+
+    By default each scan task writes the dates it read (no shuffle).  With
+    ``files_per_date`` the rows are shuffled on (date, hash slot) so every
+    date - a busy one included - is written by that many tasks into that many
+    files at most.
     """
     events = to_market_events(raw)
     dates = None if dates is None else list(dates)
     keep = _dates_filter(dates)
     if keep is not None:
         events = events.where(keep)
+    if files_per_date:
+        slot = salt_bucket(RAW_COLUMNS, files_per_date)
+        n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        events = events.repartition(n, F.col("event_date"), slot)
     overwrite_partitions(events, target, ["event_date"])
     if dates is not None:
         _clear_missing_dates(events, target, dates, schemas.MARKET_EVENTS)

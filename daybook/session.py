@@ -31,6 +31,39 @@ def local_session(app_name: str = "daybook", cores: str = "*", **conf: str) -> S
     return builder.getOrCreate()
 
 
+MIB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int | None = None, partition_bytes: int = 256 * MIB) -> dict[str, str]:
+    """Session settings for large inputs, sized from the bytes a job reads.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (adaptive execution then merges small ones and splits skewed join
+    partitions); scans split files into ``partition_bytes`` pieces; broadcasts
+    chosen by Spark stay small; streaming state lives in RocksDB, off the heap.
+    """
+    shuffle = 2000 if input_bytes is None else max(200, input_bytes // partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set each runtime-modifiable setting on the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

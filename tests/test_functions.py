@@ -195,3 +195,11 @@ def test_running_stats_include_peers(spark):
     got = sorted((r.h, r.running_mean, r.running_count) for r in running_stats(df, "m", "h", "p").collect())
     assert got == [(0, 20.0, 2), (0, 20.0, 2), (1, 40.0, 3)]
     assert not math.isnan(got[0][1])
+
+
+def test_scale_settings_apply(spark):
+    from daybook.session import scale_settings
+
+    settings = scale_settings(input_bytes=100 * 1024**4)
+    assert int(settings["spark.sql.shuffle.partitions"]) == 400 * 1024
+    assert scale_settings()["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -186,3 +186,16 @@ def test_failed_load_leaves_the_target_unchanged(spark, scratch):
     with pytest.raises(Exception):
         regions.replace_slices(spark, too_big, slices, target)
     assert sorted(repr(tuple(r)) for r in regions.read_count_table(spark, target).collect()) == before
+
+
+def test_ingest_spread_over_files_keeps_rows(spark, scratch):
+    import glob
+
+    raw = marketplace.read_shop_events(spark, tables_dir("sf0.001"))
+    target = str(scratch / "ingest-spread")
+    marketplace.ingest_market_events(raw, target, files_per_date=2)
+    back = marketplace.read_market_events(spark, target)
+    want = marketplace.to_market_events(raw)
+    assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(repr(tuple(r)) for r in want.collect())
+    for folder in glob.glob(f"{target}/event_date=*"):
+        assert 1 <= len(glob.glob(f"{folder}/*.parquet")) <= 2
