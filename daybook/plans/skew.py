@@ -45,6 +45,10 @@ EVENT_COLUMNS = [f.name for f in schemas.CITY_EVENTS.fields]
 SAMPLE_FRACTIONS = {"sample": 0.001, "sample_big": 0.003, "sample_very_big": 0.015}
 SAMPLE_FILES = {"sample": 2, "sample_small": 1, "sample_big": 1, "sample_very_big": 1}
 SMALL_SAMPLE_SIZE = 100
+# Bytes one sampled id takes in memory (64 hex characters plus overhead), and
+# the largest sample file worth writing from a single task.
+SAMPLE_ROW_BYTES = 96
+MAX_SAMPLE_FILE_BYTES = 1024 * 1024 * 1024
 SAMPLE_NAMES = ("sample", "sample_small", "sample_big", "sample_very_big")
 
 STRATEGIES = ("auto", "broadcast", "sort_merge", "salted")
@@ -109,23 +113,28 @@ def build_event_samples(
     root: str,
     seed: int | str = 0,
     files: dict[str, int] | None = None,
+    max_file_bytes: int = MAX_SAMPLE_FILE_BYTES,
 ) -> DataFrame:
     """Write the four samples as tables ``<root>/<name>`` of ``event_id``; return them as rows.
 
-    By default ``sample`` is written in two files and the others in one each
-    (``files`` changes that; one file per sample only suits samples that fit
-    one task).  The Bernoulli samples come from one scan of the events,
-    checkpointed; ``sample_small`` is taken from the written ``sample``.
+    ``sample`` is written in two files and the others in one each (``files``
+    changes that), as long as a file stays under ``max_file_bytes``; a larger
+    sample is spread over as many files as that takes, so no single task
+    writes an unbounded share of the table.  The Bernoulli samples come from
+    one scan of the events, checkpointed; ``sample_small`` (at most 100 ids)
+    is taken from the written ``sample``.
     """
     files = {**SAMPLE_FILES, **(files or {})}
     drawn = cut_lineage(bernoulli_samples(events, seed))
+    sizes = {r["sample"]: r["count"] for r in drawn.groupBy("sample").count().collect()}
 
-    def write(df: DataFrame, name: str) -> None:
-        df.repartition(files[name]).write.mode("overwrite").parquet(f"{root}/{name}")
+    def write(df: DataFrame, name: str, rows: int) -> None:
+        needed = -(-rows * SAMPLE_ROW_BYTES // max_file_bytes)
+        df.repartition(max(files[name], needed)).write.mode("overwrite").parquet(f"{root}/{name}")
 
     for name in SAMPLE_FRACTIONS:
-        write(drawn.where(F.col("sample") == name).select("event_id"), name)
-    write(small_sample(spark.read.parquet(f"{root}/sample"), seed), "sample_small")
+        write(drawn.where(F.col("sample") == name).select("event_id"), name, sizes.get(name, 0))
+    write(small_sample(spark.read.parquet(f"{root}/sample"), seed), "sample_small", SMALL_SAMPLE_SIZE)
     return read_samples(spark, root)
 
 

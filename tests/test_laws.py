@@ -122,3 +122,15 @@ def test_synthetic_calls_follow_the_weights(spark):
     shares = {r[0]: r[1] / 10000 for r in df.groupBy("call_region").count().collect()}
     for region, weight in CALL_REGION_WEIGHTS.items():
         assert abs(shares[region] - weight / 100) < 0.02
+
+
+def test_sample_tables_file_counts(spark, scratch):
+    events = skew.read_city_events(spark, tables_dir("sf0.1"))
+    root = str(scratch / "samples-default")
+    skew.build_event_samples(spark, events, root)
+    counts = {name: len(glob.glob(f"{root}/{name}/*.parquet")) for name in skew.SAMPLE_NAMES}
+    assert counts == {"sample": 2, "sample_small": 1, "sample_big": 1, "sample_very_big": 1}
+    small_files = str(scratch / "samples-small-files")
+    rows = skew.build_event_samples(spark, events, small_files, max_file_bytes=20_000)
+    assert len(glob.glob(f"{small_files}/sample_very_big/*.parquet")) > 1
+    assert rows.count() == skew.read_samples(spark, root).count()
