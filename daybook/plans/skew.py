@@ -49,6 +49,7 @@ SMALL_SAMPLE_SIZE = 100
 # the largest sample file worth writing from a single task.
 SAMPLE_ROW_BYTES = 96
 MAX_SAMPLE_FILE_BYTES = 1024 * 1024 * 1024
+MAX_COMPACT_FILE_BYTES = 1024 * 1024 * 1024
 SAMPLE_NAMES = ("sample", "sample_small", "sample_big", "sample_very_big")
 
 STRATEGIES = ("auto", "broadcast", "sort_merge", "salted")
@@ -312,18 +313,32 @@ def approx_city_distinct_events_job(spark: SparkSession, tables_dir: str) -> Dat
 # ---------------------------------------------------------------- compaction
 
 
-def compact_city_events(events: DataFrame, target: str, files_per_date: int = 1) -> None:
-    """Rewrite the events into ``target`` partitioned by ``date``, about ``files_per_date`` files each.
+def compact_city_events(
+    events: DataFrame, target: str, files_per_date: int = 1, max_file_bytes: int = MAX_COMPACT_FILE_BYTES
+) -> None:
+    """Rewrite the events into ``target`` partitioned by ``date``, ``files_per_date`` files each.
 
-    Rows are shuffled on ``(date, slot)`` where the slot is a hash of the row
-    in ``[0, files_per_date)``, so even the hot date is written by
-    ``files_per_date`` tasks; a date never gets more files than that.  The
-    write replaces each date folder only when the job commits, so readers
-    never see a half-written date.
+    A date whose rows would make files above ``max_file_bytes`` gets as many
+    more files as that takes, so the hot date is never written by a single
+    task.  Rows are shuffled on ``(date, slot)``, the slot a hash of the row
+    below the date's file count (the per-date counts are a small table,
+    broadcast to the scan).  A date gets at most its file count.  Each date
+    folder is replaced only when the write job commits, so readers never see
+    a half-written date.
     """
-    slot = salt_bucket(EVENT_COLUMNS, files_per_date)
-    dates = events.select("date").distinct().count()
-    spread = events.repartition(max(1, dates * files_per_date), F.col("date"), slot)
+    row_bytes = 16 + 64 * len(EVENT_COLUMNS)
+    per_date = events.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))
+    slots = per_date.select(
+        "date",
+        F.greatest(F.lit(files_per_date), F.ceil(F.col("_rows") * row_bytes / F.lit(max_file_bytes)))
+        .cast("int")
+        .alias("_slots"),
+    )
+    total = slots.agg(F.sum("_slots")).first()[0] or 1
+    with_slot = events.join(F.broadcast(slots), "date").withColumn(
+        "_slot", F.pmod(F.xxhash64(*EVENT_COLUMNS), F.col("_slots"))
+    )
+    spread = with_slot.repartition(int(total), F.col("date"), F.col("_slot")).select(*EVENT_COLUMNS)
     overwrite_partitions(spread, target, ["date"])
 
 

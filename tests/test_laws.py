@@ -134,3 +134,12 @@ def test_sample_tables_file_counts(spark, scratch):
     rows = skew.build_event_samples(spark, events, small_files, max_file_bytes=20_000)
     assert len(glob.glob(f"{small_files}/sample_very_big/*.parquet")) > 1
     assert rows.count() == skew.read_samples(spark, root).count()
+
+
+def test_compaction_spreads_big_dates(spark, scratch):
+    events = skew.read_city_events(spark, tables_dir("sf0.01"))
+    target = str(scratch / "compacted-spread")
+    skew.compact_city_events(events, target, files_per_date=1, max_file_bytes=50_000)
+    back = spark.read.schema(schemas.CITY_EVENTS).parquet(target).select(*skew.EVENT_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, events.collect()))
+    assert max(len(glob.glob(f"{folder}/*.parquet")) for folder in glob.glob(f"{target}/date=*")) > 1
