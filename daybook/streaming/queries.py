@@ -10,13 +10,17 @@
 Distinct customers cannot be counted by a streaming aggregate directly, so
 ``stream_event_types_daily`` keeps rows per (day, category, type, user) as
 state and rebuilds the touched days of the daily table from them after each
-batch.  Every query runs with ``availableNow`` by default: it processes all
-files present and stops; pass another trigger to keep it running.
+batch; there is no watermark, so that state grows with the distinct keys and
+``scale_settings`` puts it in RocksDB.  Every query runs with ``availableNow``
+by default: it processes all files present and stops.  Pass another trigger
+(for example ``{"processingTime": "1 minute"}``) to keep it running; the
+returned ``StreamingQuery`` stops it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,15 +48,18 @@ def arriving_files(
     return reader.parquet(source_dir)
 
 
-def _run(writer, trigger: dict | None) -> None:
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    if (trigger or {"availableNow": True}).get("availableNow") or (trigger or {}).get("once"):
+def _run(writer, trigger: dict | None) -> StreamingQuery:
+    """Start the query; a run-to-completion trigger (the default) is awaited before returning."""
+    trigger = trigger or {"availableNow": True}
+    query = writer.trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
+    return query
 
 
 def stream_ingest_market_events(
     raw_stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
-) -> None:
+) -> StreamingQuery:
     """Append parsed marketplace rows to ``target`` partitioned by ``event_date``.
 
     The file sink records committed files in its metadata log, so a restart
@@ -67,7 +74,7 @@ def stream_ingest_market_events(
         .option("path", target)
         .outputMode("append")
     )
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def stream_ingest_market_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +86,7 @@ def stream_ingest_market_events_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def stream_event_types_daily(
     raw_stream: DataFrame, target: str, state_target: str, checkpoint: str, trigger: dict | None = None
-) -> None:
+) -> StreamingQuery:
     """Keep ``target`` (daily counts, partitioned by ``event_date``) current as rows arrive.
 
     Rows per (day, category, type, user) are a streaming aggregate whose
@@ -103,7 +110,7 @@ def stream_event_types_daily(
 
     sink = KeyedTableSink(state_target, f"{checkpoint}/staging", keys, ["event_date"], after_merge=refresh_days)
     writer = per_user.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def stream_event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +128,7 @@ def stream_event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_region_user_counts(
     lines_stream: DataFrame, files: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
-) -> None:
+) -> StreamingQuery:
     """Per (date, region, user_id) line counts of arriving call lines, merged into ``target``.
 
     ``files`` is the (batch) listing of delivered files, read again for every
@@ -132,7 +139,7 @@ def stream_region_user_counts(
     )
     sink = KeyedTableSink(target, f"{checkpoint}/staging", ["date", "region", "user_id"], ["date"])
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def stream_region_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,12 +157,12 @@ def stream_region_user_counts_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_city_event_counts(
     events_stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
-) -> None:
+) -> StreamingQuery:
     """Running event counts per city, merged into ``target`` (hash-bucketed by city)."""
     counts = events_stream.groupBy("city").agg(F.count(F.lit(1)).alias("event_count"))
     sink = KeyedTableSink(target, f"{checkpoint}/staging", ["city"])
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def stream_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
