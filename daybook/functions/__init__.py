@@ -5,6 +5,7 @@ from daybook.functions.expressions import (
     case_label,
     category_levels,
     event_date,
+    exact_sum,
     hash_id,
     keyed_uniform,
     leading_year,
@@ -21,6 +22,7 @@ __all__ = [
     "case_label",
     "category_levels",
     "event_date",
+    "exact_sum",
     "hash_id",
     "keyed_uniform",
     "leading_year",

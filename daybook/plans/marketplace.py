@@ -31,7 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import schemas
-from daybook.functions.expressions import category_levels, parse_event_time, salt_bucket, week_of_month
+from daybook.functions.expressions import (
+    category_levels,
+    exact_sum,
+    parse_event_time,
+    parts_value,
+    salt_bucket,
+    sum_parts,
+    week_of_month,
+)
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_partitioned, read_table
@@ -335,7 +343,7 @@ def user_purchase_totals(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("event_type") == "purchase")
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("total_spent"))
+        .agg(F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("total_spent"))
         .orderBy("user_id")
     )
 
@@ -376,7 +384,7 @@ def hourly_sales_for_week(events: DataFrame, week: int = 2) -> DataFrame:
             & (week_of_month("event_date") == week)
         )
         .groupBy(F.hour("event_time").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("amount_of_sales"), F.sum("price").alias("profit"))
+        .agg(F.count(F.lit(1)).alias("amount_of_sales"), exact_sum("price").alias("profit"))
         .orderBy("hour")
     )
 
@@ -394,21 +402,24 @@ def hourly_running_revenue(events: DataFrame) -> DataFrame:
     over raw rows.  Purchases without a readable time form a NULL hour inside
     a NULL month.
     """
+    s_dec, s_special = sum_parts("price")
     per_hour = (
         events.where(F.col("event_type") == "purchase")
         .groupBy(F.month("event_time").alias("month"), F.hour("event_time").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("price").alias("s"),
+            s_dec.alias("s_dec"),
+            s_special.alias("s_special"),
             F.count("price").alias("k"),
         )
     )
     w = Window.partitionBy("month").orderBy("hour").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_hour.withColumn("mean", F.sum("s").over(w) / F.sum("k").over(w))
+    running_sum = parts_value(F.sum("s_dec").over(w), F.sum("s_special").over(w))
+    running = per_hour.withColumn("mean", running_sum / F.sum("k").over(w))
     return (
         running.groupBy("hour")
         .agg(
-            F.sum(F.col("n") * F.col("mean")).alias("avg_revenues_based_on_month"),
+            exact_sum(F.col("n") * F.col("mean")).alias("avg_revenues_based_on_month"),
             F.sum("n").alias("avg_amount_of_sales_based_on_month"),
         )
         .orderBy("hour")
@@ -433,7 +444,7 @@ def hourly_daily_average(events: DataFrame) -> DataFrame:
         .groupBy("event_date", F.hour("event_time").alias("hour"))
         .agg(
             F.count(F.when(is_purchase, F.lit(1))).alias("n"),
-            F.sum(F.when(is_purchase, F.col("price"))).alias("s"),
+            *(part.alias(name) for part, name in zip(sum_parts(F.when(is_purchase, F.col("price"))), ("s_dec", "s_special"))),
         )
         .withColumn("month", F.month("event_date"))
     )
@@ -441,14 +452,14 @@ def hourly_daily_average(events: DataFrame) -> DataFrame:
     with_days = per_date_hour.withColumn("days", F.size(F.collect_set("event_date").over(month)))
     sales = (
         with_days.groupBy("month", "hour", "days")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .agg(F.sum("n").alias("n"), F.sum("s_dec").alias("s_dec"), F.sum("s_special").alias("s_special"))
         .where(F.col("n") > 0)
     )
     return sales.select(
         "month",
         "hour",
         (F.col("n") / F.col("days")).alias("avg_sales"),
-        (F.col("s") / F.col("days")).alias("avg_revenue"),
+        (parts_value("s_dec", "s_special") / F.col("days")).alias("avg_revenue"),
     )
 
 
@@ -461,7 +472,7 @@ def purchases_by_week_of_month(events: DataFrame) -> DataFrame:
     return (
         events.where((F.col("event_type") == "purchase") & F.col("event_date").isNotNull())
         .groupBy(F.month("event_date").alias("month"), week_of_month("event_date").alias("week"))
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("sales"), exact_sum("price").alias("revenue"))
     )
 
 
@@ -478,7 +489,7 @@ def daily_purchase_price_stats(events: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("purchases"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            F.sum("price").alias("sum_price"),
+            exact_sum("price").alias("sum_price"),
         )
     )
 
@@ -594,7 +605,7 @@ GROUP BY 1 ORDER BY 1 DESC
 """
 
 USER_PURCHASE_TOTALS_SQL = """
-SELECT user_id, count(*) AS purchases, sum(price) AS total_spent
+SELECT user_id, count(*) AS purchases, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) AS total_spent
 FROM shop_events WHERE event_type = 'purchase'
 GROUP BY user_id ORDER BY user_id NULLS FIRST
 """
@@ -611,7 +622,8 @@ GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 HOURLY_SALES_FOR_WEEK_SQL = PARSED_EVENTS_SQL + """
-SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS amount_of_sales, sum(price) AS profit
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS amount_of_sales,
+       CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) AS profit
 FROM ev
 WHERE event_type = 'purchase' AND ts IS NOT NULL
   AND (day(ts) + dayofweek(date_trunc('month', ts)) - 1) // 7 + 1 = 2
@@ -620,16 +632,19 @@ GROUP BY 1 ORDER BY 1
 
 HOURLY_RUNNING_REVENUE_SQL = PARSED_EVENTS_SQL + """
 , mh AS (
-  SELECT month(ts) AS m, hour(ts) AS h, count(*) AS n, sum(price) AS s, count(price) AS k
+  SELECT month(ts) AS m, hour(ts) AS h, count(*) AS n, sum(CAST(price AS DECIMAL(38, 10))) AS s,
+         count(price) AS k
   FROM ev WHERE event_type = 'purchase' GROUP BY 1, 2
 ), r AS (
   SELECT h, n,
-         sum(s) OVER (PARTITION BY m ORDER BY h RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         CAST(sum(s) OVER (PARTITION BY m ORDER BY h RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS DOUBLE)
          / nullif(sum(k) OVER (PARTITION BY m ORDER BY h RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
          AS mean
   FROM mh
 )
-SELECT CAST(h AS INTEGER) AS hour, sum(n * mean) AS avg_revenues_based_on_month,
+SELECT CAST(h AS INTEGER) AS hour,
+       CAST(sum(CAST(n * mean AS DECIMAL(38, 10))) AS DOUBLE) AS avg_revenues_based_on_month,
        CAST(sum(n) AS BIGINT) AS avg_amount_of_sales_based_on_month
 FROM r GROUP BY h ORDER BY h NULLS FIRST
 """
@@ -638,7 +653,7 @@ HOURLY_DAILY_AVERAGE_SQL = PARSED_EVENTS_SQL + """
 , days AS (
   SELECT month(ts) AS m, count(DISTINCT CAST(ts AS DATE)) AS d FROM ev WHERE ts IS NOT NULL GROUP BY 1
 ), p AS (
-  SELECT month(ts) AS m, hour(ts) AS h, count(*) AS n, sum(price) AS s
+  SELECT month(ts) AS m, hour(ts) AS h, count(*) AS n, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) AS s
   FROM ev WHERE ts IS NOT NULL AND event_type = 'purchase' GROUP BY 1, 2
 )
 SELECT CAST(p.m AS INTEGER) AS month, CAST(p.h AS INTEGER) AS hour,
@@ -649,14 +664,15 @@ FROM p JOIN days USING (m)
 PURCHASES_BY_WEEK_OF_MONTH_SQL = PARSED_EVENTS_SQL + """
 SELECT CAST(month(ts) AS INTEGER) AS month,
        CAST((day(ts) + dayofweek(date_trunc('month', ts)) - 1) // 7 + 1 AS INTEGER) AS week,
-       count(*) AS sales, sum(price) AS revenue
+       count(*) AS sales, CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
 FROM ev WHERE event_type = 'purchase' AND ts IS NOT NULL
 GROUP BY 1, 2
 """
 
 DAILY_PURCHASE_PRICE_STATS_SQL = PARSED_EVENTS_SQL + """
 SELECT CAST(ts AS DATE) AS event_date, count(*) AS purchases,
-       min(price) AS min_price, max(price) AS max_price, sum(price) AS sum_price
+       min(price) AS min_price, max(price) AS max_price,
+       CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) AS sum_price
 FROM ev WHERE event_type = 'purchase' AND ts IS NOT NULL
 GROUP BY 1
 """

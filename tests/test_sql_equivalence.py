@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from daybook.plans import charts, marketplace, regions, skew
-from tests.conftest import assert_same_rows, tables_dir
+from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
     (marketplace.event_types_daily_job, marketplace.EVENT_TYPES_DAILY_SQL),
@@ -82,3 +82,26 @@ MORE_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[job.__name__ for job, _ in MORE_CASES])
 def test_more_jobs_match_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, tables_dir(scale)), sql, scale)
+
+
+MONEY_CASES = [
+    (marketplace.user_purchase_totals_job, marketplace.USER_PURCHASE_TOTALS_SQL),
+    (marketplace.hourly_sales_for_week_job, marketplace.HOURLY_SALES_FOR_WEEK_SQL),
+    (marketplace.hourly_running_revenue_job, marketplace.HOURLY_RUNNING_REVENUE_SQL),
+    (marketplace.hourly_daily_average_job, marketplace.HOURLY_DAILY_AVERAGE_SQL),
+    (marketplace.purchases_by_week_of_month_job, marketplace.PURCHASES_BY_WEEK_OF_MONTH_SQL),
+    (marketplace.daily_purchase_price_stats_job, marketplace.DAILY_PURCHASE_PRICE_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MONEY_CASES, ids=[job.__name__ for job, _ in MONEY_CASES])
+def test_money_sums_are_exact_whatever_the_partitioning(spark, job, sql):
+    """Sums of prices match the SQL bit for bit, and do not change with the shuffle partition count."""
+    want = sorted(repr(tuple(r)) for r in duck("sf0.01").execute(sql).fetchall())
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            got = sorted(repr(tuple(r)) for r in job(spark, tables_dir("sf0.01")).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert got == want
