@@ -78,3 +78,17 @@ def test_empty_drop_folder_gives_empty_frames(spark, scratch):
     root.mkdir()
     assert read_call_lines(spark, str(root)).count() == 0
     assert list_drop_files(spark, str(root)).count() == 0
+
+
+def test_catalog_tables_are_written_and_profiled(spark):
+    from daybook.plans.profile import profile_catalog
+    from daybook.sources.tables import write_table
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k int, v string")
+    write_table(df, "profile_check.pairs", partition_by=["k"])
+    write_table(df.limit(1), "profile_check.one", mode="overwrite")
+    rows = {r.table_name: r for r in profile_catalog(spark, "profile_check").collect()}
+    assert set(rows) == {"pairs", "one"}
+    assert rows["pairs"].row_count == 3 and rows["one"].row_count == 1
+    assert rows["pairs"].columns == ["v", "k"]
+    assert rows["pairs"].size_bytes > 0
