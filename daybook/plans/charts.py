@@ -29,12 +29,10 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.expressions import adjacent_pairs, leading_year, split_name_list
 from daybook.operators.aggregates import duplicate_audit, word_count
-from daybook.operators.windows import consecutive_runs, gap_to_previous, top_n_rows, top_n_with_ties
+from daybook.operators.windows import consecutive_runs, gap_to_previous, top_n_rows
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_table
 
-ARTIST_COLUMNS = [f.name for f in schemas.ARTIST_ROWS.fields]
-
 
 
 def chart_order() -> list:

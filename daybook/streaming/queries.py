@@ -20,13 +20,13 @@ returned ``StreamingQuery`` stops it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.plans.marketplace import read_market_events, to_market_events
-from daybook.plans.regions import region_lines
+from daybook.plans.regions import read_call_files, region_lines
 from daybook.session import stream_checkpoint, table_path
 from daybook.sources.tables import one_task_per_partition, overwrite_partitions
 from daybook.streaming.sinks import KeyedTableSink
@@ -143,8 +143,6 @@ def stream_region_user_counts(
 
 
 def stream_region_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from daybook.plans.regions import read_call_files
-
     target = table_path(spark, tables_dir, "stream_region_user_counts")
     lines = arriving_files(spark, tables_dir, schemas.CALL_ROWS, "call_rows.parquet")
     stream_region_user_counts(
