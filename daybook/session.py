@@ -100,10 +100,20 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 def stream_checkpoint(spark: SparkSession, target: str) -> str:
     """Streaming checkpoint location for the query that writes ``target``.
 
-    Keyed by the target, so progress always belongs to the table it describes:
-    a new target starts from the beginning, the same target resumes.
+    The location is recorded in ``<target>/_stream_checkpoint`` (hidden from
+    table readers) the first time, and read back afterwards, so progress
+    always belongs to the table it describes: the same table resumes where it
+    stopped, and a new or re-created table starts from the beginning instead
+    of inheriting the progress of a table that no longer exists.
     """
-    return f"{checkpoint_root(spark)}/daybook/streams/{dataset_key(target)}"
+    from daybook.sources.tables import path_exists
+
+    marker = f"{target.rstrip('/')}/_stream_checkpoint"
+    if path_exists(spark, marker):
+        return spark.read.text(marker).first()[0]
+    location = f"{checkpoint_root(spark)}/daybook/streams/{uuid.uuid4().hex}"
+    spark.createDataFrame([(location,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return location
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

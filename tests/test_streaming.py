@@ -76,3 +76,17 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch, arrivals):
     want = marketplace.to_market_events(marketplace.read_shop_events(spark, SF))
     assert got.count() == want.count()
     assert rows_of(got) == rows_of(want)
+
+
+def test_checkpoint_follows_its_table(spark, scratch):
+    from daybook.session import stream_checkpoint
+
+    first = stream_checkpoint(spark, str(scratch / "table-a"))
+    assert stream_checkpoint(spark, str(scratch / "table-a")) == first
+    assert stream_checkpoint(spark, str(scratch / "table-b")) != first
+
+
+def test_stream_jobs_rerun_to_the_same_table(spark):
+    for job in (streaming.stream_city_event_counts_job, streaming.stream_region_user_counts_job):
+        first = rows_of(job(spark, tables_dir("sf0.001")))
+        assert rows_of(job(spark, tables_dir("sf0.001"))) == first
