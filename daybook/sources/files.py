@@ -14,11 +14,16 @@ from daybook import schemas
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | None = None, infer: bool = False, **options: str
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    infer: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Headered CSV (optionally gzipped) with ``"`` as quote and escape character.
 
-    Pass ``schema``; ``infer=True`` instead samples the files for types.
+    Pass ``schema`` (a ``StructType`` or DDL text); ``infer=True`` instead
+    samples the files for types, at the cost of an extra pass.
     """
     reader = spark.read.option("header", True).option("escape", '"').options(**options)
     if schema is not None:

@@ -203,3 +203,15 @@ def test_scale_settings_apply(spark):
     settings = scale_settings(input_bytes=100 * 1024**4)
     assert int(settings["spark.sql.shuffle.partitions"]) == 400 * 1024
     assert scale_settings()["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_week_of_month_matches_a_calendar_on_every_day(spark):
+    import calendar
+
+    start = dt.date(2000, 1, 1)
+    days = spark.range(0, 11323).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("d"))
+    got = {r.d: r.w for r in days.select("d", week_of_month("d").alias("w")).collect()}
+    for d, w in got.items():
+        first_column = (calendar.weekday(d.year, d.month, 1) + 1) % 7  # Sunday is column 0
+        assert w == (d.day + first_column - 1) // 7 + 1, d
+    assert len(got) == 11323

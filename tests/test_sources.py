@@ -92,3 +92,13 @@ def test_catalog_tables_are_written_and_profiled(spark):
     assert rows["pairs"].row_count == 3 and rows["one"].row_count == 1
     assert rows["pairs"].columns == ["v", "k"]
     assert rows["pairs"].size_bytes > 0
+
+
+def test_single_file_count_layout(spark, scratch):
+    root = scratch / "old-counts"
+    (root / "MSK").mkdir(parents=True)
+    # Made-up counts in the older one-file-per-region-and-day layout.
+    (root / "MSK" / "2023-03-01.csv").write_text("user_id, count\n1, 5\n2, 7\n")
+    (root / "MSK" / "_SUCCESS").write_text("")
+    got = sorted(tuple(r) for r in regions.read_single_file_region_counts(spark, str(root)).collect())
+    assert got == [(dt.date(2023, 3, 1), "MSK", 1, 5), (dt.date(2023, 3, 1), "MSK", 2, 7)]
