@@ -143,3 +143,40 @@ def test_compaction_spreads_big_dates(spark, scratch):
     back = spark.read.schema(schemas.CITY_EVENTS).parquet(target).select(*skew.EVENT_COLUMNS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, events.collect()))
     assert max(len(glob.glob(f"{folder}/*.parquet")) for folder in glob.glob(f"{target}/date=*")) > 1
+
+
+def test_streak_laws_on_real_charts(spark):
+    from daybook.plans import charts
+
+    for scale in ("sf0.01", "odd"):
+        rows = charts.distinct_artist_rows(charts.read_tracks_raw(spark, tables_dir(scale)))
+        adjacent = {r[0]: r[1] for r in charts.artist_adjacent_years(rows).collect()}
+        repeat = {r[0]: r[1] for r in charts.artist_repeat_years(rows).collect()}
+        assert repeat == {a: c for a, c in adjacent.items() if c >= 2}
+        streak = {r[0]: r[1] for r in charts.artist_longest_streak(rows).collect()}
+        assert set(streak) == set(adjacent)
+        assert all(streak[a] <= adjacent[a] + 1 for a in streak)
+        runs = charts.artist_year_runs(rows).groupBy("name_artist").agg(F.max("position").alias("p")).collect()
+        assert all(streak[r.name_artist] == r.p + 1 for r in runs)
+
+
+def test_distinct_city_counts_never_exceed_counts(spark):
+    events = skew.read_city_events(spark, tables_dir("odd"))
+    plain = {r[0]: r[1] for r in skew.city_event_counts(events).collect()}
+    distinct = {r[0]: r[1] for r in skew.city_event_counts(events, distinct=True).collect()}
+    assert set(plain) == set(distinct) and all(distinct[c] <= plain[c] for c in plain)
+
+
+def test_histogram_equals_bucketizer(spark):
+    from pyspark.ml.feature import Bucketizer
+
+    from daybook.operators.aggregates import histogram
+
+    raw = marketplace.read_shop_events(spark, tables_dir("sf0.1")).where("price IS NOT NULL")
+    prices = raw.select("price").union(spark.createDataFrame([(2580.0,), (float("nan"),)], "price double"))
+    ours = {r[0]: r[1] for r in histogram(prices, "price", 0.0, 10.0, 258).collect()}
+    splits = [float(10 * i) for i in range(259)]
+    bucketed = Bucketizer(splits=splits, inputCol="price", outputCol="bin", handleInvalid="keep").transform(prices)
+    theirs = {r[0]: r[1] for r in bucketed.groupBy("bin").count().collect()}
+    assert ours == theirs
+    assert ours[258.0] == 1 and ours[257.0] >= 1
