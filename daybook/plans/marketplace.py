@@ -515,6 +515,27 @@ def event_date_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_date_range(to_market_events(read_shop_events(spark, tables_dir)))
 
 
+def purchase_price_summary(events: DataFrame) -> DataFrame:
+    """One row over all purchases: lowest, highest and total price, priced purchases and all purchases.
+
+    A quick range check before building histograms: prices outside the
+    expected range show here first.  NULL prices are skipped by the price
+    figures and counted in ``purchases``.
+    """
+    purchases = events.where(F.col("event_type") == "purchase")
+    return purchases.agg(
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        exact_sum("price").alias("sum_price"),
+        F.count("price").alias("priced_purchases"),
+        F.count(F.lit(1)).alias("purchases"),
+    )
+
+
+def purchase_price_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchase_price_summary(read_shop_events(spark, tables_dir))
+
+
 def event_duplicate_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before and after removing exact repeats over all nine raw columns."""
     return duplicate_audit(read_shop_events(spark, tables_dir))
@@ -699,3 +720,10 @@ SELECT event_time, event_type, product_id, category_id, category_code, brand, pr
          AS reason
 FROM ev WHERE ts IS NULL
 """
+
+PURCHASE_PRICE_SUMMARY_SQL = """
+SELECT min(price) AS min_price, max(price) AS max_price,
+       CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DOUBLE) AS sum_price,
+       count(price) AS priced_purchases, count(*) AS purchases
+FROM shop_events WHERE event_type = 'purchase'
+"""

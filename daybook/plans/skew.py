@@ -265,6 +265,23 @@ def city_distinct_event_counts_job(spark: SparkSession, tables_dir: str) -> Data
     return city_event_counts(read_city_events(spark, tables_dir), distinct=True)
 
 
+def daily_city_event_counts(events: DataFrame) -> DataFrame:
+    """Events per (date, city) over all days, by date then count descending.
+
+    The per-day view of the hot city: one aggregation, partially aggregated
+    before the shuffle, for all dates at once instead of one job per day.
+    """
+    return (
+        events.groupBy("date", "city")
+        .agg(F.count("event_id").alias("event_count"))
+        .orderBy("date", F.col("event_count").desc())
+    )
+
+
+def daily_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_city_event_counts(read_city_events(spark, tables_dir))
+
+
 def city_counts_salted(
     events: DataFrame, buckets: int = 23, hot_keys: Sequence[str] | None = None
 ) -> DataFrame:
@@ -415,3 +432,8 @@ def sample_join_counts_broadcast_job(spark: SparkSession, tables_dir: str) -> Da
 def sample_join_counts_sort_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``sample_join_counts`` as a sort-merge join; the counts equal the other strategies'."""
     return sample_join_counts_job(spark, tables_dir, "sort_merge")
+
+DAILY_CITY_EVENT_COUNTS_SQL = """
+SELECT date, city, count(event_id) AS event_count FROM city_events
+GROUP BY date, city ORDER BY date, event_count DESC
+"""
