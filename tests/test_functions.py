@@ -215,3 +215,17 @@ def test_week_of_month_matches_a_calendar_on_every_day(spark):
         first_column = (calendar.weekday(d.year, d.month, 1) + 1) % 7  # Sunday is column 0
         assert w == (d.day + first_column - 1) // 7 + 1, d
     assert len(got) == 11323
+
+
+def test_redistribute_keeps_rows(spark):
+    from daybook.operators.rows import redistribute
+
+    df = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
+    for out in (redistribute(df, 5, ["k"]), redistribute(df, 3), redistribute(df, 2, shuffle=False)):
+        assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+    assert redistribute(df, 5, ["k"]).rdd.getNumPartitions() == 5
+    assert redistribute(df.repartition(6), 2, shuffle=False).rdd.getNumPartitions() == 2
+    per_part = redistribute(df, 5, ["k"]).rdd.mapPartitions(lambda rows: [len({r.k for r in rows})]).collect()
+    assert sum(per_part) == 7
+    with pytest.raises(ValueError):
+        redistribute(df, 2, ["k"], shuffle=False)
