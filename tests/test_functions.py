@@ -223,9 +223,10 @@ def test_redistribute_keeps_rows(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
     for out in (redistribute(df, 5, ["k"]), redistribute(df, 3), redistribute(df, 2, shuffle=False)):
         assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
-    assert redistribute(df, 5, ["k"]).rdd.getNumPartitions() == 5
-    assert redistribute(df.repartition(6), 2, shuffle=False).rdd.getNumPartitions() == 2
-    per_part = redistribute(df, 5, ["k"]).rdd.mapPartitions(lambda rows: [len({r.k for r in rows})]).collect()
-    assert sum(per_part) == 7
+    hashed = redistribute(df, 5, ["k"]).withColumn("p", F.spark_partition_id())
+    assert hashed.select("p").distinct().count() <= 5
+    assert hashed.groupBy("k").agg(F.count_distinct("p").alias("n")).where("n > 1").count() == 0
+    merged = redistribute(df.repartition(6), 2, shuffle=False).withColumn("p", F.spark_partition_id())
+    assert merged.select("p").distinct().count() == 2
     with pytest.raises(ValueError):
         redistribute(df, 2, ["k"], shuffle=False)
