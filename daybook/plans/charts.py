@@ -80,6 +80,7 @@ def ingest_tracks(raw: DataFrame, target: str) -> None:
 
 
 def ingest_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song rows to one row per track and artist, with the release year; replaces the table."""
     target = table_path(spark, tables_dir, "tracks")
     ingest_tracks(read_tracks_raw(spark, tables_dir), target)
     return spark.read.schema(schemas.ARTIST_ROWS).parquet(target)
@@ -136,10 +137,12 @@ def yearly_chart_with_ties(rows: DataFrame, n: int = 100) -> DataFrame:
 
 
 def yearly_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered yearly top-100 chart (ties broken by name and artist)."""
     return yearly_chart(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def yearly_chart_with_ties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly top-100 chart by competition rank; ties may exceed 100."""
     return yearly_chart_with_ties(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
@@ -174,14 +177,17 @@ def top_artists_by_chart_songs(rows: DataFrame, k: int = 20, n: int = 100) -> Da
 
 
 def artist_chart_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart places per artist in the chart with ties."""
     return artist_chart_songs(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def artist_chart_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart years per artist in the chart with ties."""
     return artist_chart_years(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def top_artists_by_chart_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 artists with most chart places."""
     return top_artists_by_chart_songs(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
@@ -253,26 +259,32 @@ def artist_year_runs(rows: DataFrame, n: int = 100) -> DataFrame:
 
 
 def artist_adjacent_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per charting artist, chart years that directly follow another chart year."""
     return artist_adjacent_years(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def artist_repeat_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists with at least two such years."""
     return artist_repeat_years(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def artist_longest_streak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive chart years per artist."""
     return artist_longest_streak(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def artist_chart_year_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted chart years per artist, one entry per place."""
     return artist_chart_year_lists(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def artist_year_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist and chart year, the previous chart year and the gap."""
     return artist_year_gaps(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
 def artist_year_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's chart years split into runs, with each year's place in its run."""
     return artist_year_runs(distinct_artist_rows(read_tracks_raw(spark, tables_dir)))
 
 
@@ -292,6 +304,7 @@ def artist_active_years(raw: DataFrame) -> DataFrame:
 
 
 def artist_active_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct release years per artist among rated tracks."""
     return artist_active_years(read_tracks_raw(spark, tables_dir))
 
 
@@ -306,6 +319,7 @@ def track_duplicate_audit(raw: DataFrame) -> DataFrame:
 
 
 def track_duplicate_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song rows before and after removing repeats, and distinct track ids."""
     return track_duplicate_audit(read_tracks_raw(spark, tables_dir))
 
 
@@ -320,6 +334,7 @@ def track_name_word_count(raw: DataFrame) -> DataFrame:
 
 
 def track_name_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts over all titles, split at single spaces."""
     return track_name_word_count(read_tracks_raw(spark, tables_dir))
 
 
@@ -333,6 +348,7 @@ def tracks_per_release_year(raw: DataFrame) -> DataFrame:
 
 
 def tracks_per_release_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tracks per release year."""
     return tracks_per_release_year(read_tracks_raw(spark, tables_dir))
 
 

@@ -212,6 +212,7 @@ def event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same daily counts with distinct customers estimated by a fixed-size sketch, for very large months."""
     return approx_event_types_daily(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -256,6 +257,7 @@ def daily_marketplace_refresh(
 
 
 def daily_marketplace_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-ingest given dates and rebuild their daily aggregates, leaving other dates untouched in both tables."""
     return daily_marketplace_refresh(
         spark,
         read_shop_events(spark, tables_dir),
@@ -278,6 +280,7 @@ def top_categories_by_views(events: DataFrame) -> DataFrame:
 
 
 def top_categories_by_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View events per category code over the whole table, most viewed first."""
     return top_categories_by_views(read_shop_events(spark, tables_dir))
 
 
@@ -292,6 +295,7 @@ def category_level_views(events: DataFrame) -> DataFrame:
 
 
 def category_level_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View counts per first three levels of the category path."""
     return category_level_views(read_shop_events(spark, tables_dir))
 
 
@@ -320,6 +324,7 @@ def top_brands_per_category(events: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_brands_per_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three brands by views within each second-level category."""
     return top_brands_per_category(read_shop_events(spark, tables_dir))
 
 
@@ -335,6 +340,7 @@ def brand_purchase_split(events: DataFrame, brand: str = "apple") -> DataFrame:
 
 
 def brand_purchase_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases of one brand against all other purchases."""
     return brand_purchase_split(read_shop_events(spark, tables_dir))
 
 
@@ -349,6 +355,7 @@ def user_purchase_totals(events: DataFrame) -> DataFrame:
 
 
 def user_purchase_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and total spent per customer."""
     return user_purchase_totals(read_shop_events(spark, tables_dir))
 
 
@@ -369,6 +376,7 @@ def purchase_price_histogram(
 
 
 def purchase_price_histogram_job(spark: SparkSession, tables_dir: str, day: str = "2019-11-10") -> DataFrame:
+    """One day's purchase prices in 258 bins of width 10."""
     # A valid time of that day starts with the day's text: a prefix filter the
     # Parquet scan can push down before the exact check on the parsed date.
     raw = read_shop_events(spark, tables_dir).where(F.col("event_time").startswith(day))
@@ -390,6 +398,7 @@ def hourly_sales_for_week(events: DataFrame, week: int = 2) -> DataFrame:
 
 
 def hourly_sales_for_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue by hour for the second calendar week of each month."""
     return hourly_sales_for_week(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -427,6 +436,7 @@ def hourly_running_revenue(events: DataFrame) -> DataFrame:
 
 
 def hourly_running_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, purchases times the month's running mean price, summed over months."""
     return hourly_running_revenue(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -464,6 +474,7 @@ def hourly_daily_average(events: DataFrame) -> DataFrame:
 
 
 def hourly_daily_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily purchases and revenue per month and hour."""
     return hourly_daily_average(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -477,6 +488,7 @@ def purchases_by_week_of_month(events: DataFrame) -> DataFrame:
 
 
 def purchases_by_week_of_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per month and calendar week of the month."""
     return purchases_by_week_of_month(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -495,6 +507,7 @@ def daily_purchase_price_stats(events: DataFrame) -> DataFrame:
 
 
 def daily_purchase_price_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, purchases and the lowest, highest and total price."""
     return daily_purchase_price_stats(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -512,6 +525,7 @@ def event_date_range(events: DataFrame) -> DataFrame:
 
 
 def event_date_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row check: first and last date, rows, rows without a readable time."""
     return event_date_range(to_market_events(read_shop_events(spark, tables_dir)))
 
 
@@ -533,6 +547,7 @@ def purchase_price_summary(events: DataFrame) -> DataFrame:
 
 
 def purchase_price_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row range check of purchase prices."""
     return purchase_price_summary(read_shop_events(spark, tables_dir))
 
 
@@ -547,6 +562,7 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 
 
 def distinct_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows with exact repeats removed."""
     return distinct_events(read_shop_events(spark, tables_dir))
 
 
@@ -568,6 +584,7 @@ def quarantine_bad_events(raw: DataFrame, target: str) -> None:
 
 
 def quarantine_bad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose time is missing or unreadable, set aside with the reason."""
     target = table_path(spark, tables_dir, "quarantine_events")
     quarantine_bad_events(read_shop_events(spark, tables_dir), target)
     return spark.read.parquet(target)

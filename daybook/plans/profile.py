@@ -58,4 +58,5 @@ def profile_catalog(spark: SparkSession, database: str | None = None) -> DataFra
 
 
 def profile_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns, row count and stored bytes per table."""
     return profile_tables(spark, tables_dir)

@@ -151,6 +151,7 @@ def read_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_event_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write four id samples (0.1%, 100 of those, 0.3%, 1.5%) as tables."""
     return build_event_samples(spark, read_city_events(spark, tables_dir), table_path(spark, tables_dir, "samples"))
 
 
@@ -160,6 +161,7 @@ def sample_events_by_key(events: DataFrame, fraction: float = 0.001, seed: int |
 
 
 def sample_events_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible sample of event rows keyed on the event id."""
     return sample_events_by_key(read_city_events(spark, tables_dir))
 
 
@@ -205,18 +207,22 @@ def join_events_sample(
 
 
 def join_events_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows whose id is in the 0.3% sample; strategy left to Spark."""
     return join_events_sample(read_city_events(spark, tables_dir), "auto")
 
 
 def join_events_sample_broadcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same join with the sample broadcast behind a size check."""
     return join_events_sample(read_city_events(spark, tables_dir), "broadcast")
 
 
 def join_events_sample_sort_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same join as a sort-merge join; session settings untouched."""
     return join_events_sample(read_city_events(spark, tables_dir), "sort_merge")
 
 
 def join_events_sample_salted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same join with hot keys salted over buckets."""
     return join_events_sample(read_city_events(spark, tables_dir), "salted")
 
 
@@ -239,6 +245,7 @@ def sample_join_counts(
 
 
 def sample_join_counts_job(spark: SparkSession, tables_dir: str, strategy: str = "auto") -> DataFrame:
+    """Event rows matched by each sample; the join strategy is Spark's choice."""
     events = read_city_events(spark, tables_dir)
     return sample_join_counts(events, id_samples(events), strategy)
 
@@ -258,10 +265,12 @@ def city_event_counts(events: DataFrame, day: str = "2020-11-01", distinct: bool
 
 
 def city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per city on one day."""
     return city_event_counts(read_city_events(spark, tables_dir))
 
 
 def city_distinct_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct event ids per city on one day."""
     return city_event_counts(read_city_events(spark, tables_dir), distinct=True)
 
 
@@ -279,6 +288,7 @@ def daily_city_event_counts(events: DataFrame) -> DataFrame:
 
 
 def daily_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per date and city over all days."""
     return daily_city_event_counts(read_city_events(spark, tables_dir))
 
 
@@ -296,10 +306,12 @@ def city_counts_salted(
 
 
 def city_counts_salted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per city, counted in two steps over 23 salt buckets."""
     return city_counts_salted(read_city_events(spark, tables_dir))
 
 
 def city_counts_hot_salted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per city, salting only the hot city."""
     return city_counts_salted(read_city_events(spark, tables_dir), hot_keys=["BIG_CITY"])
 
 
@@ -312,6 +324,7 @@ def salted_bucket_counts(events: DataFrame, buckets: int = 23) -> DataFrame:
 
 
 def salted_bucket_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per salt bucket and city, to inspect the spread of the hot city."""
     return salted_bucket_counts(read_city_events(spark, tables_dir))
 
 
@@ -324,6 +337,7 @@ def approx_city_distinct_events(events: DataFrame, rsd: float = 0.02) -> DataFra
 
 
 def approx_city_distinct_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ids and exact rows per date and city."""
     return approx_city_distinct_events(read_city_events(spark, tables_dir))
 
 
@@ -360,6 +374,7 @@ def compact_city_events(
 
 
 def compact_city_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the table with a set number of files per date."""
     target = table_path(spark, tables_dir, "city_events_compacted")
     compact_city_events(read_city_events(spark, tables_dir), target)
     return read_partitioned(spark, target, schemas.CITY_EVENTS).select(*EVENT_COLUMNS)

@@ -78,6 +78,7 @@ def stream_ingest_market_events(
 
 
 def stream_ingest_market_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest of arriving marketplace files into the date-partitioned table."""
     target = table_path(spark, tables_dir, "stream_market_events")
     raw = arriving_files(spark, tables_dir, schemas.SHOP_EVENTS, "shop_events.parquet")
     stream_ingest_market_events(raw, target, stream_checkpoint(spark, target))
@@ -114,6 +115,7 @@ def stream_event_types_daily(
 
 
 def stream_event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts kept current as marketplace rows stream in, late rows included."""
     target = table_path(spark, tables_dir, "stream_event_types_daily")
     raw = arriving_files(spark, tables_dir, schemas.SHOP_EVENTS, "shop_events.parquet")
     stream_event_types_daily(
@@ -143,6 +145,7 @@ def stream_region_user_counts(
 
 
 def stream_region_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user counts kept current as call files land."""
     target = table_path(spark, tables_dir, "stream_region_user_counts")
     lines = arriving_files(spark, tables_dir, schemas.CALL_ROWS, "call_rows.parquet")
     stream_region_user_counts(
@@ -164,6 +167,7 @@ def stream_city_event_counts(
 
 
 def stream_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts per city as event rows stream in."""
     target = table_path(spark, tables_dir, "stream_city_event_counts")
     events = arriving_files(spark, tables_dir, schemas.CITY_EVENTS, "city_events.parquet")
     stream_city_event_counts(events, target, stream_checkpoint(spark, target))
