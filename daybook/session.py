@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "daybook.workspace"
 
 
-def local_session(app_name: str = "daybook", cores: str = "*", **conf: str) -> SparkSession:
-    """A local session with settings suited to small inputs (tests, laptops)."""
+def local_session(app_name: str = "daybook", cores: str = "*", conf: dict[str, str] | None = None) -> SparkSession:
+    """A local session with settings suited to small inputs (tests, laptops).
+
+    Checkpoint files of lineage cuts are removed once their DataFrames are
+    garbage collected; extra settings come from ``conf``.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -25,9 +29,10 @@ def local_session(app_name: str = "daybook", cores: str = "*", **conf: str) -> S
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -41,6 +46,10 @@ def scale_settings(input_bytes: int | None = None, partition_bytes: int = 256 *
     (adaptive execution then merges small ones and splits skewed join
     partitions); scans split files into ``partition_bytes`` pieces; broadcasts
     chosen by Spark stay small; streaming state lives in RocksDB, off the heap.
+    Set these when the session starts (``SparkSession.builder.config``) or
+    at run time with ``apply_settings``; also start the cluster with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` so lineage-cut
+    files are removed once unused.
     """
     shuffle = 2000 if input_bytes is None else max(200, input_bytes // partition_bytes)
     return {
