@@ -102,3 +102,18 @@ def test_single_file_count_layout(spark, scratch):
     (root / "MSK" / "_SUCCESS").write_text("")
     got = sorted(tuple(r) for r in regions.read_single_file_region_counts(spark, str(root)).collect())
     assert got == [(dt.date(2023, 3, 1), "MSK", 1, 5), (dt.date(2023, 3, 1), "MSK", 2, 7)]
+
+
+def test_count_drop_folder_writes_slices(spark, scratch):
+    root = scratch / "drop-count"
+    (root / "MSK").mkdir(parents=True)
+    (root / "SPB").mkdir()
+    # Made-up call files: one with lines, one header-only.
+    (root / "MSK" / "2023-03-01.csv").write_text("user_id,call_region,call_time\n1,MSK,10\n1,MSK,20\n2,MSK,5\n")
+    (root / "SPB" / "2023-03-01.csv").write_text("user_id,call_region,call_time\n")
+    out = str(scratch / "drop-count-out")
+    regions.count_drop_folder(spark, str(root), out)
+    got = sorted(tuple(r) for r in regions.read_region_counts(spark, out).collect())
+    d = dt.date(2023, 3, 1)
+    assert got == [(d, "MSK", 1, 2), (d, "MSK", 2, 1)]
+    assert (scratch / "drop-count-out" / "region=SPB" / "date=2023-03-01").is_dir()
