@@ -34,7 +34,6 @@ from daybook.session import table_path
 from daybook.sources.files import read_csv, read_table
 
 
-
 def chart_order() -> list:
     """Order of the numbered chart: popularity descending NULL last, then name and artist NULL first."""
     return [
@@ -48,9 +47,13 @@ def read_tracks_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracks_raw", schemas.TRACKS_RAW)
 
 
-def read_tracks_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Raw song rows from the quoted CSV delivery (``"`` quotes and escapes), explicit schema."""
-    return read_csv(spark, path, schema=schemas.TRACKS_RAW, multiLine="true")
+def read_tracks_csv(spark: SparkSession, path: str | list[str], multiline: bool = False) -> DataFrame:
+    """Raw song rows from the quoted CSV delivery (``"`` quotes and escapes), explicit schema.
+
+    Set ``multiline`` when quoted fields may hold line breaks; Spark then
+    reads each file whole in one task instead of splitting it.
+    """
+    return read_csv(spark, path, schema=schemas.TRACKS_RAW, multiLine=str(multiline).lower())
 
 
 # ---------------------------------------------------------------- artist rows
