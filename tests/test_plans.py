@@ -61,3 +61,18 @@ def test_no_python_evaluation_and_no_unpartitioned_window(spark, job):
 def test_hot_counts_aggregate_before_the_shuffle(spark):
     plan = plan_text(skew.city_event_counts_job(spark, SF))
     assert "partial_count" in plan
+
+
+def test_ingested_table_prunes_dates(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    target = str(scratch / "pruned-events")
+    marketplace.ingest_market_events(marketplace.read_shop_events(spark, tables_dir("sf0.001")), target)
+    one_day = marketplace.read_market_events(spark, target).where(F.col("event_date") == dt.date(2019, 10, 3))
+    plan = plan_text(one_day)
+    assert re.search(r"PartitionFilters: \[.*event_date", plan)
+    daily = marketplace.event_types_daily(one_day)
+    assert re.search(r"PartitionFilters: \[.*event_date", plan_text(daily))
+    assert daily.count() > 0
