@@ -231,29 +231,19 @@ def daily_marketplace_refresh(
     partitions, read back with partition pruning.  Returns the aggregate rows
     of the refreshed dates.
     """
-    dates = None if dates is None else list(dates)
-    ingest_market_events(raw, events_target, dates)
-    events = read_market_events(spark, events_target)
-    if dates is not None:
-        events = events.where(_dates_filter(dates))
-    else:
-        events = events.join(
-            to_market_events(raw).select("event_date").where(F.col("event_date").isNotNull()).distinct(),
-            "event_date",
-            "left_semi",
-        )
+    requested = None if dates is None else list(dates)
+    ingest_market_events(raw, events_target, requested)
+    if requested is None:
+        # Every date present in the input: a short list, read once from the time column.
+        requested = [
+            r[0] for r in to_market_events(raw).select("event_date").where(F.col("event_date").isNotNull())
+            .distinct().collect()
+        ]
+    events = read_market_events(spark, events_target).where(_dates_filter(requested))
     daily = event_types_daily(events)
     write_event_types_daily(daily, daily_target)
-    if dates is not None:
-        _clear_missing_dates(daily, daily_target, dates, schemas.EVENT_TYPES_DAILY)
-    daily = read_event_types_daily(spark, daily_target)
-    if dates is not None:
-        return daily.where(_dates_filter(dates))
-    return daily.join(
-        to_market_events(raw).select("event_date").where(F.col("event_date").isNotNull()).distinct(),
-        "event_date",
-        "left_semi",
-    )
+    _clear_missing_dates(daily, daily_target, requested, schemas.EVENT_TYPES_DAILY)
+    return read_event_types_daily(spark, daily_target).where(_dates_filter(requested))
 
 
 def daily_marketplace_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
