@@ -44,6 +44,25 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
     )
 
 
+def overwrite_table_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of catalog table ``table`` that occur in ``df``.
+
+    ``insertInto`` honours dynamic partition overwrite only as a session
+    setting (given as a writer option it replaces the whole table), so the
+    setting is switched on for this write and restored afterwards.  Columns
+    are matched by position, as ``insertInto`` does: order ``df`` like the
+    table, partition columns last.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def one_task_per_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle ``df`` so each value of ``by`` lands in one task (one file per partition folder).
 

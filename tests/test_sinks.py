@@ -199,3 +199,16 @@ def test_ingest_spread_over_files_keeps_rows(spark, scratch):
     assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(repr(tuple(r)) for r in want.collect())
     for folder in glob.glob(f"{target}/event_date=*"):
         assert 1 <= len(glob.glob(f"{folder}/*.parquet")) <= 2
+
+
+def test_catalog_partition_overwrite_keeps_other_partitions(spark):
+    from daybook.sources.tables import overwrite_table_partitions, write_table
+
+    d1, d2 = dt.date(2023, 3, 1), dt.date(2023, 3, 2)
+    first = spark.createDataFrame([(1, 5, d1), (2, 6, d1), (3, 7, d2)], "user_id int, count int, date date")
+    write_table(first, "sink_check.counts", partition_by=["date"])
+    mode_before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    overwrite_table_partitions(spark.createDataFrame([(9, 9, d1)], "user_id int, count int, date date"), "sink_check.counts")
+    got = sorted(tuple(r) for r in spark.table("sink_check.counts").collect())
+    assert got == [(3, 7, d2), (9, 9, d1)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode_before
