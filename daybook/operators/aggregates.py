@@ -75,6 +75,22 @@ def salted_count(
     return partial.groupBy(*keys).agg(F.sum("_n").alias(name))
 
 
+def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01) -> list:
+    """Values of ``col`` that hold at least ``min_share`` of all rows, most frequent first.
+
+    At most ``1 / min_share`` values can qualify, so the list brought to the
+    driver has a proven bound.  One aggregation (partially aggregated before
+    the shuffle) counts rows per value; NULL is never reported.  Feed the
+    result to the ``hot_keys`` of ``salted_count`` or ``join_salted``.
+    """
+    if not 0.0 < min_share <= 1.0:
+        raise ValueError("min_share must lie in (0, 1]")
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    hot = counts.where(F.col("_n") >= F.lit(min_share * total)).orderBy(F.col("_n").desc())
+    return [r[0] for r in hot.limit(int(1 / min_share) + 1).collect()]
+
+
 def collect_by(df: DataFrame, keys: Keys, col: str, name: str | None = None) -> DataFrame:
     """Sorted array of the non-NULL ``col`` values per group, repeats kept.
 

@@ -180,3 +180,14 @@ def test_histogram_equals_bucketizer(spark):
     theirs = {r[0]: r[1] for r in bucketed.groupBy("bin").count().collect()}
     assert ours == theirs
     assert ours[258.0] == 1 and ours[257.0] >= 1
+
+
+def test_heavy_hitters_find_the_hot_city(spark):
+    from daybook.operators.aggregates import heavy_hitters
+
+    events = skew.read_city_events(spark, tables_dir("sf0.01"))
+    assert heavy_hitters(events, "city", 0.05) == ["BIG_CITY"]
+    assert heavy_hitters(events, "city", 1.0) == []
+    hot = heavy_hitters(events, "city", 0.05)
+    plain = {r[0]: r[1] for r in events.groupBy("city").count().collect()}
+    assert {r[0]: r[1] for r in skew.city_counts_salted(events, 23, hot).collect()} == plain
