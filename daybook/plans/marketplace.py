@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import schemas
+from daybook.dates import as_date, as_dates
 from daybook.functions.expressions import (
     category_levels,
     exact_sum,
@@ -79,14 +80,10 @@ def to_market_events(raw: DataFrame) -> DataFrame:
     ).withColumn("event_date", F.to_date("event_time"))
 
 
-def _as_dates(dates: Iterable[dt.date | str]) -> list[dt.date]:
-    return [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
-
-
 def _dates_filter(dates: Iterable[dt.date | str] | None) -> Column | None:
     if dates is None:
         return None
-    return F.col("event_date").isin(_as_dates(dates))
+    return F.col("event_date").isin(as_dates(dates))
 
 
 # ---------------------------------------------------------------- ingest
@@ -127,7 +124,7 @@ def ingest_market_events(
 def _clear_missing_dates(rows: DataFrame, target: str, dates: list, schema) -> None:
     """Empty the requested date partitions that received no rows (a dynamic overwrite skips them)."""
     present = {r[0] for r in rows.select("event_date").distinct().collect()}
-    missing = [(d,) for d in _as_dates(dates) if d not in present]
+    missing = [(d,) for d in as_dates(dates) if d not in present]
     data_schema = StructType([f for f in schema.fields if f.name != "event_date"])
     empty_slices(rows.sparkSession, target, ["event_date"], missing, data_schema)
 
@@ -360,7 +357,7 @@ def purchase_price_histogram(
     See ``daybook.operators.aggregates.histogram`` for the edge cases; a price
     outside [0, 2580] fails the job unless ``on_out_of_range="drop"``.
     """
-    day = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+    day = as_date(day)
     purchases = events.where((F.col("event_type") == "purchase") & (F.col("event_date") == F.lit(day)))
     return histogram(purchases, "price", 0.0, 10.0, 258, on_out_of_range, "bin", "price_count")
 

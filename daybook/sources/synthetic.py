@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.dates import as_date, as_dates
 from daybook.functions.expressions import hash_id, keyed_uniform
 
 # Region weights of the generated daily call files, in percent.
@@ -44,7 +45,7 @@ def generate_skewed_events(
     with ``skew_key`` equal to the id.  ``event_id`` is the SHA-256 of the row
     number.  Write it with ``partitionBy("date")``.
     """
-    start = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
+    start = as_date(start)
     ids = spark.range(0, days * rows_per_day, numPartitions=partitions)
     r = keyed_uniform(F.col("id"), f"{seed}/city")
     return ids.select(
@@ -83,7 +84,7 @@ def generate_calls(
     ``call_time`` is 0..999.  Write it per region and date with
     ``partitionBy("call_region", "date")`` to get one folder per daily file.
     """
-    days = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
+    days = as_dates(dates)
     ids = spark.range(0, len(days) * rows_per_day, numPartitions=partitions)
     day_index = (F.col("id") / rows_per_day).cast("int")
     day = F.element_at(F.array(*[F.lit(d) for d in days]), day_index + 1)
