@@ -186,6 +186,50 @@ def approx_event_types_daily(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def daily_customer_sketches(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per (day, category, type): exact rows and a mergeable HyperLogLog sketch of the customers.
+
+    Store this once per day (partitioned by ``event_date``); distinct
+    customers over any set of days then come from merging the stored
+    sketches (``event_types_over_days``) without reading a raw row again.
+    ``lg_k=14`` keeps each sketch to about 16 KB with about 1% error.
+    """
+    return (
+        events.where(F.col("event_date").isNotNull())
+        .groupBy("event_date", "category_id", "event_type")
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.hll_sketch_agg("user_id", lg_k).alias("customer_sketch"),
+        )
+    )
+
+
+def event_types_over_days(sketches: DataFrame, period: Column) -> DataFrame:
+    """Roll daily sketches up to ``period`` (a column of the sketches, e.g. the month).
+
+    Rows per (period, category, type): the summed exact ``event_count`` and
+    the distinct customers of the merged sketches.  The merge reads only the
+    small sketch table.
+    """
+    return (
+        sketches.groupBy(period.alias("period"), "category_id", "event_type")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("distinct_customer_count"),
+        )
+    )
+
+
+def monthly_event_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct customers per month, category and type, merged from stored daily sketches."""
+    target = table_path(spark, tables_dir, "daily_customer_sketches")
+    sketches = daily_customer_sketches(to_market_events(read_shop_events(spark, tables_dir)))
+    overwrite_partitions(one_task_per_partition(sketches, ["event_date"]), target, ["event_date"])
+    stored = spark.read.parquet(target)
+    month = F.date_trunc("month", F.col("event_date")).cast("date")
+    return event_types_over_days(stored, month).withColumnRenamed("period", "month")
+
+
 def read_event_types_daily(spark: SparkSession, target: str) -> DataFrame:
     cols = [f.name for f in schemas.EVENT_TYPES_DAILY.fields]
     return read_partitioned(spark, target, schemas.EVENT_TYPES_DAILY).select(*cols)

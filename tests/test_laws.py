@@ -191,3 +191,18 @@ def test_heavy_hitters_find_the_hot_city(spark):
     hot = heavy_hitters(events, "city", 0.05)
     plain = {r[0]: r[1] for r in events.groupBy("city").count().collect()}
     assert {r[0]: r[1] for r in skew.city_counts_salted(events, 23, hot).collect()} == plain
+
+
+def test_monthly_rollup_from_daily_sketches(spark):
+    raw = marketplace.read_shop_events(spark, tables_dir("sf0.1"))
+    events = marketplace.to_market_events(raw)
+    got = marketplace.monthly_event_types_job(spark, tables_dir("sf0.1"))
+    month = F.date_trunc("month", F.col("event_date")).cast("date").alias("month")
+    exact = (
+        events.where(F.col("event_date").isNotNull())
+        .groupBy(month, "category_id", "event_type")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("d"))
+    )
+    rows = got.join(exact, ["month", "category_id", "event_type"], "full").collect()
+    assert all(r.event_count == r.n for r in rows)
+    assert all(abs(r.distinct_customer_count - r.d) <= max(2, 0.05 * r.d) for r in rows)
