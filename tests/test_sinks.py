@@ -212,3 +212,19 @@ def test_catalog_partition_overwrite_keeps_other_partitions(spark):
     got = sorted(tuple(r) for r in spark.table("sink_check.counts").collect())
     assert got == [(3, 7, d2), (9, 9, d1)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode_before
+
+
+def test_failed_ingest_leaves_the_table_and_a_rerun_completes(spark, scratch):
+    raw = marketplace.read_shop_events(spark, tables_dir("sf0.001"))
+    target = str(scratch / "ingest-restart")
+    marketplace.ingest_market_events(raw, target)
+    before = sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect())
+    # A made-up failure part-way through the write: one row raises.
+    failing = raw.withColumn(
+        "price", F.when(F.col("event_time").startswith("2019-10-15"), F.raise_error(F.lit("stop"))).otherwise(F.col("price"))
+    )
+    with pytest.raises(Exception):
+        marketplace.ingest_market_events(failing, target)
+    assert sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect()) == before
+    marketplace.ingest_market_events(raw, target)
+    assert sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect()) == before
