@@ -230,3 +230,24 @@ def test_redistribute_keeps_rows(spark):
     assert merged.select("p").distinct().count() == 2
     with pytest.raises(ValueError):
         redistribute(df, 2, ["k"], shuffle=False)
+
+
+def test_time_parts_and_hash_id(spark):
+    import hashlib
+
+    from daybook.functions.expressions import hash_id, time_parts
+
+    df = spark.createDataFrame([(dt.datetime(2019, 11, 3, 17, 5, 0), 42)], "ts timestamp_ntz, id long")
+    hour, month = time_parts("ts")
+    row = df.select(hour, month, hash_id("id")).first()
+    assert (row[0], row[1]) == (17, 11)
+    assert row[2] == hashlib.sha256(b"42").hexdigest()
+
+
+def test_query_view_binds_parameters(spark):
+    from daybook.sources.files import query_view
+
+    df = spark.createDataFrame([(dt.date(2019, 10, 1), 1), (dt.date(2019, 10, 2), 2)], "d date, v int")
+    out = query_view(spark, df, "daily_values", "SELECT sum(v) AS s FROM daily_values WHERE d = :day",
+                     {"day": dt.date(2019, 10, 2)})
+    assert out.first().s == 2
