@@ -480,12 +480,14 @@ def hourly_daily_average(events: DataFrame) -> DataFrame:
     (month, hour) come from it.
     """
     is_purchase = F.col("event_type") == "purchase"
+    s_dec, s_special = sum_parts(F.when(is_purchase, F.col("price")))
     per_date_hour = (
         events.where(F.col("event_date").isNotNull())
         .groupBy("event_date", F.hour("event_time").alias("hour"))
         .agg(
             F.count(F.when(is_purchase, F.lit(1))).alias("n"),
-            *(part.alias(name) for part, name in zip(sum_parts(F.when(is_purchase, F.col("price"))), ("s_dec", "s_special"))),
+            s_dec.alias("s_dec"),
+            s_special.alias("s_special"),
         )
         .withColumn("month", F.month("event_date"))
     )

@@ -184,7 +184,8 @@ def test_gap_to_previous_and_runs(spark):
     assert gaps[("A", 2000)] == (None, None)
     assert gaps[("A", 2005)] == (2002, 3)
     assert gaps[("B", 2001)] == (None, None)
-    runs = {(r.a, r.y): (r.run_start, r.position) for r in consecutive_runs(df.where("y is not null"), "a", "y").collect()}
+    runs = consecutive_runs(df.where("y is not null"), "a", "y").collect()
+    runs = {(r.a, r.y): (r.run_start, r.position) for r in runs}
     assert runs[("A", 2002)] == (2000, 2)
     assert runs[("A", 2005)] == (2005, 0)
     assert runs[("A", 2010)] == (2010, 0)

@@ -91,7 +91,8 @@ def test_quarantine_reasons(spark):
 
 
 def test_top_brands_break_ties_by_cat_1_then_brand_nulls_last(spark):
-    rows = [(c, b) for c, b, n in [("x.k", "b1", 2), ("y.k", "b0", 2), ("x.k", None, 2), ("x.k", "b2", 1)] for _ in range(n)]
+    groups = [("x.k", "b1", 2), ("y.k", "b0", 2), ("x.k", None, 2), ("x.k", "b2", 1)]
+    rows = [(c, b) for c, b, n in groups for _ in range(n)]
     full = [("2019-10-01 00:00:00", "view", 1, 2, c, b, 1.0, 7, "s") for c, b in rows]
     raw = spark.createDataFrame(full, schemas.SHOP_EVENTS)
     got = [(r.cat_1, r.brand, r.rank) for r in marketplace.top_brands_per_category(raw).collect()]

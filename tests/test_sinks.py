@@ -108,7 +108,8 @@ def test_slice_load_is_idempotent_and_keeps_untouched_slices(spark, scratch):
 
 
 def test_counts_beyond_int_fail(spark):
-    df = spark.createDataFrame([(dt.date(2023, 3, 1), "MSK", 1, 2**31)], "date date, region string, user_id int, count long")
+    ddl = "date date, region string, user_id int, count long"
+    df = spark.createDataFrame([(dt.date(2023, 3, 1), "MSK", 1, 2**31)], ddl)
     with pytest.raises(Exception):
         regions.checked_int_count(df).collect()
 
@@ -208,7 +209,8 @@ def test_catalog_partition_overwrite_keeps_other_partitions(spark):
     first = spark.createDataFrame([(1, 5, d1), (2, 6, d1), (3, 7, d2)], "user_id int, count int, date date")
     write_table(first, "sink_check.counts", partition_by=["date"])
     mode_before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    overwrite_table_partitions(spark.createDataFrame([(9, 9, d1)], "user_id int, count int, date date"), "sink_check.counts")
+    replacement = spark.createDataFrame([(9, 9, d1)], "user_id int, count int, date date")
+    overwrite_table_partitions(replacement, "sink_check.counts")
     got = sorted(tuple(r) for r in spark.table("sink_check.counts").collect())
     assert got == [(3, 7, d2), (9, 9, d1)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode_before
@@ -220,9 +222,8 @@ def test_failed_ingest_leaves_the_table_and_a_rerun_completes(spark, scratch):
     marketplace.ingest_market_events(raw, target)
     before = sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect())
     # A made-up failure part-way through the write: one row raises.
-    failing = raw.withColumn(
-        "price", F.when(F.col("event_time").startswith("2019-10-15"), F.raise_error(F.lit("stop"))).otherwise(F.col("price"))
-    )
+    stop = F.when(F.col("event_time").startswith("2019-10-15"), F.raise_error(F.lit("stop")))
+    failing = raw.withColumn("price", stop.otherwise(F.col("price")))
     with pytest.raises(Exception):
         marketplace.ingest_market_events(failing, target)
     assert sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect()) == before

@@ -55,7 +55,9 @@ def test_drop_folder_reads_and_manifest(spark, scratch):
     (root / "MSK").mkdir(parents=True)
     (root / "SPB").mkdir()
     # Made-up call files: a normal one, a header-only one, and stray entries.
-    (root / "MSK" / "2023-03-01.csv").write_text("user_id,call_region,call_time\n1,MSK,10\n 2,MSK,20\nuser_id,call_region,call_time\n,MSK,\n")
+    (root / "MSK" / "2023-03-01.csv").write_text(
+        "user_id,call_region,call_time\n1,MSK,10\n 2,MSK,20\nuser_id,call_region,call_time\n,MSK,\n"
+    )
     (root / "SPB" / "2023-03-01.csv").write_text("user_id,call_region,call_time\n")
     (root / "SPB" / "2023-03-02.csv.tmp").write_text("user_id,call_region,call_time\n3,SPB,1\n")
     (root / "MSK" / "notes.txt").write_text("not a daily file\n")
@@ -63,10 +65,12 @@ def test_drop_folder_reads_and_manifest(spark, scratch):
     assert sorted(r.file_path for r in lines.select("file_path").distinct().collect()) == ["MSK/2023-03-01.csv"]
     typed = sorted(repr(tuple(r)) for r in regions.read_region_files(spark, str(root)).collect())
     d = dt.date(2023, 3, 1)
-    assert typed == sorted(repr(t) for t in [("MSK", d, 1, "MSK", 10), ("MSK", d, 2, "MSK", 20), ("MSK", d, None, "MSK", None)])
+    expected = [("MSK", d, 1, "MSK", 10), ("MSK", d, 2, "MSK", 20), ("MSK", d, None, "MSK", None)]
+    assert typed == sorted(repr(t) for t in expected)
     listing = {r.file_path for r in list_drop_files(spark, str(root)).collect()}
     assert "SPB/2023-03-01.csv" in listing and "MSK/notes.txt" in listing
-    manifest = {r.file_path: (r.data_lines, r.is_empty, r.bytes) for r in regions.file_manifest(spark, str(root)).collect()}
+    rows = regions.file_manifest(spark, str(root)).collect()
+    manifest = {r.file_path: (r.data_lines, r.is_empty, r.bytes) for r in rows}
     assert set(manifest) == {"MSK/2023-03-01.csv", "SPB/2023-03-01.csv"}
     assert manifest["MSK/2023-03-01.csv"][:2] == (3, False)
     assert manifest["SPB/2023-03-01.csv"][:2] == (0, True)
