@@ -44,7 +44,7 @@ from daybook.functions.expressions import (
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_partitioned, read_table
-from daybook.sources.tables import empty_slices, one_task_per_partition, overwrite_partitions
+from daybook.sources.tables import empty_slices, one_task_per_partition, overwrite_partitions, shuffle_partitions
 
 RAW_COLUMNS = [f.name for f in schemas.SHOP_EVENTS.fields]
 
@@ -114,8 +114,7 @@ def ingest_market_events(
         events = events.where(keep)
     if files_per_date:
         slot = salt_bucket(RAW_COLUMNS, files_per_date)
-        n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        events = events.repartition(n, F.col("event_date"), slot)
+        events = events.repartition(shuffle_partitions(events.sparkSession), F.col("event_date"), slot)
     overwrite_partitions(events, target, ["event_date"])
     if dates is not None:
         _clear_missing_dates(events, target, dates, schemas.MARKET_EVENTS)

@@ -70,8 +70,13 @@ def one_task_per_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
     partition count is given explicitly (the session's shuffle partitions) so
     adaptive execution does not merge everything into one writing task.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *by)
+    return df.repartition(shuffle_partitions(df.sparkSession), *by)
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    return int(value) if str(value).isdigit() else default
 
 
 def write_partitioned_csv(df: DataFrame, root: str, by: Sequence[str]) -> None:
