@@ -76,6 +76,7 @@ MORE_CASES = [
     (regions.aggregate_regions_to_database_job, regions.AGGREGATE_REGIONS_TO_DATABASE_SQL),
     (regions.append_region_counts_job, regions.APPEND_REGION_COUNTS_SQL),
     (regions.stale_count_slices_job, regions.STALE_COUNT_SLICES_SQL),
+    (regions.region_call_time_histogram_job, regions.REGION_CALL_TIME_HISTOGRAM_SQL),
     (skew.daily_city_event_counts_job, skew.DAILY_CITY_EVENT_COUNTS_SQL),
     (marketplace.purchase_price_summary_job, marketplace.PURCHASE_PRICE_SUMMARY_SQL),
 ]
