@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.expressions import salt_bucket
+from daybook.operators.aggregates import heavy_hitters
 
 log = logging.getLogger(__name__)
 
@@ -79,16 +80,22 @@ def join_salted(
     on: On,
     hot_keys: Sequence[object] | None = None,
     buckets: int = 23,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Inner join that spreads the rows of hot keys over ``buckets`` tasks.
 
     Left rows of a hot key get a salt from a hash of their values (stable
     under retries); right rows of a hot key are copied once per salt.  Other
     keys keep salt 0 and join as usual.  Only single-column keys can be hot.
-    The salt column never reaches the output, and the rows equal
-    ``join_auto``.
+    With ``hot_share`` and no ``hot_keys``, the keys holding at least that
+    share of the left rows are found first (``heavy_hitters``).  The salt
+    column never reaches the output, and the rows equal ``join_auto``.
     """
     keys = _on(on)
+    if hot_keys is None and hot_share is not None:
+        if len(keys) != 1:
+            raise ValueError("hot keys need a single join column")
+        hot_keys = heavy_hitters(left, keys[0], hot_share)
     hot = list(hot_keys or [])
     if hot and len(keys) != 1:
         raise ValueError("hot keys need a single join column")

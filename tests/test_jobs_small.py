@@ -183,3 +183,11 @@ def test_chart_with_ties_equals_the_window_rank(spark):
         )
         got = sorted(repr(tuple(r)) for r in charts.yearly_chart_with_ties(rows, n).collect())
         assert got == sorted(repr(tuple(r)) for r in by_window.collect())
+
+
+def test_salted_join_finds_hot_keys_itself(spark):
+    left = spark.range(2000).select(F.when(F.col("id") % 10 < 8, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    right = spark.createDataFrame([("hot",), ("5",), ("19",)], "k string")
+    plain = sorted(tuple(r) for r in join_auto(left, right, "k").collect())
+    salted = join_salted(left, right, "k", buckets=7, hot_share=0.5)
+    assert sorted(tuple(r) for r in salted.collect()) == plain
