@@ -206,3 +206,28 @@ def test_monthly_rollup_from_daily_sketches(spark):
     rows = got.join(exact, ["month", "category_id", "event_type"], "full").collect()
     assert all(r.event_count == r.n for r in rows)
     assert all(abs(r.distinct_customer_count - r.d) <= max(2, 0.05 * r.d) for r in rows)
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from daybook.plans import charts, regions
+
+    jobs = [
+        charts.yearly_chart_job,
+        charts.yearly_chart_with_ties_job,
+        charts.artist_longest_streak_job,
+        marketplace.top_brands_per_category_job,
+        skew.city_counts_salted_job,
+        skew.sample_join_counts_job,
+        regions.region_daily_call_counts_job,
+    ]
+    results = {}
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            for job in jobs:
+                rows = sorted(repr(tuple(r)) for r in job(spark, tables_dir("odd")).collect())
+                results.setdefault(job.__name__, []).append(rows)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for name, (a, b) in results.items():
+        assert a == b, name
