@@ -37,14 +37,13 @@ from daybook.functions.expressions import (
     exact_sum,
     parse_event_time,
     parts_value,
-    salt_bucket,
     sum_parts,
     week_of_month,
 )
 from daybook.operators.aggregates import duplicate_audit, histogram
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_partitioned, read_table
-from daybook.sources.tables import empty_slices, one_task_per_partition, overwrite_partitions, shuffle_partitions
+from daybook.sources.tables import empty_slices, one_task_per_partition, overwrite_partitions, spread_partitions
 
 RAW_COLUMNS = [f.name for f in schemas.SHOP_EVENTS.fields]
 
@@ -103,9 +102,9 @@ def ingest_market_events(
     which is replaced the same way when the input holds such rows.
 
     By default each scan task writes the dates it read (no shuffle).  With
-    ``files_per_date`` the rows are shuffled on (date, hash slot) so every
-    date - a busy one included - is written by that many tasks into that many
-    files at most.
+    ``files_per_date`` the rows are shuffled so every date is written in that
+    many files at most, more for a date whose files would pass 1 GiB
+    (``spread_partitions``); a busy date is then written by many tasks.
     """
     events = to_market_events(raw)
     dates = None if dates is None else list(dates)
@@ -113,8 +112,7 @@ def ingest_market_events(
     if keep is not None:
         events = events.where(keep)
     if files_per_date:
-        slot = salt_bucket(RAW_COLUMNS, files_per_date)
-        events = events.repartition(shuffle_partitions(events.sparkSession), F.col("event_date"), slot)
+        events = spread_partitions(events, ["event_date"], files_per_date)
     overwrite_partitions(events, target, ["event_date"])
     if dates is not None:
         _clear_missing_dates(events, target, dates, schemas.MARKET_EVENTS)

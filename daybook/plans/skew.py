@@ -37,7 +37,7 @@ from daybook.operators.joins import (
 from daybook.operators.sampling import sample_by_key
 from daybook.session import cut_lineage, table_path
 from daybook.sources.files import read_partitioned, read_table
-from daybook.sources.tables import overwrite_partitions
+from daybook.sources.tables import overwrite_partitions, spread_partitions
 
 EVENT_COLUMNS = [f.name for f in schemas.CITY_EVENTS.fields]
 
@@ -351,25 +351,11 @@ def compact_city_events(
 
     A date whose rows would make files above ``max_file_bytes`` gets as many
     more files as that takes, so the hot date is never written by a single
-    task.  Rows are shuffled on ``(date, slot)``, the slot a hash of the row
-    below the date's file count (the per-date counts are a small table,
-    broadcast to the scan).  A date gets at most its file count.  Each date
-    folder is replaced only when the write job commits, so readers never see
-    a half-written date.
+    task (see ``spread_partitions``).  A date gets at most its file count.
+    Each date folder is replaced only when the write job commits, so readers
+    never see a half-written date.
     """
-    row_bytes = 16 + 64 * len(EVENT_COLUMNS)
-    per_date = events.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))
-    slots = per_date.select(
-        "date",
-        F.greatest(F.lit(files_per_date), F.ceil(F.col("_rows") * row_bytes / F.lit(max_file_bytes)))
-        .cast("int")
-        .alias("_slots"),
-    )
-    total = slots.agg(F.sum("_slots")).first()[0] or 1
-    with_slot = events.join(F.broadcast(slots), "date").withColumn(
-        "_slot", F.pmod(F.xxhash64(*EVENT_COLUMNS), F.col("_slots"))
-    )
-    spread = with_slot.repartition(int(total), F.col("date"), F.col("_slot")).select(*EVENT_COLUMNS)
+    spread = spread_partitions(events.select(*EVENT_COLUMNS), ["date"], files_per_date, max_file_bytes)
     overwrite_partitions(spread, target, ["date"])
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -79,6 +80,48 @@ def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
     return int(value) if str(value).isdigit() else default
 
 
+GIB = 1024 * 1024 * 1024
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A generous in-memory width of one row: 64 bytes per string or binary column, 8 per other."""
+    return 16 + sum(64 if f.dataType.typeName() in ("string", "binary") else 8 for f in df.schema.fields)
+
+
+def spread_partitions(
+    df: DataFrame,
+    by: Sequence[str],
+    min_files: int = 1,
+    max_file_bytes: int = GIB,
+    row_bytes: int | None = None,
+) -> DataFrame:
+    """Shuffle ``df`` so each value of ``by`` is written in bounded files by several tasks if needed.
+
+    Every partition folder gets ``min_files`` files, or as many more as keep
+    a file under ``max_file_bytes``; rows go to ``(partition, slot)`` groups,
+    the slot a hash of the row's values, so a busy partition is written by
+    many tasks and a quiet one by one.  The per-partition file counts come
+    from one counting pass and are broadcast (one row per output folder).
+    A folder gets at most its file count (two slots can share a task).
+    """
+    width = row_bytes or estimated_row_bytes(df)
+    per_part = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    slots = per_part.select(
+        *[F.col(c).alias(f"_part_{i}") for i, c in enumerate(by)],
+        F.greatest(F.lit(min_files), F.ceil(F.col("_rows") * width / F.lit(max_file_bytes))).cast("int").alias(
+            "_slots"
+        ),
+    )
+    total = slots.agg(F.sum("_slots")).first()[0] or 1
+    same = [F.col(c).eqNullSafe(F.col(f"_part_{i}")) for i, c in enumerate(by)]
+    cond = same[0]
+    for extra in same[1:]:
+        cond = cond & extra
+    joined = df.join(F.broadcast(slots), cond, "inner")
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots"))
+    return joined.withColumn("_slot", slot).repartition(int(total), *by, "_slot").select(*df.columns)
+
+
 def write_partitioned_csv(df: DataFrame, root: str, by: Sequence[str]) -> None:
     """Headered CSV under ``<root>/<k>=<v>/...`` per partition, replacing only the slices in ``df``."""
     overwrite_partitions(df, root, by, fmt="csv", header="true")
