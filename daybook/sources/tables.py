@@ -102,7 +102,9 @@ def spread_partitions(
     the slot a hash of the row's values, so a busy partition is written by
     many tasks and a quiet one by one.  The per-partition file counts come
     from one counting pass and are broadcast (one row per output folder).
-    A folder gets at most its file count (two slots can share a task).
+    The (partition, slot) groups are hashed over at most the session's
+    shuffle partitions, so small folders share tasks; a folder gets at most
+    its file count (two of its slots can share a task).
     """
     width = row_bytes or estimated_row_bytes(df)
     per_part = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
@@ -119,7 +121,8 @@ def spread_partitions(
         cond = cond & extra
     joined = df.join(F.broadcast(slots), cond, "inner")
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots"))
-    return joined.withColumn("_slot", slot).repartition(int(total), *by, "_slot").select(*df.columns)
+    tasks = max(1, min(int(total), shuffle_partitions(df.sparkSession)))
+    return joined.withColumn("_slot", slot).repartition(tasks, *by, "_slot").select(*df.columns)
 
 
 def write_partitioned_csv(df: DataFrame, root: str, by: Sequence[str]) -> None:
