@@ -231,3 +231,44 @@ def test_results_do_not_depend_on_partition_count(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     for name, (a, b) in results.items():
         assert a == b, name
+
+
+def test_salted_buckets_match_a_brute_force_count(spark):
+    import xxhash
+
+    events = skew.read_city_events(spark, tables_dir("odd"))
+    rows = events.collect()
+
+    def salt(row, buckets=23):
+        h = 42  # the seed Spark's xxhash64 starts from
+        for c in skew.EVENT_COLUMNS:
+            value = row[c]
+            if value is not None:
+                h = xxhash.xxh64_intdigest(value.encode("utf-8"), seed=h & 0xFFFFFFFFFFFFFFFF)
+                h = h - (1 << 64) if h >= (1 << 63) else h
+        return h % buckets
+
+    expected = {}
+    for row in rows:
+        key = (salt(row), row.city)
+        expected[key] = expected.get(key, 0) + 1
+    got = {(r.salt, r.city): r["count"] for r in skew.salted_bucket_counts(events).collect()}
+    assert got == expected
+
+
+def test_profile_matches_the_files(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from daybook.plans.profile import PROJECT_TABLES, profile_tables
+
+    folder = tables_dir("sf0.01")
+    got = {r.table_name: r for r in profile_tables(spark, folder).collect()}
+    assert set(got) == set(PROJECT_TABLES)
+    for name in PROJECT_TABLES:
+        path = f"{folder}/{name}.parquet"
+        meta = pq.ParquetFile(path)
+        assert got[name].row_count == meta.metadata.num_rows
+        assert got[name].size_bytes == os.path.getsize(path)
+        assert got[name].columns == meta.schema_arrow.names
