@@ -76,3 +76,29 @@ def test_ingested_table_prunes_dates(spark, scratch):
     daily = marketplace.event_types_daily(one_day)
     assert re.search(r"PartitionFilters: \[.*event_date", plan_text(daily))
     assert daily.count() > 0
+
+
+@pytest.mark.parametrize(
+    "job,schema",
+    [
+        (regions.read_region_files_job, "REGION_LINES"),
+        (regions.call_file_manifest_job, "FILE_MANIFEST"),
+        (marketplace.event_types_daily_job, "EVENT_TYPES_DAILY"),
+        (marketplace.ingest_market_events_job, "MARKET_EVENTS"),
+        (charts.ingest_tracks_job, "ARTIST_ROWS"),
+    ],
+    ids=lambda v: getattr(v, "__name__", v),
+)
+def test_job_outputs_have_the_declared_schema(spark, job, schema):
+    from daybook import schemas
+
+    want = [(f.name, f.dataType) for f in getattr(schemas, schema).fields]
+    assert [(f.name, f.dataType) for f in job(spark, SF).schema.fields] == want
+
+
+def test_profile_has_the_declared_schema(spark):
+    from daybook import schemas
+    from daybook.plans import profile
+
+    got = [(f.name, f.dataType) for f in profile.profile_tables_job(spark, SF).schema.fields]
+    assert got == [(f.name, f.dataType) for f in schemas.PROFILE.fields]
