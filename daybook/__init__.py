@@ -13,6 +13,12 @@ helpers built from native Spark expressions, plus jobs that compose them:
   user counts, CSV slices and idempotent slice loads.
 * ``daybook.plans.profile`` - row counts and stored sizes of tables.
 * ``daybook.streaming`` - the same results kept current as input arrives.
+
+They are built from ``daybook.functions`` (column helpers),
+``daybook.operators`` (aggregates, windows, joins, sampling) and
+``daybook.sources`` (scans, writers, JDBC loads, generators);
+``daybook.session`` says where tables, checkpoints and staging data go, and
+``python -m daybook`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"
