@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>`` under ``daybook``."""
     module_name, _, attr = name.rpartition(".")
     if not module_name:
         raise SystemExit("give the job as <module>.<function>, for example plans.skew.city_event_counts_job")
@@ -29,6 +30,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or print its result."""
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job as <module>.<function>, e.g. plans.marketplace.event_types_daily_job")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")

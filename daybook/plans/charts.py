@@ -44,6 +44,7 @@ def chart_order() -> list:
 
 
 def read_tracks_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw song rows of ``tables_dir``, read with their explicit schema."""
     return read_table(spark, tables_dir, "tracks_raw", schemas.TRACKS_RAW)
 
 

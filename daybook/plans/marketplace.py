@@ -228,6 +228,7 @@ def monthly_event_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_event_types_daily(spark: SparkSession, target: str) -> DataFrame:
+    """The stored daily aggregate with its declared types."""
     cols = [f.name for f in schemas.EVENT_TYPES_DAILY.fields]
     return read_partitioned(spark, target, schemas.EVENT_TYPES_DAILY).select(*cols)
 

@@ -56,6 +56,7 @@ STRATEGIES = ("auto", "broadcast", "sort_merge", "salted")
 
 
 def read_city_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The skewed event table of ``tables_dir``, read with its explicit schema."""
     return read_table(spark, tables_dir, "city_events", schemas.CITY_EVENTS)
 
 

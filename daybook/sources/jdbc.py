@@ -39,6 +39,7 @@ def _quote(name: str) -> str:
 
 
 def create_table_sql(table: str, column_types: Mapping[str, str]) -> str:
+    """``CREATE TABLE`` with quoted column names and the given types."""
     cols = ", ".join(f"{_quote(c)} {t}" for c, t in column_types.items())
     return f"CREATE TABLE {table} ({cols})"
 
