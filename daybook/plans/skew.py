@@ -176,8 +176,13 @@ def join_with_strategy(
     hot_keys: Sequence[str] | None = None,
     buckets: int = 23,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    hot_share: float | None = None,
 ) -> DataFrame:
-    """Inner join on ``event_id`` with the chosen strategy; the rows never depend on it."""
+    """Inner join on ``event_id`` with the chosen strategy; the rows never depend on it.
+
+    For ``salted``, ``hot_keys`` names the ids to spread, or ``hot_share``
+    finds the ids holding at least that share of the events.
+    """
     if strategy == "auto":
         return join_auto(events, sample, "event_id")
     if strategy == "broadcast":
@@ -185,7 +190,7 @@ def join_with_strategy(
     if strategy == "sort_merge":
         return join_sort_merge(events, sample, "event_id")
     if strategy == "salted":
-        return join_salted(events, sample, "event_id", hot_keys, buckets)
+        return join_salted(events, sample, "event_id", hot_keys, buckets, hot_share)
     raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
 
 
