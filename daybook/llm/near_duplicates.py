@@ -120,23 +120,27 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows without an id join the class of their text and are kept only where no
     row of the class has an id (``class_id`` is then null).  Repeated rows get equal results.
 
-    In each set of texts that share a signature, all are compared with the one
-    that shares most signatures with others; those that are not similar to it
-    are compared among themselves in the same way, or all at once when at most
-    ``FEW`` are left.  So a group of n copies costs n comparisons, not n squared.
+    Shingles that no other candidate has bound a text's similarity to any other:
+    of a similar pair, one text is ``close`` (see ``text_reach``).  In each set of
+    texts that share a signature, all are compared with the close one that
+    shares most signatures with others; those that are not similar to it are
+    compared among themselves in the same way, or all at once when at most
+    ``FEW`` are left, as long as one of them is close.  So a group of n copies
+    costs about n comparisons, not n squared.
     """
     spark = documents.sparkSession
     share_code(spark)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["doc_id", "text_key"]].assign(signatures=[signatures(shingles(text)) for text in batch["text"]])
+            found = [shingles(text) for text in batch["text"]]
+            yield batch[["doc_id", "text_key"]].assign(size=[*map(len, found)], signatures=[*map(signatures, found)])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     keyed = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    signed = stored(keyed.mapInPandas(sign, f"doc_id {id_type}, text_key string, signatures array<long>"), "signatures")
+    signed = stored(keyed.mapInPandas(sign, f"doc_id {id_type}, text_key string, size long, signatures array<long>"), "signatures")
     texts = stored(
-        signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("signatures").alias("signatures"))
+        signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("signatures").alias("signatures"))
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-texts",
     )
@@ -144,21 +148,25 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = stored(members.groupBy("signature").agg(F.count("*").alias("size")).filter("size > 1"), "shared-signatures")
     members = stored(members.join(shared, "signature"), "signature-members")
     central = stored(members.groupBy("node").agg(F.sum("size").alias("weight")), "central-texts")
-    members = stored(members.join(central, "node").select("node", "signature", "weight"), "weighted-members")
-    candidates = texts.join(central, "node").select("node", F.col("text_key").alias("_key"), "first_id")
+    candidates = texts.join(central, "node").select("node", F.col("text_key").alias("_key"), "first_id", "size")
     bodies = stored(
         keyed.join(candidates, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .select("node", "text").dropDuplicates(["node"]),
+        .select("node", "size", "text").dropDuplicates(["node"]),
         "candidate-texts",
     )
+    reach = stored(text_reach(bodies, threshold), "text-reach")
+    central = central.join(reach, "node").select("node", F.struct("close", "weight").alias("weight"))
+    members = stored(members.select("node", "signature").join(central, "node"), "weighted-members")
     links = []
     leader = F.max(F.struct("weight", (-F.col("node")).alias("node")))
+    close = F.col("weight.close")
     while True:
-        leaders = stored(members.groupBy("signature").agg((-leader["node"]).alias("leader"), F.count("*").alias("left")), "signature-leaders")
+        leaders = stored(members.groupBy("signature").agg((-leader["node"]).alias("leader"), F.count("*").alias("left"), F.max(close).alias("any_close"))
+            .filter("any_close and left > 1"), "signature-leaders")
         led = stored(members.join(leaders, "signature").filter("node != leader"), "led-members")
-        few = led.filter(F.lit(bool(links)) & (F.col("left") <= FEW)).select("signature", "node")
-        others = few.withColumnRenamed("node", "leader")
-        pairs = led.select("node", "leader").unionAll(few.join(others, "signature").filter("node > leader").select("node", "leader"))
+        few = led.filter(F.lit(bool(links)) & (F.col("left") <= FEW)).select("signature", "node", close.alias("close"))
+        others = few.filter("close").select("signature", F.col("node").alias("leader"))
+        pairs = led.select("node", "leader").unionAll(few.join(others, "signature").filter("node != leader").select("node", "leader"))
         found = stored(compare_texts(pairs.distinct(), bodies, threshold), "compared-texts")
         links.append(found)
         similar = found.filter("similarity > 0").select("node", "leader")
@@ -181,6 +189,31 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def text_reach(bodies: DataFrame, threshold: float) -> DataFrame:
+    """Which texts can be similar to another at all, as (node, close).
+
+    With c shingles that others have and u that none has, a pair's similarity is
+    at most c / (c + u + u') with the smaller c.  Texts with c / (c + u) under
+    the threshold are left out.  Two texts that both have u above
+    c (1 - threshold) / (2 threshold) cannot reach it; ``close`` marks the others.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["node"]].assign(shingles=[shingles(text).view("i8") for text in batch["text"]])
+
+    single = bodies.select("node", "text").mapInPandas(cut, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    owners = single.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("texts"))
+    alone = owners.filter("texts = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = bodies.select("node", "size")
+    common = F.col("size") - F.col("alone")
+    return (
+        sizes.join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+        .filter(common >= threshold * F.col("size"))
+        .select("node", (F.col("alone") * 2 * threshold <= common * (1 - threshold)).alias("close"))
+    )
+
+
 def compare_texts(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """Add ``similarity`` to pairs of (node, leader) by the texts in ``bodies``; 0 for those under ``threshold``."""
 
@@ -190,7 +223,7 @@ def compare_texts(pairs: DataFrame, bodies: DataFrame, threshold: float) -> Data
             yield batch[["node", "leader"]].assign(similarity=found)
 
     leading = bodies.select(F.col("node").alias("leader"), F.col("text").alias("leading"))
-    return pairs.join(bodies, "node").join(leading, "leader").select("node", "leader", "text", "leading").mapInPandas(
+    return pairs.join(bodies.drop("size"), "node").join(leading, "leader").select("node", "leader", "text", "leading").mapInPandas(
         align, "node long, leader long, similarity double"
     )
 
