@@ -120,28 +120,28 @@ def adjacent_pairs(years: ColumnLike) -> Column:
 def sum_parts(c: ColumnLike) -> tuple[Column, Column]:
     """Aggregates for an order-independent sum built in steps.
 
-    Returns the ``decimal(38, 10)`` sum of the finite values and the double
-    sum of the NaN or infinite ones.  Partial results combine with plain
+    Returns the decimal sum of the values below 1e18 and the double sum of all
+    others (larger, infinite or NaN).  Partial results combine with plain
     ``sum`` on each part; ``parts_value`` turns them into the total.
     """
     v = _c(c)
-    special = F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), v)
-    return F.sum(v.try_cast("decimal(38,10)")), F.sum(special)
+    fits = v.try_cast("decimal(28,10)")
+    return F.sum(fits), F.sum(F.when(fits.isNull(), v.cast("double")))
 
 
-def parts_value(decimal_part: ColumnLike, special_part: ColumnLike) -> Column:
-    """Total of ``sum_parts``: the NaN/infinite result if any, else the decimal sum as a double."""
-    return F.coalesce(_c(special_part), _c(decimal_part).cast("double"))
+def parts_value(decimal_part: ColumnLike, other_part: ColumnLike) -> Column:
+    """Total of ``sum_parts`` as a double; NULL if both parts are."""
+    small, others = _c(decimal_part).cast("double"), _c(other_part)
+    return F.when(others.isNull(), small).otherwise(others + F.coalesce(small, F.lit(0.0)))
 
 
 def exact_sum(c: ColumnLike) -> Column:
     """Sum of a double column that does not depend on the order of addition.
 
-    Finite values are added as ``decimal(38, 10)`` and the total converted to
-    double once, so the result is the same whatever the partitioning (a plain
-    double sum can change in its last digits from run to run).  NaN or
-    infinite values give the double result (NaN or infinity) as a plain sum
-    would; NULLs are skipped, and a group of NULLs sums to NULL.
+    Values below 1e18 are added as decimals and the total converted to double
+    once, so the result is the same whatever the partitioning (a plain double
+    sum can change in its last digits from run to run).  Larger, infinite and
+    NaN values are added as doubles, as a plain sum would; NULLs are skipped, and a group of NULLs sums to NULL.
     """
     return parts_value(*sum_parts(c))
 

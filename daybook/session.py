@@ -84,6 +84,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -96,14 +98,33 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/daybook"
 
 
-def dataset_key(tables_dir: str) -> str:
+def dataset_key(tables_dir: str, version: str = "") -> str:
     """Short stable key for an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(f"{tables_dir.rstrip('/')}{version}".encode()).hexdigest()[:12]
 
 
-def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Stable location of the job table ``name`` built from ``tables_dir``."""
-    return f"{workspace_root(spark)}/{dataset_key(tables_dir)}/{name}"
+def content_version(spark: SparkSession, tables_dir: str) -> str:
+    """Names, sizes and times of the files under ``tables_dir``; changes when a table there is replaced."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    seen = hashlib.sha1()
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    seen.update("\n".join(sorted(found)).encode())
+    return seen.hexdigest()
+
+
+def table_path(spark: SparkSession, tables_dir: str, name: str, follows_arrivals: bool = False) -> str:
+    """Location of the job table ``name`` built from ``tables_dir``.
+
+    It stays the same as long as the input files do, so a rerun replaces its
+    own table and new contents never meet results of old ones.  With
+    ``follows_arrivals`` it stays the same whatever arrives in the folder.
+    """
+    version = "" if follows_arrivals else content_version(spark, tables_dir)
+    return f"{workspace_root(spark)}/{dataset_key(tables_dir, version)}/{name}"
 
 
 def stream_checkpoint(spark: SparkSession, target: str) -> str:
@@ -131,9 +152,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` into the shared checkpoint folder and continue from the stored copy.
 
-    Reliable checkpoints survive the loss of executors (unlike local ones).
+    The copy survives the loss of executors, and as a table it tells the
+    planner its real size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

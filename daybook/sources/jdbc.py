@@ -129,6 +129,24 @@ def _jdbc_bind(spark: SparkSession):
     return bind
 
 
+def table_exists(conn, table: str) -> bool:
+    """Whether the database behind ``conn`` has ``table``, which may be ``schema.table``, in any case."""
+    schema, _, name = table.rpartition(".")
+    for change in (str, str.upper, str.lower):
+        found = conn.getMetaData().getTables(None, change(schema) if schema else None, change(name), None)
+        exists = bool(found.next())
+        found.close()
+        if exists:
+            return True
+    return False
+
+
+def rows_of_slices(rows: DataFrame, slices: DataFrame, slice_columns: Sequence[str]) -> DataFrame:
+    """The rows whose slice is listed in ``slices``."""
+    wanted = slices.select(*[F.col(c).alias(f"_{c}") for c in slice_columns]).distinct()
+    return rows.join(wanted, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in slice_columns], "left_semi")
+
+
 def replace_jdbc_slices(
     spark: SparkSession,
     rows: DataFrame,
@@ -143,7 +161,8 @@ def replace_jdbc_slices(
 
     ``rows`` must hold the columns of ``column_types``; ``count`` is checked
     against the INT range before anything is written.  The slice list (one
-    row per delivered file) is the only data brought to the driver.
+    row per delivered file) is the only data brought to the driver.  Rows of
+    other slices are left out; ``table`` may be qualified by a schema.
     """
     properties = dict(properties or {})
     columns = list(column_types)
@@ -153,15 +172,10 @@ def replace_jdbc_slices(
             "count",
             F.when(c > 2147483647, F.raise_error(F.lit("count exceeds the INT range"))).otherwise(c).cast("int"),
         )
+    rows = rows_of_slices(rows, slices, slice_columns)
     conn = _connection(spark, url, properties)
     try:
-        meta = conn.getMetaData()
-        exists = False
-        for name in {table, table.upper(), table.lower()}:
-            found = meta.getTables(None, None, name, None)
-            exists = exists or bool(found.next())
-            found.close()
-        if not exists:
+        if not table_exists(conn, table):
             stmt = conn.createStatement()
             stmt.executeUpdate(create_table_sql(table, column_types))
             stmt.close()

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.session import cut_lineage
+
 
 def write_table(
     df: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = (), fmt: str = "parquet"
@@ -98,31 +101,25 @@ def spread_partitions(
     """Shuffle ``df`` so each value of ``by`` is written in bounded files by several tasks if needed.
 
     Every partition folder gets ``min_files`` files, or as many more as keep
-    a file under ``max_file_bytes``; rows go to ``(partition, slot)`` groups,
-    the slot a hash of the row's values, so a busy partition is written by
-    many tasks and a quiet one by one.  The per-partition file counts come
-    from one counting pass and are broadcast (one row per output folder).
-    The (partition, slot) groups are hashed over at most the session's
-    shuffle partitions, so small folders share tasks; a folder gets at most
-    its file count (two of its slots can share a task).
+    a file under ``max_file_bytes``.  Each file is a task of its own: rows go
+    to one of their folder's files by a hash of their values, and a folder's
+    files are numbered from its own first task on.  Fewer files appear only
+    where a folder has hardly more rows than files.  The file counts come from
+    one counting pass and are broadcast (one row per output folder).
     """
     width = row_bytes or estimated_row_bytes(df)
-    per_part = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    slots = per_part.select(
-        *[F.col(c).alias(f"_part_{i}") for i, c in enumerate(by)],
-        F.greatest(F.lit(min_files), F.ceil(F.col("_rows") * width / F.lit(max_file_bytes))).cast("int").alias(
-            "_slots"
-        ),
-    )
+    parts = [f"_part_{i}" for i in range(len(by))]
+    # hashed shares vary, so files are planned a little under the limit
+    needed = F.ceil(F.col("_rows") * width / F.lit(0.8 * max_file_bytes))
+    slots = df.groupBy(*[F.col(c).alias(part) for c, part in zip(by, parts, strict=True)]).agg(F.count("*").alias("_rows"))
+    slots = cut_lineage(slots.withColumn("_slots", F.greatest(F.lit(min_files), needed).cast("int")))
+    before = F.sum("_slots").over(Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1))
+    slots = slots.withColumn("_first", F.coalesce(before, F.lit(0))).drop("_rows")
     total = slots.agg(F.sum("_slots")).first()[0] or 1
-    same = [F.col(c).eqNullSafe(F.col(f"_part_{i}")) for i, c in enumerate(by)]
-    cond = same[0]
-    for extra in same[1:]:
-        cond = cond & extra
-    joined = df.join(F.broadcast(slots), cond, "inner")
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots"))
-    tasks = max(1, min(int(total), shuffle_partitions(df.sparkSession)))
-    return joined.withColumn("_slot", slot).repartition(tasks, *by, "_slot").select(*df.columns)
+    same = [F.col(c).eqNullSafe(F.col(part)) for c, part in zip(by, parts, strict=True)]
+    joined = df.join(F.broadcast(slots), reduce(Column.__and__, same))
+    task = F.col("_first") + F.pmod(F.xxhash64(*df.columns), F.col("_slots"))
+    return joined.withColumn("_task", task.cast("int")).repartitionById(int(total), "_task").select(*df.columns)
 
 
 def write_partitioned_csv(df: DataFrame, root: str, by: Sequence[str]) -> None:

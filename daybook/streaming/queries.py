@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.plans.marketplace import read_market_events, to_market_events
-from daybook.plans.regions import read_call_files, region_lines
+from daybook.plans.regions import daily_files, read_call_files, typed_lines
 from daybook.session import stream_checkpoint, table_path
 from daybook.sources.tables import one_task_per_partition, overwrite_partitions
 from daybook.streaming.sinks import KeyedTableSink
@@ -79,7 +79,7 @@ def stream_ingest_market_events(
 
 def stream_ingest_market_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest of arriving marketplace files into the date-partitioned table."""
-    target = table_path(spark, tables_dir, "stream_market_events")
+    target = table_path(spark, tables_dir, "stream_market_events", follows_arrivals=True)
     raw = arriving_files(spark, tables_dir, schemas.SHOP_EVENTS, "shop_events.parquet")
     stream_ingest_market_events(raw, target, stream_checkpoint(spark, target))
     return read_market_events(spark, target)
@@ -116,12 +116,12 @@ def stream_event_types_daily(
 
 def stream_event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts kept current as marketplace rows stream in, late rows included."""
-    target = table_path(spark, tables_dir, "stream_event_types_daily")
+    target = table_path(spark, tables_dir, "stream_event_types_daily", follows_arrivals=True)
     raw = arriving_files(spark, tables_dir, schemas.SHOP_EVENTS, "shop_events.parquet")
     stream_event_types_daily(
         raw,
         target,
-        table_path(spark, tables_dir, "stream_event_types_daily_users"),
+        table_path(spark, tables_dir, "stream_event_types_daily_users", follows_arrivals=True),
         stream_checkpoint(spark, target),
     )
     cols = [c.split()[0] for c in EVENT_TYPES_DAILY_DDL.split(", ")]
@@ -129,31 +129,37 @@ def stream_event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_region_user_counts(
-    lines_stream: DataFrame, files: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+    lines_stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per (date, region, user_id) line counts of arriving call lines, merged into ``target``.
+    """Line counts of arriving call lines per file and user, merged into ``target``.
 
-    ``files`` is the (batch) listing of delivered files, read again for every
-    micro-batch, so lines of late files count once their file is listed.
+    The listing of delivered files plays no part here, so lines that arrive
+    before their file is listed are kept; ``read_region_user_counts`` applies it.
     """
-    counts = region_lines(lines_stream, files).groupBy("date", "region", "user_id").agg(
-        F.count(F.lit(1)).alias("count")
+    counts = (
+        typed_lines(lines_stream)
+        .withColumn("file_day", F.regexp_extract("file_path", r"\d{4}-\d{2}-\d{2}", 0))
+        .groupBy("file_day", "file_path", "user_id")
+        .agg(F.count(F.lit(1)).alias("count"))
     )
-    sink = KeyedTableSink(target, f"{checkpoint}/staging", ["date", "region", "user_id"], ["date"])
+    sink = KeyedTableSink(target, f"{checkpoint}/staging", ["file_day", "file_path", "user_id"], ["file_day"])
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, trigger)
 
 
+def read_region_user_counts(spark: SparkSession, target: str, files: DataFrame) -> DataFrame:
+    """Counts per (date, region, user_id) of the lines so far, for the daily files listed in ``files``."""
+    counts = spark.read.schema("file_path string, user_id int, count long").parquet(target)
+    daily = daily_files(files).select("file_path", F.col("file_date").alias("date"), "region")
+    return counts.join(daily, "file_path").groupBy("date", "region", "user_id").agg(F.sum("count").alias("count"))
+
+
 def stream_region_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user counts kept current as call files land."""
-    target = table_path(spark, tables_dir, "stream_region_user_counts")
+    target = table_path(spark, tables_dir, "stream_call_counts", follows_arrivals=True)
     lines = arriving_files(spark, tables_dir, schemas.CALL_ROWS, "call_rows.parquet")
-    stream_region_user_counts(
-        lines, read_call_files(spark, tables_dir), target, stream_checkpoint(spark, target)
-    )
-    return spark.read.schema("region string, user_id int, count long, date date").parquet(target).select(
-        "date", "region", "user_id", "count"
-    )
+    stream_region_user_counts(lines, target, stream_checkpoint(spark, target))
+    return read_region_user_counts(spark, target, read_call_files(spark, tables_dir))
 
 
 def stream_city_event_counts(
@@ -168,7 +174,7 @@ def stream_city_event_counts(
 
 def stream_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts per city as event rows stream in."""
-    target = table_path(spark, tables_dir, "stream_city_event_counts")
+    target = table_path(spark, tables_dir, "stream_city_event_counts", follows_arrivals=True)
     events = arriving_files(spark, tables_dir, schemas.CITY_EVENTS, "city_events.parquet")
     stream_city_event_counts(events, target, stream_checkpoint(spark, target))
     return spark.read.schema("city string, event_count long").parquet(target).select("city", "event_count")

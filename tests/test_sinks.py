@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import schemas
+from daybook.functions import exact_sum
 from daybook.plans import marketplace, regions
+from daybook.session import table_path
+from daybook.sources import jdbc, tables
 from daybook.sources.jdbc import SliceSwap
 from tests.conftest import tables_dir
 
@@ -229,3 +232,34 @@ def test_failed_ingest_leaves_the_table_and_a_rerun_completes(spark, scratch):
     assert sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect()) == before
     marketplace.ingest_market_events(raw, target)
     assert sorted(repr(tuple(r)) for r in marketplace.read_market_events(spark, target).collect()) == before
+
+
+def test_files_per_folder_and_their_size(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "cast(id % 2 as string) as day")
+    for files, limit, expected in ((4, 1 << 30, 4), (1, 20_000, 11)):
+        target = str(scratch / f"spread-{files}")
+        tables.spread_partitions(rows, ["day"], files, limit, row_bytes=88).write.partitionBy("day").parquet(target)
+        counts = spark.read.parquet(target).groupBy("day", F.input_file_name()).count().collect()
+        assert len(counts) == 2 * expected
+        assert max(r["count"] for r in counts) * 88 <= max(limit, 20_000)
+
+
+def test_exact_sum_keeps_large_values(spark):
+    total = spark.createDataFrame([(1e29,), (1.0,), (None,)], "v double").select(exact_sum("v")).first()[0]
+    assert total == 1e29 + 1.0
+
+
+def test_only_listed_slices_are_loaded(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "region string, n int")
+    slices = spark.createDataFrame([("a",)], "region string")
+    assert [r.n for r in jdbc.rows_of_slices(rows, slices, ["region"]).collect()] == [1]
+
+
+def test_new_contents_of_a_folder_get_new_tables(spark, scratch):
+    folder = str(scratch / "reused")
+    spark.range(3).write.parquet(f"{folder}/t.parquet")
+    first = table_path(spark, folder, "out")
+    assert table_path(spark, folder, "out") == first
+    spark.range(5).write.mode("overwrite").parquet(f"{folder}/t.parquet")
+    assert table_path(spark, folder, "out") != first
+    assert table_path(spark, folder, "out", follows_arrivals=True) == table_path(spark, folder, "out", follows_arrivals=True)

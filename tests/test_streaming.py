@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,10 +37,13 @@ def arrivals(spark, scratch):
 
 def test_event_types_daily_stream_equals_batch_after_restart(spark, scratch, arrivals):
     target, state, ck = (str(scratch / n) for n in ("s-daily", "s-daily-users", "s-daily-ck"))
-    # Two runs over the same checkpoint: the first stops after one file, the second resumes.
+    # Two runs over the same checkpoint: the first is stopped after its first file, the second resumes.
     first = streaming.arriving_files(spark, f"{arrivals}/shop", schemas.SHOP_EVENTS, "*.parquet", max_files=1)
     query = streaming.stream_event_types_daily
-    query(first, target, state, ck, trigger={"once": True})
+    running = query(first, target, state, ck, trigger={"processingTime": "1 hour"})
+    while not running.lastProgress and running.isActive:
+        time.sleep(0.2)
+    running.stop()
     rest = streaming.arriving_files(spark, f"{arrivals}/shop", schemas.SHOP_EVENTS, "*.parquet", max_files=1)
     query(rest, target, state, ck)
     got = spark.read.schema(streaming.EVENT_TYPES_DAILY_DDL).parquet(target)
@@ -47,6 +52,32 @@ def test_event_types_daily_stream_equals_batch_after_restart(spark, scratch, arr
     assert rows_of(got.select(*cols)) == rows_of(batch.select(*cols))
 
 
+def shop_rows(spark, users, time="2019-10-05 10:00:00 UTC"):
+    return spark.createDataFrame(
+        [(time, "view", 1, 7, None, None, 1.0, user, None) for user in users], schemas.SHOP_EVENTS
+    ).coalesce(1)
+
+
+def test_late_row_adds_to_its_day(spark, scratch):
+    source, target, state, ck = (str(scratch / f"late-{n}") for n in ("in", "daily", "users", "ck"))
+    for users in (range(100), [1000]):
+        shop_rows(spark, users).write.mode("append").parquet(source)
+        stream = streaming.arriving_files(spark, source, schemas.SHOP_EVENTS, "*.parquet")
+        streaming.stream_event_types_daily(stream, target, state, ck)
+    row = spark.read.schema(streaming.EVENT_TYPES_DAILY_DDL).parquet(target).collect()
+    assert [(r.event_count, r.distinct_customer_count) for r in row] == [(101, 101)]
+
+
+def test_lines_count_once_their_file_is_listed(spark, scratch):
+    source, target, ck = (str(scratch / f"early-{n}") for n in ("in", "counts", "ck"))
+    spark.createDataFrame([("MSK/2023-03-01.csv", "5", "MSK", "10")] * 3, schemas.CALL_ROWS).write.parquet(source)
+    streaming.stream_region_user_counts(streaming.arriving_files(spark, source, schemas.CALL_ROWS), target, ck)
+    listing = regions.read_call_files(spark, SF).limit(0)
+    assert streaming.read_region_user_counts(spark, target, listing).count() == 0
+    listed = spark.sql("select 'MSK/2023-03-01.csv' as file_path, timestamp_ntz'2023-03-02 00:00:00' as modified_at")
+    assert [r["count"] for r in streaming.read_region_user_counts(spark, target, listed).collect()] == [3]
+
+
 def test_city_counts_stream_equals_batch(spark, scratch, arrivals):
     target, ck = str(scratch / "s-city"), str(scratch / "s-city-ck")
     events = streaming.arriving_files(spark, f"{arrivals}/city", schemas.CITY_EVENTS, "*.parquet", max_files=1)
@@ -61,8 +92,8 @@ def test_region_counts_stream_equals_batch(spark, scratch, arrivals):
     target, ck = str(scratch / "s-region"), str(scratch / "s-region-ck")
     files = regions.read_call_files(spark, SF)
     lines = streaming.arriving_files(spark, f"{arrivals}/calls", schemas.CALL_ROWS, "*.parquet", max_files=1)
-    streaming.stream_region_user_counts(lines, files, target, ck)
-    got = spark.read.schema("region string, user_id int, count long, date date").parquet(target)
+    streaming.stream_region_user_counts(lines, target, ck)
+    got = streaming.read_region_user_counts(spark, target, files)
     batch = regions.region_user_counts(regions.read_call_rows(spark, SF), files)
     assert rows_of(got.select("date", "region", "user_id", "count")) == rows_of(batch)
 
