@@ -147,15 +147,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = texts.select("node", F.explode("signatures").alias("signature"))
     shared = stored(members.groupBy("signature").agg(F.count("*").alias("size")).filter("size > 1"), "shared-signatures")
     members = stored(members.join(shared, "signature"), "signature-members")
-    central = stored(members.groupBy("node").agg(F.sum("size").alias("weight")), "central-texts")
+    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
     candidates = texts.join(central, "node").select("node", F.col("text_key").alias("_key"), "first_id", "size")
     bodies = stored(
         keyed.join(candidates, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "size", "text").dropDuplicates(["node"]),
         "candidate-texts",
     )
-    reach = stored(text_reach(bodies, threshold), "text-reach")
-    central = central.join(reach, "node").select("node", F.struct("close", "weight").alias("weight"))
+    central = central.join(text_reach(bodies, threshold), "node").select("node", F.struct("close", "weight").alias("weight"))
     members = stored(members.select("node", "signature").join(central, "node"), "weighted-members")
     links = []
     leader = F.max(F.struct("weight", (-F.col("node")).alias("node")))
