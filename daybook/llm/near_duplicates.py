@@ -4,7 +4,8 @@ A text becomes the list of its five-word shingles, each labelled with how often
 it has occurred before.  A signature hashes the few shingles that are smallest
 under one hash function in the order in which they stand in the text, so texts
 share signatures when they agree in edits, not only in vocabulary.  Texts that
-share a signature are compared by aligning their shingles within a band.
+share a signature are compared by aligning their shingles within a band, unless
+other links already connect them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,8 @@ WORDS = 5
 #: Signatures of a text, and shingles in each: two texts of similarity 0.8 share none in about 3 of 100,000 cases.
 SIGNATURES = 20
 PICKED = 4
-#: Texts left under one signature that are compared with each other at once.
-FEW = 32
+#: Most texts, and most shingles, of a block: texts under one signature that one task compares with each other.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.array([int.from_bytes(hashlib.sha256(bytes([i])).digest()[:8], "little") | 1 for i in range(SIGNATURES)], dtype="u8")
@@ -63,11 +65,6 @@ def shingles(text: str | None) -> np.ndarray:
     return found
 
 
-@lru_cache(maxsize=16)
-def recent_shingles(text: str | None) -> np.ndarray:
-    return shingles(text)
-
-
 def signatures(labelled: np.ndarray) -> np.ndarray:
     """``SIGNATURES`` hashes, each of the ``PICKED`` smallest shingles in text order."""
     if not len(labelled):
@@ -107,6 +104,52 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return similarity if similarity >= threshold else 0.0
 
 
+class Block:
+    """An index from shingles to the texts of a block that hold them."""
+
+    def __init__(self, texts: list[np.ndarray], groups: list[int]):
+        self.texts, self.groups = texts, np.array(groups)
+        self.sizes = np.array([*map(len, texts)])
+        shingle = np.concatenate(texts)
+        order = np.argsort(shingle, kind="stable")
+        self.shingles, self.owners = shingle[order], np.repeat(np.arange(len(texts)), self.sizes)[order]
+
+    def links(self, text: np.ndarray, group: int, threshold: float) -> Iterator[int]:
+        """A similar text of every other group that has one; those groups become one with ``group``."""
+        starts = np.searchsorted(self.shingles, text, side="left")
+        counts = np.searchsorted(self.shingles, text, side="right") - starts
+        ends = np.cumsum(counts)
+        at = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
+        common = np.bincount(self.owners[at], minlength=len(self.texts))
+        enough = common >= threshold * (self.sizes + len(text) - common)
+        for i in np.nonzero(enough & (self.groups != group))[0].tolist():
+            if self.groups[i] != group and aligned_similarity(text, self.texts[i], threshold):
+                self.groups[self.groups == self.groups[i]] = group
+                yield i
+
+
+def block_links(rows: Iterator[tuple], threshold: float) -> Iterator[tuple[int, int]]:
+    """Links of one block from its rows (signature, block, visits, node, root, text), visitors last.
+
+    Only the members are held in memory.
+    """
+    nodes, texts, groups, block = [], [], [], None
+    for _, _, visits, node, root, text in rows:
+        if not visits:
+            nodes.append(node)
+            texts.append(shingles(text))
+            groups.append(root)
+            continue
+        if not nodes:
+            return
+        block = block or Block(texts, groups)
+        yield from ((node, nodes[i]) for i in block.links(shingles(text), root, threshold))
+    if nodes and block is None:
+        block = Block(texts, groups)
+        for i, text in enumerate(texts):
+            yield from ((nodes[i], nodes[j]) for j in block.links(text, block.groups[i], threshold))
+
+
 def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
@@ -120,13 +163,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows without an id join the class of their text and are kept only where no
     row of the class has an id (``class_id`` is then null).  Repeated rows get equal results.
 
-    Shingles that no other candidate has bound a text's similarity to any other:
-    of a similar pair, one text is ``close`` (see ``text_reach``).  In each set of
-    texts that share a signature, all are compared with the close one that
-    shares most signatures with others; those that are not similar to it are
-    compared among themselves in the same way, or all at once when at most
-    ``FEW`` are left, as long as one of them is close.  So a group of n copies
-    costs about n comparisons, not n squared.
+    All similar texts that share a signature end up in one class.  Texts under
+    a signature are dealt over blocks of bounded size, and each block is
+    compared within one task.  Where that leaves several classes under a
+    signature, the texts outside the largest one visit the other blocks.
+    So a group of n copies costs far less than n squared comparisons.
     """
     spark = documents.sparkSession
     share_code(spark)
@@ -144,38 +185,29 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-texts",
     )
-    members = texts.select("node", F.explode("signatures").alias("signature"))
-    shared = stored(members.groupBy("signature").agg(F.count("*").alias("size")).filter("size > 1"), "shared-signatures")
-    members = stored(members.join(shared, "signature"), "signature-members")
-    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    candidates = texts.join(central, "node").select("node", F.col("text_key").alias("_key"), "first_id", "size")
+    members = texts.select("node", "size", F.explode("signatures").alias("signature"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same_{i}") for i in range(2)]
+    shared = members.groupBy("signature").agg(F.count("*").alias("texts"), blocks.alias("blocks"), *same).filter("texts > 1")
+    # signatures with the same texts count once
+    shared = stored(shared.groupBy("texts", "blocks", "same_0", "same_1").agg(F.min("signature").alias("signature")), "shared-signatures")
+    block = F.pmod(F.xxhash64("node", "signature"), F.col("blocks")).cast("int")
+    members = stored(
+        members.join(shared.select("signature", "blocks"), "signature").select("signature", "blocks", block.alias("block"), "node"),
+        "signature-members",
+    )
+    candidates = members.select("node").distinct().join(texts, "node").select("node", F.col("text_key").alias("_key"), "first_id")
     bodies = stored(
         keyed.join(candidates, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .select("node", "size", "text").dropDuplicates(["node"]),
+        .select("node", "text").dropDuplicates(["node"]),
         "candidate-texts",
     )
-    central = central.join(text_reach(bodies, threshold), "node").select("node", F.struct("close", "weight").alias("weight"))
-    members = stored(members.select("node", "signature").join(central, "node"), "weighted-members")
-    links = []
-    leader = F.max(F.struct("weight", (-F.col("node")).alias("node")))
-    close = F.col("weight.close")
-    while True:
-        leaders = stored(members.groupBy("signature").agg((-leader["node"]).alias("leader"), F.count("*").alias("left"), F.max(close).alias("any_close"))
-            .filter("any_close and left > 1"), "signature-leaders")
-        led = stored(members.join(leaders, "signature").filter("node != leader"), "led-members")
-        few = led.filter(F.lit(bool(links)) & (F.col("left") <= FEW)).select("signature", "node", close.alias("close"))
-        others = few.filter("close").select("signature", F.col("node").alias("leader"))
-        pairs = led.select("node", "leader").unionAll(few.join(others, "signature").filter("node != leader").select("node", "leader"))
-        found = stored(compare_texts(pairs.distinct(), bodies, threshold), "compared-texts")
-        links.append(found)
-        similar = found.filter("similarity > 0").select("node", "leader")
-        if len(links) > 1:
-            led = led.filter(F.col("left") > FEW)
-        members = stored(led.join(similar, ["node", "leader"], "left_anti").select("node", "signature", "weight"), "members-left")
-        if members.isEmpty():
-            break
-    similar = [found.filter("similarity > 0").select(F.col("node").alias("a"), F.col("leader").alias("b")) for found in links]
-    roots = connected_components(reduce(DataFrame.unionAll, similar))
+    links = compare_blocks(members.select("signature", "block", F.lit(False).alias("visits"), "node", F.col("node").alias("root")), bodies, threshold)
+    roots = connected_components(links)
+    split = members.filter("blocks > 1")
+    if not split.isEmpty():
+        visits = stored(block_visits(split, roots, bodies, threshold), "block-visits")
+        roots = connected_components(compare_blocks(visits, bodies, threshold).unionAll(roots.select("node", "root")))
     keys = texts.select("node", "text_key", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "text_key"))
     classes = stored(keys.groupBy("root").agg(first.alias("first")), "text-classes")
@@ -188,43 +220,63 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def text_reach(bodies: DataFrame, threshold: float) -> DataFrame:
-    """Which texts can be similar to another at all, as (node, close).
+def block_visits(members: DataFrame, roots: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """What is left to compare under signatures of several blocks, for ``compare_blocks``.
 
-    With c shingles that others have and u that none has, a pair's similarity is
-    at most c / (c + u + u') with the smaller c.  Texts with c / (c + u) under
-    the threshold are left out.  Two texts that both have u above
-    c (1 - threshold) / (2 threshold) cannot reach it; ``close`` marks the others.
+    Texts outside the largest class of a signature visit its other blocks, if
+    they can be similar to any text at all.
     """
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = stored(members, "split-members")
+    classes = members.groupBy("signature", "root").agg(F.count("*").alias("texts"))
+    largest = classes.groupBy("signature").agg(F.max(F.struct("texts", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
+    members = members.join(largest.filter("classes > 1"), "signature")
+    outside = members.filter("root != largest")
+    reaching = can_be_similar(bodies.join(members.select("node").distinct(), "node", "left_semi"), threshold)
+    visits = (
+        outside.join(reaching, "node", "left_semi")
+        .withColumn("own", F.col("block")).drop("block")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("block != own")
+    )
+    columns = ["signature", "block", "visits", "node", "root"]
+    return members.withColumn("visits", F.lit(False)).select(columns).unionAll(visits.withColumn("visits", F.lit(True)).select(columns))
+
+
+def can_be_similar(bodies: DataFrame, threshold: float) -> DataFrame:
+    """The nodes of ``bodies`` that share at least ``threshold`` of their shingles with other texts there."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["node"]].assign(shingles=[shingles(text).view("i8") for text in batch["text"]])
 
-    single = bodies.select("node", "text").mapInPandas(cut, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    single = bodies.mapInPandas(cut, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
     owners = single.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("texts"))
     alone = owners.filter("texts = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    sizes = bodies.select("node", "size")
-    common = F.col("size") - F.col("alone")
-    return (
-        sizes.join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
-        .filter(common >= threshold * F.col("size"))
-        .select("node", (F.col("alone") * 2 * threshold <= common * (1 - threshold)).alias("close"))
-    )
+    sizes = single.groupBy("node").agg(F.count("*").alias("size"))
+    return sizes.join(alone, "node", "left").filter(F.col("size") - F.coalesce("alone", F.lit(0)) >= threshold * F.col("size")).select("node")
 
 
-def compare_texts(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
-    """Add ``similarity`` to pairs of (node, leader) by the texts in ``bodies``; 0 for those under ``threshold``."""
+def compare_blocks(members: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b: two similar texts) that connect all similar texts of each block.
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [aligned_similarity(shingles(a), recent_shingles(b), threshold) for a, b in zip(batch["text"], batch["leading"], strict=True)]
-            yield batch[["node", "leader"]].assign(similarity=found)
+    ``members`` has ``signature, block, visits, node, root``; texts with equal
+    ``root`` are connected already.  A block without visitors is compared within itself,
+    and otherwise with its visitors only.
+    """
 
-    leading = bodies.select(F.col("node").alias("leader"), F.col("text").alias("leading"))
-    return pairs.join(bodies.drop("size"), "node").join(leading, "leader").select("node", "leader", "text", "leading").mapInPandas(
-        align, "node long, leader long, similarity double"
-    )
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        found: list[tuple[int, int]] = []
+        for _, texts in groupby(rows, key=itemgetter(0, 1)):
+            found += block_links(texts, threshold)
+            if len(found) > 10_000:
+                yield pd.DataFrame(found, columns=["a", "b"])
+                found = []
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="i8")
+
+    rows = members.join(bodies, "node").select("signature", "block", "visits", "node", "root", "text")
+    rows = rows.repartition("signature", "block").sortWithinPartitions("signature", "block", "visits", "node")
+    return rows.mapInPandas(compare, "a long, b long")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
