@@ -66,7 +66,8 @@ def consecutive_runs(
 ) -> DataFrame:
     """Split each group's distinct integer periods into runs of consecutive values.
 
-    Expects one row per (group, period) with a non-NULL period.  A run's rows
+    Expects one row per (group, period); a NULL period belongs to no run and
+    gets NULLs.  A run's rows
     share ``period - row_number``; ``run_start`` is its first period and
     ``position`` counts from 0 within the run.
     """

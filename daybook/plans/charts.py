@@ -228,14 +228,13 @@ def artist_repeat_years(rows: DataFrame, n: int = 100, minimum: int = 2) -> Data
 
 
 def artist_longest_streak(rows: DataFrame, n: int = 100) -> DataFrame:
-    """Longest run of consecutive non-NULL chart years per charting artist (0 if none)."""
-    years = chart_years(rows, n)
-    runs = consecutive_runs(years.where(F.col("release_year").isNotNull()), "name_artist", "release_year")
-    longest = runs.groupBy("name_artist").agg((F.max("position") + 1).cast("int").alias("streak_years"))
-    artists = years.select("name_artist").distinct()
-    return artists.join(longest, "name_artist", "left").select(
-        "name_artist", F.coalesce("streak_years", F.lit(0)).alias("streak_years")
-    )
+    """Longest run of consecutive non-NULL chart years per charting artist (0 if none).
+
+    A NULL year has no position in a run, so an artist with no other year gets 0.
+    """
+    runs = consecutive_runs(chart_years(rows, n), "name_artist", "release_year")
+    longest = F.coalesce(F.max("position") + 1, F.lit(0)).cast("int")
+    return runs.groupBy("name_artist").agg(longest.alias("streak_years"))
 
 
 def artist_chart_year_lists(rows: DataFrame, n: int = 100) -> DataFrame:

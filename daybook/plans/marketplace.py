@@ -274,15 +274,19 @@ def daily_marketplace_refresh(
     ingest_market_events(raw, events_target, requested)
     if requested is None:
         # Every date present in the input: a short list, read once from the time column.
-        requested = [
+        found = [
             r[0] for r in to_market_events(raw).select("event_date").where(F.col("event_date").isNotNull())
             .distinct().collect()
         ]
-    events = read_market_events(spark, events_target).where(_dates_filter(requested))
+    else:
+        found = requested
+    events = read_market_events(spark, events_target).where(_dates_filter(found))
     daily = event_types_daily(events)
     write_event_types_daily(daily, daily_target)
-    _clear_missing_dates(daily, daily_target, requested, schemas.EVENT_TYPES_DAILY)
-    return read_event_types_daily(spark, daily_target).where(_dates_filter(requested))
+    if requested is not None:
+        # a date has aggregates exactly if it has events, which are cheaper to look at
+        _clear_missing_dates(events, daily_target, requested, schemas.EVENT_TYPES_DAILY)
+    return read_event_types_daily(spark, daily_target).where(_dates_filter(found))
 
 
 def daily_marketplace_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,10 @@ def test_hot_counts_aggregate_before_the_shuffle(spark):
     assert "partial_count" in plan
 
 
+def test_longest_streak_reads_the_songs_once(spark):
+    assert plan_text(charts.artist_longest_streak_job(spark, SF)).count("ReadSchema") == 1
+
+
 def test_ingested_table_prunes_dates(spark, scratch):
     import datetime as dt
 
