@@ -274,7 +274,8 @@ def compare_blocks(members: DataFrame, bodies: DataFrame, threshold: float) -> D
                 found = []
         yield pd.DataFrame(found, columns=["a", "b"], dtype="i8")
 
-    rows = members.join(bodies, "node").select("signature", "block", "visits", "node", "root", "text")
+    # near copies compress so well that Spark takes their texts for a small table, which it would broadcast
+    rows = members.join(bodies.hint("merge"), "node").select("signature", "block", "visits", "node", "root", "text")
     rows = rows.repartition("signature", "block").sortWithinPartitions("signature", "block", "visits", "node")
     return rows.mapInPandas(compare, "a long, b long")
 

@@ -38,7 +38,7 @@ class Vocabulary(dict):
     #: A space inside a longer run of white space, where words can't be encoded one by one.
     INSIDE_BLANKS = re.compile(r"\s (?!\S)")
 
-    def __init__(self, definition: str, most_words: int = 500_000):
+    def __init__(self, definition: str, most_words: int = 100_000):
         parts = json.loads(definition)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
