@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -21,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from daybook.llm.storage import read_table, share_code, stored
 
@@ -32,13 +32,10 @@ K1, B = 1.2, 0.75
 QUERY_TOKENS = 16
 
 
-class Vocabulary(dict):
-    """Token ids, as bytes, of each word with a space before it; worked out when first asked for."""
+class Vocabulary:
+    """Token ids of whole texts by a byte-level BPE."""
 
-    #: A space inside a longer run of white space, where words can't be encoded one by one.
-    INSIDE_BLANKS = re.compile(r"\s (?!\S)")
-
-    def __init__(self, definition: str, most_words: int = 100_000):
+    def __init__(self, definition: str):
         parts = json.loads(definition)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -47,24 +44,13 @@ class Vocabulary(dict):
         ranks = {bytes(map(to_byte.get, t)): i for t, i in parts["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.type = np.dtype("<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4")
-        self.most_words = most_words
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype=self.type).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most_words:
-            self.clear()
-        ids = self.encode(" " + word)
-        if len(word) < 100:
-            self[word] = ids
-        return ids
+        self.definition = definition
 
     def ids(self, text: str) -> np.ndarray:
-        if self.INSIDE_BLANKS.search(text):
-            return np.frombuffer(self.encode(text), dtype=self.type)
-        first, *words = text.split(" ")
-        return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, words)), dtype=self.type)
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all").astype(self.type)
+        except ValueError:  # a million blanks in a row are too many for its regular expressions
+            return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, dtype=self.type)
 
 
 @lru_cache(maxsize=2)
