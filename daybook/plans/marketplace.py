@@ -92,7 +92,7 @@ def ingest_market_events(
     raw: DataFrame,
     target: str,
     dates: Iterable[dt.date | str] | None = None,
-    files_per_date: int | None = None,
+    files_per_date: int | None = 1,
 ) -> None:
     """Load raw rows into ``target``, a Parquet table partitioned by ``event_date``.
 
@@ -101,10 +101,10 @@ def ingest_market_events(
     Rows whose time cannot be read keep a NULL date in the default partition,
     which is replaced the same way when the input holds such rows.
 
-    By default each scan task writes the dates it read (no shuffle).  With
-    ``files_per_date`` the rows are shuffled so every date is written in that
-    many files at most, more for a date whose files would pass 1 GiB
-    (``spread_partitions``); a busy date is then written by many tasks.
+    Every date is written in ``files_per_date`` files, more for a date whose
+    files would pass 1 GiB (``spread_partitions``), so a busy date is written
+    by many tasks.  ``None`` saves the shuffle for input that comes in date
+    order: each scan task then writes a file for every date it reads.
     """
     events = to_market_events(raw)
     dates = None if dates is None else list(dates)
@@ -133,10 +133,16 @@ def read_market_events(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def ingest_market_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the whole raw table, then return the ingested table."""
-    target = table_path(spark, tables_dir, "market_events")
-    ingest_market_events(read_shop_events(spark, tables_dir), target)
+def ingest_market_events_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dates: Iterable[dt.date | str] | None = None,
+    target: str | None = None,
+    files_per_date: int | None = 1,
+) -> DataFrame:
+    """Ingest the raw table, or some dates of it, then return the ingested table."""
+    target = target or table_path(spark, tables_dir, "market_events")
+    ingest_market_events(read_shop_events(spark, tables_dir), target, dates, files_per_date)
     return read_market_events(spark, target)
 
 
@@ -242,10 +248,12 @@ def write_event_types_daily(daily: DataFrame, target: str) -> None:
     overwrite_partitions(one_task_per_partition(daily, ["event_date"]), target, ["event_date"])
 
 
-def event_types_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aggregate every date, store the result by day, and return the stored rows."""
-    target = table_path(spark, tables_dir, "event_types_daily")
-    daily = event_types_daily(to_market_events(read_shop_events(spark, tables_dir)))
+def event_types_daily_job(
+    spark: SparkSession, tables_dir: str, dates: Iterable[dt.date | str] | None = None, target: str | None = None
+) -> DataFrame:
+    """Aggregate every date, or some, store the result by day, and return the stored rows."""
+    target = target or table_path(spark, tables_dir, "event_types_daily")
+    daily = event_types_daily(to_market_events(read_shop_events(spark, tables_dir)), dates)
     write_event_types_daily(daily, target)
     return read_event_types_daily(spark, target)
 
@@ -289,13 +297,20 @@ def daily_marketplace_refresh(
     return read_event_types_daily(spark, daily_target).where(_dates_filter(found))
 
 
-def daily_marketplace_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_marketplace_refresh_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dates: Iterable[dt.date | str] | None = None,
+    events_target: str | None = None,
+    daily_target: str | None = None,
+) -> DataFrame:
     """Re-ingest given dates and rebuild their daily aggregates, leaving other dates untouched in both tables."""
     return daily_marketplace_refresh(
         spark,
         read_shop_events(spark, tables_dir),
-        table_path(spark, tables_dir, "refresh_market_events"),
-        table_path(spark, tables_dir, "refresh_event_types_daily"),
+        events_target or table_path(spark, tables_dir, "refresh_market_events"),
+        daily_target or table_path(spark, tables_dir, "refresh_event_types_daily"),
+        dates,
     )
 
 
@@ -356,9 +371,9 @@ def top_brands_per_category(events: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def top_brands_per_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top three brands by views within each second-level category."""
-    return top_brands_per_category(read_shop_events(spark, tables_dir))
+def top_brands_per_category_job(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Top ``n`` brands by views within each second-level category."""
+    return top_brands_per_category(read_shop_events(spark, tables_dir), n)
 
 
 def brand_purchase_split(events: DataFrame, brand: str = "apple") -> DataFrame:
@@ -372,9 +387,9 @@ def brand_purchase_split(events: DataFrame, brand: str = "apple") -> DataFrame:
     )
 
 
-def brand_purchase_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def brand_purchase_split_job(spark: SparkSession, tables_dir: str, brand: str = "apple") -> DataFrame:
     """Purchases of one brand against all other purchases."""
-    return brand_purchase_split(read_shop_events(spark, tables_dir))
+    return brand_purchase_split(read_shop_events(spark, tables_dir), brand)
 
 
 def user_purchase_totals(events: DataFrame) -> DataFrame:
@@ -430,9 +445,9 @@ def hourly_sales_for_week(events: DataFrame, week: int = 2) -> DataFrame:
     )
 
 
-def hourly_sales_for_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases and revenue by hour for the second calendar week of each month."""
-    return hourly_sales_for_week(to_market_events(read_shop_events(spark, tables_dir)))
+def hourly_sales_for_week_job(spark: SparkSession, tables_dir: str, week: int = 2) -> DataFrame:
+    """Purchases and revenue by hour for one calendar week of each month."""
+    return hourly_sales_for_week(to_market_events(read_shop_events(spark, tables_dir)), week)
 
 
 def hourly_running_revenue(events: DataFrame) -> DataFrame:

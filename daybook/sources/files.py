@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import schemas
+from daybook.sources.tables import path_exists
 
 
 def read_csv(
@@ -34,9 +35,15 @@ def read_csv(
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Parquet table ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
+    """Table ``<tables_dir>/<name>.parquet`` or, where only that was delivered, ``<name>.csv``.
+
+    Either is a file or a folder of files; CSV needs the ``schema``.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if schema is not None and not path_exists(spark, f"{path}.parquet") and path_exists(spark, f"{path}.csv"):
+        return read_csv(spark, f"{path}.csv", schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return reader.parquet(f"{path}.parquet")
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:

@@ -133,24 +133,21 @@ def empty_slices(
     by: Sequence[str],
     slices: Iterable[Sequence[object]],
     schema: StructType | str,
-    fmt: str = "parquet",
-    **options: str,
 ) -> None:
-    """Make each listed partition of ``root`` empty.
+    """Make each listed partition of the Parquet table ``root`` empty.
 
     Dynamic partition overwrite cannot clear a partition that receives no
     rows, so each slice folder is overwritten with an empty frame.  Meant for
     the few slices whose source delivered a file without data lines.  A
-    Parquet slice that was never stored is empty already and starts no job;
-    in other formats the empty slice gets its file, such as a CSV header.
+    slice that was never stored is empty already and starts no job.
     """
     empty = spark.createDataFrame([], schema)
 
     def clear(values: Sequence[object]) -> None:
         suffix = "/".join(f"{k}={_partition_text(v)}" for k, v in zip(by, values, strict=True))
         folder = f"{root.rstrip('/')}/{suffix}"
-        if fmt != "parquet" or path_exists(spark, folder):
-            empty.write.mode("overwrite").options(**options).format(fmt).save(folder)
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
     # Each slice is a small independent write; run them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -20,8 +21,10 @@ from tests.conftest import tables_dir
 def test_ingest_replaces_only_present_dates(spark, scratch):
     raw = marketplace.read_shop_events(spark, tables_dir("sf0.001"))
     target = str(scratch / "ingest-market")
-    marketplace.ingest_market_events(raw, target)
+    marketplace.ingest_market_events(raw.repartition(16), target)
     before = marketplace.read_market_events(spark, target).count()
+    files = glob.glob(f"{target}/event_date=*/*.parquet")
+    assert len(files) == len(set(map(os.path.dirname, files)))  # one a date, however scattered the rows were
     assert before == raw.count()
     # Rerun, then reload a single day with one row: only that day changes.
     marketplace.ingest_market_events(raw, target)
