@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, documents, tables_dir)`` and returns a DataFrame;
-all but the last return the columns of ``documents``.  ``run`` writes each
-stage's result as Parquet and gives it to the next one, so a lost executor
+all but the last return the columns of ``documents``, and mixing adds the
+training position that packing keeps to.  ``run`` writes each stage's result as Parquet and gives it to the next one, so a lost executor
 costs at most the stage that is running.
 """
 
@@ -45,8 +45,9 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 2,048."""
-    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
+    """Token ids of all documents in sequences of 2,048, numbered in training order."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(documents, file, with_ids=True, position="training_position")
 
 
 STAGES = [

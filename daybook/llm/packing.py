@@ -4,6 +4,8 @@ Whole windows are cut from the start of each document.  The rest of it joins a
 shard with documents that hold the same rare tokens.  In a shard, a BM25 index
 over token ids returns the unused neighbours of a seed, which fill its window;
 the one that does not fit is cut, and what is left of it seeds the next window.
+Documents with training positions only meet those of the same stretch of the
+training, so that the order of the mix and the time between repeats survive.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 K1, B = 1.2, 0.75
 #: Rarest tokens of a seed that are looked up.
 QUERY_TOKENS = 16
+#: Equal parts of the training whose documents are packed apart.
+STRETCHES = 32
+#: Bits of a sequence_id below its stretch.
+STRETCH_BITS = 53
 
 
 class Vocabulary:
@@ -112,7 +118,7 @@ def fill_windows(documents: list[np.ndarray], rarity: np.ndarray, window: int) -
         seed = piece if piece is not None else next(iter(np.nonzero(unused)[0].tolist()), None)
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1, with_ids: bool = False, shard: int = 1000) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1, with_ids: bool = False, shard: int = 1000, position: str | None = None) -> DataFrame:
     """Pieces of all documents, packed into sequences of ``window`` tokens.
 
     A document is its token ids (``tokenizer_file`` defines a byte-level BPE) and
@@ -122,6 +128,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     up to 65,536, else four).  Only the last sequence of each shard of about
     ``shard`` documents is short and needs padding.  Rows are packed one by one
     whatever their doc_id.
+
+    ``position`` names a column with training positions from 0 to 1 (null counts
+    as 0).  Then no sequence mixes documents of different ``STRETCHES`` of the
+    training, sequences of earlier stretches have smaller ids, and the last
+    sequence of each stretch in a shard is short too.
     """
     spark = documents.sparkSession
     share_code(spark)
@@ -129,21 +140,23 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
         definition = spark.sparkContext.broadcast(file.read())
     id_type = documents.schema["doc_id"].dataType.simpleString()
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
+    stretch = F.lit(0) if position is None else F.coalesce(F.least(F.floor(F.col(position) * STRETCHES), F.lit(STRETCHES - 1)), F.lit(0))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = vocabulary(definition.value)
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text, part in zip(batch["doc_id"], batch["text"], batch["stretch"], strict=True):
                 ids = np.append(words.ids(text or ""), words.type.type(end_id))
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     whole = len(piece) == window
-                    pieces.append((doc_id, start, len(piece), checksum(piece) if whole else 0, len(ids), piece.tobytes() if with_ids or not whole else None))
-            yield pd.DataFrame(pieces, columns=columns)
+                    pieces.append((doc_id, start, len(piece), checksum(piece) if whole else 0, len(ids), piece.tobytes() if with_ids or not whole else None, part))
+            yield pd.DataFrame(pieces, columns=[*columns, "stretch"])
 
     pieces = stored(
-        documents.select("doc_id", "text").mapInPandas(cut, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
+        documents.select("doc_id", "text", stretch.cast("long").alias("stretch"))
+        .mapInPandas(cut, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary, stretch long")
         .withColumn("piece", F.monotonically_increasing_id()),
         "token-pieces",
     )
@@ -177,26 +190,28 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
         rows = pd.concat([pd.DataFrame(columns=["piece"]), *batches]).sort_values("piece")
         if not len(rows):
             return
-        texts = [np.frombuffer(ids, dtype=type_) for ids in rows["ids"]]
-        first = TaskContext.get().partitionId() << 32
-        packed = [
-            (i, begin, length, checksum(texts[i][begin : begin + length]), texts[i][begin : begin + length].tobytes() if with_ids else None, 2 * (first + number), offset)
-            for i, begin, length, number, offset in fill_windows(texts, rarity.value, window)
-        ]
-        found = pd.DataFrame(packed, columns=["row", "begin", "length", "ids_crc32", "ids", "sequence_id", "offset"])
-        own = rows.iloc[found["row"]].reset_index(drop=True)
-        yield found.assign(doc_id=own["doc_id"], start=own["start"].astype("i8") + found["begin"], doc_tokens=own["doc_tokens"])[
-            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"]
-        ]
+        for part, near in rows.groupby("stretch"):
+            texts = [np.frombuffer(ids, dtype=type_) for ids in near["ids"]]
+            first = (int(part) << STRETCH_BITS) + (TaskContext.get().partitionId() << 33)
+            packed = [
+                (i, begin, length, checksum(texts[i][begin : begin + length]), texts[i][begin : begin + length].tobytes() if with_ids else None, first + 2 * number, offset)
+                for i, begin, length, number, offset in fill_windows(texts, rarity.value, window)
+            ]
+            found = pd.DataFrame(packed, columns=["row", "begin", "length", "ids_crc32", "ids", "sequence_id", "offset"])
+            own = near.iloc[found["row"]].reset_index(drop=True)
+            yield found.assign(doc_id=own["doc_id"], start=own["start"].astype("i8") + found["begin"], doc_tokens=own["doc_tokens"])[
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"]
+            ]
 
     base = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
     packed = (
-        rests.select("piece", "doc_id", "start", "doc_tokens", "ids")
-        .mapInPandas(route, f"piece long, doc_id {id_type}, start long, doc_tokens long, ids binary, route long")
-        .repartitionByRange(max(1, -(-total // shard)), "route", "piece")
+        rests.select("piece", "doc_id", "start", "doc_tokens", "ids", "stretch")
+        .mapInPandas(route, f"piece long, doc_id {id_type}, start long, doc_tokens long, ids binary, stretch long, route long")
+        .repartitionByRange(max(1, -(-total // shard)), "stretch", "route", "piece")
         .mapInPandas(pack, base + ", sequence_id long, offset long")
     )
-    whole = pieces.filter(F.col("length") == window).select(*columns, (2 * F.col("piece") + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    number = F.shiftleft("stretch", STRETCH_BITS) + 2 * F.col("piece") + 1
+    whole = pieces.filter(F.col("length") == window).select(*columns, number.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     packed = whole.unionAll(packed)
     return packed if with_ids else packed.drop("ids")
 
