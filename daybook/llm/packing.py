@@ -32,6 +32,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 K1, B = 1.2, 0.75
 #: Rarest tokens of a seed that are looked up.
 QUERY_TOKENS = 16
+#: Rarest tokens by which documents are sorted into shards, and the documents that must hold such a token: one
+#: that only a few hold would part its documents from their other neighbours.
+SHARD_TOKENS, SHARD_TOKEN_DOCUMENTS = 3, 50
 #: Equal parts of the training whose documents are packed apart.
 STRETCHES = 32
 #: Bits of a sequence_id below its stretch.
@@ -181,10 +184,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     type_ = known.type
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sort key that brings documents with the same rare tokens together: their rarest token that others have too."""
-        shared = np.where(counts >= 0.0005 * total, rarity.value, 0)
+        """Sort key that brings documents with the same rare tokens together: their rarest shared tokens, 21 bits each."""
         for batch in batches:
-            yield batch.assign(route=[int((ids := np.frombuffer(b, dtype=type_))[np.argmax(shared[ids])]) for b in batch["ids"]])
+            keys = []
+            for ids in batch["ids"]:
+                tokens = np.unique(np.frombuffer(ids, dtype=type_))
+                tokens = tokens[counts[tokens] >= SHARD_TOKEN_DOCUMENTS]
+                rarest = tokens[np.argsort(counts[tokens], kind="stable")[:SHARD_TOKENS]].tolist()
+                keys.append(sum(token << 21 * (SHARD_TOKENS - 1 - i) for i, token in enumerate(rarest)))
+            yield batch.assign(route=keys)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame(columns=["piece"]), *batches]).sort_values("piece")
