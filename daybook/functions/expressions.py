@@ -75,6 +75,16 @@ def split_name_list(c: ColumnLike) -> Column:
     return F.split(F.regexp_replace(_c(c), r"[\[\]']", ""), ", ")
 
 
+def quoted_names(c: ColumnLike) -> Column:
+    """The names of an artist list literal, each the unchanged text between its quotes.
+
+    A name with an apostrophe is double-quoted, and ends at a quote that a comma or the end of the list
+    follows.  ``[]`` gives an empty array and NULL gives NULL.
+    """
+    quoted = F.regexp_extract_all(_c(c), F.lit(r"""'[^']*'|".*?"(?=, ['"]|\]$)"""), F.lit(0))
+    return F.transform(quoted, lambda name: name.substr(F.lit(2), F.length(name) - 2))
+
+
 def hash_id(c: ColumnLike) -> Column:
     """SHA-256 hex digest of the value's text form."""
     return F.sha2(_c(c).cast("string"), 256)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.expressions import adjacent_pairs, leading_year, split_name_list
+from daybook.functions.expressions import adjacent_pairs, leading_year, quoted_names, split_name_list
 from daybook.operators.aggregates import duplicate_audit, word_count
 from daybook.operators.windows import consecutive_runs, gap_to_previous, top_n_rows
 from daybook.session import table_path
@@ -354,6 +354,54 @@ def tracks_per_release_year_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Distinct tracks per release year."""
     return tracks_per_release_year(read_tracks_raw(spark, tables_dir))
 
+# ---------------------------------------------------------------- catalogue
+
+
+def artist_catalogue(raw: DataFrame) -> DataFrame:
+    """One row per artist named in the lists, with tracks, active years, collaborators and mean popularity.
+
+    Names are read as quoted (``quoted_names``), unlike in the charts.  Rows with equal
+    ``track_id`` are copies and count once.  Each artist meets everybody on
+    its tracks, itself included, so one aggregation gives the tracks (where
+    it meets itself) and the collaborators (all others).
+    """
+    tracks = raw.select("track_id", "popularity", "release_date", F.array_distinct(quoted_names("artists")).alias("names"))
+    met = (
+        tracks.dropDuplicates(["track_id"])
+        .select(leading_year("release_date").alias("year"), "popularity", "names", F.explode("names").alias("name_artist"))
+        .withColumn("other", F.explode("names"))
+    )
+    own = F.col("other") == F.col("name_artist")
+    return met.groupBy("name_artist").agg(
+        F.count_if(own).alias("tracks"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        (F.count_distinct("other") - 1).alias("collaborators"),
+        F.avg(F.when(own, F.col("popularity"))).alias("mean_popularity"),
+    )
+
+
+def artist_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per artist, with its tracks, active years, collaborators and mean popularity."""
+    return artist_catalogue(read_tracks_raw(spark, tables_dir))
+
+
+ARTIST_CATALOGUE_SQL = """
+WITH t AS (
+  SELECT track_id, any_value(popularity) AS popularity, TRY_CAST(substr(any_value(release_date), 1, 4) AS INTEGER) AS year,
+         list_distinct(list_transform(regexp_extract_all(any_value(artists), '''[^'']*''|"[^"]*"'), lambda x: x[2:-2])) AS names
+  FROM tracks_raw GROUP BY 1
+), a AS (SELECT *, unnest(names) AS name_artist FROM t),
+partners AS (
+  SELECT name_artist, count(DISTINCT other) AS collaborators
+  FROM (SELECT name_artist, unnest(names) AS other FROM a) WHERE other <> name_artist GROUP BY 1
+)
+SELECT name_artist, count(*) AS tracks, min(year) AS first_year, max(year) AS last_year,
+       coalesce(any_value(collaborators), 0) AS collaborators, avg(popularity) AS mean_popularity
+FROM a LEFT JOIN partners USING (name_artist) GROUP BY 1
+"""
+
+
 
 # ---------------------------------------------------------------- SQL statements of the same results
 

@@ -20,18 +20,25 @@ from daybook.session import cut_lineage
 
 
 def write_table(
-    df: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = (), fmt: str = "parquet"
+    df: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = (), fmt: str = "parquet", path: str | None = None
 ) -> None:
-    """Save ``df`` as catalog table ``name`` (``db.table`` creates the database if missing)."""
+    """Save ``df`` as catalog table ``name`` (``db.table`` creates the database if missing), at ``path`` or where the catalog puts it."""
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds the files of catalog table ``name``."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet", **options: str) -> None:
     """Replace only the partitions of ``path`` that occur in ``df``; the others survive.
 

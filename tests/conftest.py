@@ -15,7 +15,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ("shop_events", "tracks_raw", "city_events", "call_rows", "call_files", "loaded_counts")
+TABLES = (
+    "shop_events", "tracks_raw", "city_events", "call_rows", "call_files", "loaded_counts", "event_csv", "track_csv",
+    "lineitem", "orders", "customer", "part", "supplier", "nation", "region",
+)
 
 
 def data_root() -> Path:
@@ -54,7 +57,7 @@ def spark(scratch: Path) -> SparkSession:
 def duck(scale: str = "sf0.01") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in PROJECT_TABLES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir(scale)}/{name}.parquet')")
     return con
 

@@ -14,7 +14,6 @@ from daybook.functions import exact_sum
 from daybook.plans import marketplace, regions
 from daybook.session import table_path
 from daybook.sources import jdbc, tables
-from daybook.sources.jdbc import SliceSwap
 from tests.conftest import tables_dir
 
 
@@ -120,68 +119,6 @@ def test_counts_beyond_int_fail(spark):
         regions.checked_int_count(df).collect()
 
 
-class FakeStatement:
-    def __init__(self, log, sql, fail):
-        self.log, self.sql, self.fail, self.params = log, sql, fail, {}
-
-    def addBatch(self):
-        self.log.append(("batch", self.sql, dict(self.params)))
-
-    def executeBatch(self):
-        self.log.append(("executeBatch", self.sql))
-
-    def executeUpdate(self):
-        if self.fail:
-            raise RuntimeError("insert failed")
-        self.log.append(("executeUpdate", self.sql))
-
-    def close(self):
-        pass
-
-
-class FakeConnection:
-    """Stand-in for a JDBC connection that records what the swap does."""
-
-    def __init__(self, fail_insert=False):
-        self.log, self.fail_insert = [], fail_insert
-
-    def setAutoCommit(self, flag):
-        self.log.append(("autocommit", flag))
-
-    def prepareStatement(self, sql):
-        return FakeStatement(self.log, sql, self.fail_insert and sql.startswith("INSERT"))
-
-    def commit(self):
-        self.log.append(("commit",))
-
-    def rollback(self):
-        self.log.append(("rollback",))
-
-
-def _bind(statement, index, value):
-    statement.params[index] = value
-
-
-def test_slice_swap_binds_values_and_commits_once():
-    swap = SliceSwap("users_agg", "users_agg_stage", ["user_id", "count", "date", "region"], ["date", "region"])
-    assert swap.delete_sql() == 'DELETE FROM users_agg WHERE "date" = ? AND "region" = ?'
-    conn = FakeConnection()
-    # A made-up region value shaped like an injection attempt: it must stay a bound value.
-    swap.run(conn, [(dt.date(2023, 3, 1), "MSK'; DROP TABLE x; --")], _bind)
-    kinds = [entry[0] for entry in conn.log]
-    assert kinds == ["autocommit", "batch", "executeBatch", "executeUpdate", "commit", "autocommit"]
-    assert conn.log[1][2] == {1: dt.date(2023, 3, 1), 2: "MSK'; DROP TABLE x; --"}
-
-
-def test_slice_swap_rolls_back_on_failure():
-    swap = SliceSwap("t", "s", ["a"], ["date", "region"])
-    conn = FakeConnection(fail_insert=True)
-    with pytest.raises(RuntimeError):
-        swap.run(conn, [(dt.date(2023, 3, 1), "MSK")], _bind)
-    kinds = [entry[0] for entry in conn.log]
-    assert "commit" not in kinds and "rollback" in kinds
-
-
 def test_failed_load_leaves_the_target_unchanged(spark, scratch):
     d1 = dt.date(2023, 3, 1)
     prior = spark.createDataFrame([(d1, "MSK", 1, 5), (d1, "SPB", 2, 6)], schemas.REGION_COUNTS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import charts, marketplace, regions, skew
+from daybook.plans import behaviour, charts, deliveries, marketplace, orders, regions, skew
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -52,8 +52,6 @@ def test_job_matches_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, tables_dir(scale)), sql, scale)
 
 
-
-
 MORE_CASES = [
     (skew.city_event_counts_job, skew.CITY_EVENT_COUNTS_SQL),
     (skew.city_distinct_event_counts_job, skew.CITY_DISTINCT_EVENT_COUNTS_SQL),
@@ -79,6 +77,13 @@ MORE_CASES = [
     (regions.region_call_time_histogram_job, regions.REGION_CALL_TIME_HISTOGRAM_SQL),
     (skew.daily_city_event_counts_job, skew.DAILY_CITY_EVENT_COUNTS_SQL),
     (marketplace.purchase_price_summary_job, marketplace.PURCHASE_PRICE_SUMMARY_SQL),
+    (behaviour.related_products_job, behaviour.RELATED_PRODUCTS_SQL),
+    (behaviour.category_funnel_daily_job, behaviour.CATEGORY_FUNNEL_DAILY_SQL),
+    (behaviour.customer_retention_job, behaviour.CUSTOMER_RETENTION_SQL),
+    (charts.artist_catalogue_job, charts.ARTIST_CATALOGUE_SQL),
+    (deliveries.load_event_csv_job, deliveries.LOAD_EVENT_CSV_SQL),
+    (deliveries.load_track_csv_job, deliveries.LOAD_TRACK_CSV_SQL),
+    (orders.wide_order_lines_job, orders.WIDE_ORDER_LINES_SQL),
 ]
 
 
