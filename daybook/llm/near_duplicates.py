@@ -1,10 +1,10 @@
 """Near-duplicate documents by order MinHash and banded alignment.
 
 A text becomes the list of its five-word shingles, each labelled with how often
-it has occurred before.  A signature hashes the few shingles that are smallest
+it has occurred before.  A signature hashes the two shingles that are smallest
 under one hash function in the order in which they stand in the text, so texts
 share signatures when they agree in edits, not only in vocabulary.  Texts that
-share a signature are compared by aligning their shingles within a band, unless
+share a signature are compared by aligning their words within a band, unless
 other links already connect them.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -26,9 +25,12 @@ from daybook.llm.components import connected_components
 from daybook.llm.storage import read_table, share_code, stored
 
 WORDS = 5
-#: Signatures of a text, and shingles in each: two texts of similarity 0.8 share none in about 3 of 100,000 cases.
-SIGNATURES = 20
-PICKED = 4
+#: Signatures of a text, and shingles in each.  With words changed at random, two texts of similarity 0.8 share
+#: none in about 2 of 100 cases, and of similarity 0.85 in 2 of 1,000.
+SIGNATURES = 24
+PICKED = 2
+#: Least share of shingles in common for texts to be aligned.  Scattered edits leave more of them at similarity 0.8.
+COMMON_SHINGLES = 0.25
 #: Most texts, and most shingles, of a block: texts under one signature that one task compares with each other.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 2_000_000
 
@@ -41,18 +43,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Hashes of the occurrence-labelled five-word shingles in text order, case and punctuation aside.
+def words(text: str | None) -> np.ndarray:
+    """Hashes of the words in text order, case and punctuation aside."""
+    found = re.findall(r"\w+", (text or "").lower())
+    return pd.util.hash_array(np.array(found, dtype=object), categorize=False) if found else np.empty(0, dtype="u8")
 
-    A text of one to four words is one shingle; a text without words has none.
+
+def shingles(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of the occurrence-labelled five-word shingles of ``words``, in text order.
+
+    One to four words are one shingle; no words give none.
     """
-    words = re.findall(r"\w+", (text or "").lower())
-    if not words:
-        return np.empty(0, dtype="u8")
-    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    count = max(1, len(words) - WORDS + 1)
+    if not len(hashes):
+        return hashes
+    count = max(1, len(hashes) - WORDS + 1)
     found = np.zeros(count, dtype="u8")
-    for i in range(min(WORDS, len(words))):
+    for i in range(min(WORDS, len(hashes))):
         found = mix(found + hashes[i : i + count])
     order = np.argsort(found, kind="stable")
     ordered = found[order]
@@ -78,52 +84,66 @@ def signatures(labelled: np.ndarray) -> np.ndarray:
     return found.view("i8")
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
-    """Aligned shingles over all shingles of both texts; 0 if that is under ``threshold``.
+def aligned_words(a: list[int], b: list[int], band: int) -> int:
+    """The most words that stand in the same order in both texts, each at most about ``band`` places further on in one.
 
-    Labelled shingles are unique in a text, so an alignment is a longest
-    increasing run of common ones.  Those further from the diagonal than the
-    unmatched shingles that ``threshold`` allows cannot be part of it.
+    The alignment of all starts of ``a`` with the start of ``b`` read so far is one
+    number, with a 0 bit where one more word of ``a`` aligns one more word.
+    Reading a word of ``b`` takes a few operations on that number.  Only the part of
+    ``a`` near the place in ``b`` is kept in it.
     """
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    matched, first, last, row = 0, 0, 0, 0
+    for start in range(0, len(b), band):
+        next_first, next_last = min(len(a), max(0, start - band)), min(len(a), start + 2 * band)
+        passed = next_first - first
+        matched += passed - (row & ((1 << passed) - 1)).bit_count()
+        row = row >> passed | ((1 << next_last - last) - 1) << last - next_first
+        first, last = next_first, next_last
+        places: dict[int, int] = {}
+        for i, word in enumerate(a[first:last]):
+            places[word] = places.get(word, 0) | 1 << i
+        inside = (1 << last - first) - 1
+        for word in b[start : start + band]:
+            hits = row & places.get(word, 0)
+            if hits:
+                row = (row + hits | row - hits) & inside
+    return matched + last - first - row.bit_count()
+
+
+def are_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether the aligned words are at least ``threshold`` of all words of both texts."""
     total = len(a) + len(b)
-    band = total * (1 - threshold) / (1 + threshold)
-    near = np.abs(at_a - at_b) <= band + 1
-    at_b = at_b[near][np.argsort(at_a[near])]
-    if not total or len(at_b) < threshold * (total - len(at_b)):
-        return 0.0
-    if (np.diff(at_b) > 0).all():
-        matched = len(at_b)
-    else:
-        ends: list[int] = []
-        for place in at_b.tolist():
-            i = bisect_left(ends, place)
-            ends[i : i + 1] = [place]
-        matched = len(ends)
-    similarity = matched / (total - matched)
-    return similarity if similarity >= threshold else 0.0
+    if min(len(a), len(b)) * (1 + threshold) < threshold * total:
+        return False
+    # aligned words are no further apart than the others that ``threshold`` allows
+    band = int(total * (1 - threshold) / (1 + threshold)) + 1
+    matched = aligned_words(a.tolist(), b.tolist(), band)
+    return matched >= threshold * (total - matched)
 
 
 class Block:
-    """An index from shingles to the texts of a block that hold them."""
+    """Texts, as ``words``, with an index from shingles to the texts that hold them."""
 
     def __init__(self, texts: list[np.ndarray], groups: list[int]):
         self.texts, self.groups = texts, np.array(groups)
-        self.sizes = np.array([*map(len, texts)])
-        shingle = np.concatenate(texts)
+        cut = [*map(shingles, texts)]
+        self.sizes = np.array([*map(len, cut)])
+        shingle = np.concatenate(cut)
         order = np.argsort(shingle, kind="stable")
         self.shingles, self.owners = shingle[order], np.repeat(np.arange(len(texts)), self.sizes)[order]
 
     def links(self, text: np.ndarray, group: int, threshold: float) -> Iterator[int]:
         """A similar text of every other group that has one; those groups become one with ``group``."""
-        starts = np.searchsorted(self.shingles, text, side="left")
-        counts = np.searchsorted(self.shingles, text, side="right") - starts
+        own = shingles(text)
+        starts = np.searchsorted(self.shingles, own, side="left")
+        counts = np.searchsorted(self.shingles, own, side="right") - starts
         ends = np.cumsum(counts)
         at = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
         common = np.bincount(self.owners[at], minlength=len(self.texts))
-        enough = common >= threshold * (self.sizes + len(text) - common)
-        for i in np.nonzero(enough & (self.groups != group))[0].tolist():
-            if self.groups[i] != group and aligned_similarity(text, self.texts[i], threshold):
+        enough = common >= COMMON_SHINGLES * (self.sizes + len(own) - common)
+        # the likeliest first: once one of a group is similar, the others need no alignment
+        for i in np.argsort(-common, kind="stable").tolist():
+            if enough[i] and self.groups[i] != group and are_similar(text, self.texts[i], threshold):
                 self.groups[self.groups == self.groups[i]] = group
                 yield i
 
@@ -137,13 +157,13 @@ def block_links(rows: Iterator[tuple], threshold: float) -> Iterator[tuple[int,
     for _, _, visits, node, root, text in rows:
         if not visits:
             nodes.append(node)
-            texts.append(shingles(text))
+            texts.append(words(text))
             groups.append(root)
             continue
         if not nodes:
             return
         block = block or Block(texts, groups)
-        yield from ((node, nodes[i]) for i in block.links(shingles(text), root, threshold))
+        yield from ((node, nodes[i]) for i in block.links(words(text), root, threshold))
     if nodes and block is None:
         block = Block(texts, groups)
         for i, text in enumerate(texts):
@@ -163,7 +183,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows without an id join the class of their text and are kept only where no
     row of the class has an id (``class_id`` is then null).  Repeated rows get equal results.
 
-    All similar texts that share a signature end up in one class.  Texts under
+    Similarity is the share of words that stand in the same order in both
+    texts, so 0.8 holds whenever at most a tenth of the words were changed,
+    left out or added.  All similar texts that share a signature, and
+    ``COMMON_SHINGLES`` of their shingles, end up in one class.  Texts under
     a signature are dealt over blocks of bounded size, and each block is
     compared within one task.  Where that leaves several classes under a
     signature, the texts outside the largest one visit the other blocks.
@@ -174,7 +197,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(text) for text in batch["text"]]
+            found = [shingles(words(text)) for text in batch["text"]]
             yield batch[["doc_id", "text_key"]].assign(size=[*map(len, found)], signatures=[*map(signatures, found)])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -206,7 +229,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     roots = connected_components(links)
     split = members.filter("blocks > 1")
     if not split.isEmpty():
-        visits = stored(block_visits(split, roots, bodies, threshold), "block-visits")
+        visits = stored(block_visits(split, roots, bodies), "block-visits")
         roots = connected_components(compare_blocks(visits, bodies, threshold).unionAll(roots.select("node", "root")))
     keys = texts.select("node", "text_key", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "text_key"))
@@ -220,7 +243,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def block_visits(members: DataFrame, roots: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+def block_visits(members: DataFrame, roots: DataFrame, bodies: DataFrame) -> DataFrame:
     """What is left to compare under signatures of several blocks, for ``compare_blocks``.
 
     Texts outside the largest class of a signature visit its other blocks, if
@@ -232,7 +255,7 @@ def block_visits(members: DataFrame, roots: DataFrame, bodies: DataFrame, thresh
     largest = classes.groupBy("signature").agg(F.max(F.struct("texts", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
     members = members.join(largest.filter("classes > 1"), "signature")
     outside = members.filter("root != largest")
-    reaching = can_be_similar(bodies.join(members.select("node").distinct(), "node", "left_semi"), threshold)
+    reaching = can_be_similar(bodies.join(members.select("node").distinct(), "node", "left_semi"))
     visits = (
         outside.join(reaching, "node", "left_semi")
         .withColumn("own", F.col("block")).drop("block")
@@ -242,18 +265,18 @@ def block_visits(members: DataFrame, roots: DataFrame, bodies: DataFrame, thresh
     return members.withColumn("visits", F.lit(False)).select(columns).unionAll(visits.withColumn("visits", F.lit(True)).select(columns))
 
 
-def can_be_similar(bodies: DataFrame, threshold: float) -> DataFrame:
-    """The nodes of ``bodies`` that share at least ``threshold`` of their shingles with other texts there."""
+def can_be_similar(bodies: DataFrame) -> DataFrame:
+    """The nodes of ``bodies`` that share at least ``COMMON_SHINGLES`` of their shingles with other texts there."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["node"]].assign(shingles=[shingles(text).view("i8") for text in batch["text"]])
+            yield batch[["node"]].assign(shingles=[shingles(words(text)).view("i8") for text in batch["text"]])
 
     single = bodies.mapInPandas(cut, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
     owners = single.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("texts"))
     alone = owners.filter("texts = 1").groupBy("node").agg(F.count("*").alias("alone"))
     sizes = single.groupBy("node").agg(F.count("*").alias("size"))
-    return sizes.join(alone, "node", "left").filter(F.col("size") - F.coalesce("alone", F.lit(0)) >= threshold * F.col("size")).select("node")
+    return sizes.join(alone, "node", "left").filter(F.col("size") - F.coalesce("alone", F.lit(0)) >= COMMON_SHINGLES * F.col("size")).select("node")
 
 
 def compare_blocks(members: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
@@ -283,12 +306,13 @@ def compare_blocks(members: DataFrame, bodies: DataFrame, threshold: float) -> D
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, once each, with their columns."""
     classes = near_duplicates(documents, threshold)
-    kept = stored(classes.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "kept-documents")
-    left = documents.withColumn("_text_key", text_key(F.col("text")))
-    left = left.join(kept.distinct(), (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    if not kept.groupBy("_id", "_key").count().filter("count > 1").isEmpty():  # repeated rows
-        left = left.dropDuplicates(["doc_id", "_text_key"])
-    return left.drop("_text_key")
+    kept = stored(classes.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")), "kept-documents")
+    # whole rows in one column, so that no name of theirs can clash
+    left = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
+    left = left.join(kept.distinct(), (F.col("key") == F.col("kept_key")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    if not kept.groupBy("kept_id", "kept_key").count().filter("count > 1").isEmpty():  # repeated rows
+        left = left.dropDuplicates(["id", "key"])
+    return left.select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
