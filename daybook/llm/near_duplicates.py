@@ -49,6 +49,20 @@ def words(text: str | None) -> np.ndarray:
     return pd.util.hash_array(np.array(found, dtype=object), categorize=False) if found else np.empty(0, dtype="u8")
 
 
+def tell_repeats_apart(values: np.ndarray) -> np.ndarray:
+    """``values`` in their order, changed where they have occurred before."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    starts = np.ones(len(values), dtype=bool)
+    starts[1:] = ordered[1:] != ordered[:-1]
+    if starts.all():
+        return values
+    place = np.arange(len(values))
+    occurrence = np.empty(len(values), dtype="u8")
+    occurrence[order] = place - np.maximum.accumulate(np.where(starts, place, 0))
+    return mix(values + occurrence * _SEEDS[0])
+
+
 def shingles(hashes: np.ndarray) -> np.ndarray:
     """Hashes of the occurrence-labelled five-word shingles of ``words``, in text order.
 
@@ -60,15 +74,7 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     found = np.zeros(count, dtype="u8")
     for i in range(min(WORDS, len(hashes))):
         found = mix(found + hashes[i : i + count])
-    order = np.argsort(found, kind="stable")
-    ordered = found[order]
-    starts = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    if not starts.all():
-        place = np.arange(count)
-        occurrence = np.empty(count, dtype="u8")
-        occurrence[order] = place - np.maximum.accumulate(np.where(starts, place, 0))
-        found = mix(found + occurrence * _SEEDS[0])
-    return found
+    return tell_repeats_apart(found)
 
 
 def signatures(labelled: np.ndarray) -> np.ndarray:
@@ -76,10 +82,12 @@ def signatures(labelled: np.ndarray) -> np.ndarray:
     if not len(labelled):
         return np.empty(0, dtype="i8")
     values = mix(labelled[None, :] * _SEEDS[:, None])
-    picked = min(PICKED, len(labelled))
-    smallest = np.sort(np.argpartition(values, picked - 1, axis=1)[:, :picked], axis=1)
+    smallest = []
+    for _ in range(min(PICKED, len(labelled))):
+        smallest.append(values.argmin(axis=1))
+        values[np.arange(SIGNATURES), smallest[-1]] = np.iinfo("u8").max
     found = _SEEDS.copy()
-    for column in smallest.T:
+    for column in np.sort(smallest, axis=0):
         found = mix(found * _MIX + labelled[column])
     return found.view("i8")
 
@@ -111,7 +119,7 @@ def aligned_words(a: list[int], b: list[int], band: int) -> int:
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
-    """Whether the aligned words are at least ``threshold`` of all words of both texts."""
+    """Whether the aligned words of two texts are at least ``threshold`` of all their words."""
     total = len(a) + len(b)
     if min(len(a), len(b)) * (1 + threshold) < threshold * total:
         return False
@@ -121,29 +129,55 @@ def are_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
     return matched >= threshold * (total - matched)
 
 
+def words_in_common_order(a: np.ndarray, b: np.ndarray) -> int:
+    """Words that the common ones of two texts' ``shingles`` align, 0 if those are not all in the same order.
+
+    A shingle adds the words by which it lies behind the one before it in both texts.
+    """
+    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    order = np.argsort(at_a)
+    further = np.minimum(np.diff(at_a[order]), np.diff(at_b[order]))
+    return WORDS + int(np.minimum(further, WORDS).sum()) if len(at_a) and (further > 0).all() else 0
+
+
+class Index:
+    """Which texts hold a value, for texts given as arrays of different values."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.sizes = np.array([*map(len, texts)])
+        values = np.concatenate(texts)
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners = values[order], np.repeat(np.arange(len(texts)), self.sizes)[order]
+
+    def resembling(self, text: np.ndarray, threshold: float) -> np.ndarray:
+        """For each text whether the values in common reach ``threshold`` of those of both."""
+        starts = np.searchsorted(self.values, text, side="left")
+        counts = np.searchsorted(self.values, text, side="right") - starts
+        ends = np.cumsum(counts)
+        at = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
+        common = np.bincount(self.owners[at], minlength=len(self.sizes))
+        return common >= threshold * (self.sizes + len(text) - common)
+
+
 class Block:
-    """Texts, as ``words``, with an index from shingles to the texts that hold them."""
+    """Texts, as ``words``, that are compared with each other or with visitors."""
 
     def __init__(self, texts: list[np.ndarray], groups: list[int]):
         self.texts, self.groups = texts, np.array(groups)
-        cut = [*map(shingles, texts)]
-        self.sizes = np.array([*map(len, cut)])
-        shingle = np.concatenate(cut)
-        order = np.argsort(shingle, kind="stable")
-        self.shingles, self.owners = shingle[order], np.repeat(np.arange(len(texts)), self.sizes)[order]
+        self.shingles = [*map(shingles, texts)]
+        self.by_shingle, self.by_word = Index(self.shingles), Index([*map(tell_repeats_apart, texts)])
 
     def links(self, text: np.ndarray, group: int, threshold: float) -> Iterator[int]:
         """A similar text of every other group that has one; those groups become one with ``group``."""
         own = shingles(text)
-        starts = np.searchsorted(self.shingles, own, side="left")
-        counts = np.searchsorted(self.shingles, own, side="right") - starts
-        ends = np.cumsum(counts)
-        at = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
-        common = np.bincount(self.owners[at], minlength=len(self.texts))
-        enough = common >= COMMON_SHINGLES * (self.sizes + len(own) - common)
-        # the likeliest first: once one of a group is similar, the others need no alignment
-        for i in np.argsort(-common, kind="stable").tolist():
-            if enough[i] and self.groups[i] != group and are_similar(text, self.texts[i], threshold):
+        possible = self.by_shingle.resembling(own, COMMON_SHINGLES) & (self.groups != group)
+        if possible.any():  # no more words can align than there are in common
+            possible &= self.by_word.resembling(tell_repeats_apart(text), threshold)
+        for i in np.nonzero(possible)[0].tolist():
+            if self.groups[i] == group:
+                continue
+            surely = min(words_in_common_order(own, self.shingles[i]), len(text))
+            if surely >= threshold * (len(text) + len(self.texts[i]) - surely) or are_similar(text, self.texts[i], threshold):
                 self.groups[self.groups == self.groups[i]] = group
                 yield i
 
