@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, documents, tables_dir)`` and returns a DataFrame;
 all but the last return the columns of ``documents``, and mixing adds the
-training position that packing keeps to.  ``run`` writes each stage's result as Parquet and gives it to the next one, so a lost executor
-costs at most the stage that is running.
+training position that packing keeps to.  ``run`` writes each stage's result as
+Parquet and gives it to the next one, so a lost executor costs at most the
+stage that is running.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.packing import pack_documents
 from daybook.llm.quality_classifier import quality_scores
 from daybook.llm.secrets import redact_live_secrets
-from daybook.llm.storage import read_table, stored
+from daybook.llm.storage import read_table
+from daybook.session import fresh_path, temporary_tables
+from daybook.sources.tables import remove_own_path
 
 LEAST_QUALITY = 0.5
 
@@ -60,8 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    documents = read_table(spark, tables_dir, "documents")
+    """Apply all stages to the ``documents`` table of a folder; only the last one's result stays in the scratch folder."""
+    documents, before = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        documents = stored(stage(spark, documents, tables_dir), name.replace(" ", "-"))
+        target = fresh_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            result = stage(spark, documents, tables_dir)
+            result.write.parquet(target)
+        if before:
+            remove_own_path(spark, before)
+        documents, before = spark.read.schema(result.schema).parquet(target), target
     return documents

@@ -19,6 +19,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from daybook.session import temporary_tables
 from daybook.sources.tables import write_table
 
 
@@ -64,13 +65,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.master:
         builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    result = job(spark, args.tables_dir, **settings)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    if args.table:
-        write_table(result, args.table)
-    if not args.out and not args.table:
-        result.show(args.show, truncate=False)
+    with temporary_tables(spark):
+        result = job(spark, args.tables_dir, **settings)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        if args.table:
+            write_table(result, args.table)
+        if not args.out and not args.table:
+            result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

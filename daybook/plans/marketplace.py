@@ -111,9 +111,8 @@ def ingest_market_events(
     keep = _dates_filter(dates)
     if keep is not None:
         events = events.where(keep)
-    if files_per_date:
-        events = spread_partitions(events, ["event_date"], files_per_date)
-    overwrite_partitions(events, target, ["event_date"])
+    spread = spread_partitions(events, ["event_date"], files_per_date) if files_per_date else events
+    overwrite_partitions(spread, target, ["event_date"])
     if dates is not None:
         _clear_missing_dates(events, target, dates, schemas.MARKET_EVENTS)
 

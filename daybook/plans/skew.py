@@ -203,11 +203,11 @@ def join_events_sample(
 ) -> DataFrame:
     """Event rows whose id is in ``sample_big``, joined with the chosen strategy.
 
-    For the broadcast strategy the sample is checkpointed first, so its size
-    check counts stored rows instead of scanning the events a second time.
+    The sample is stored first, so that Spark plans the join by its real size
+    and broadcasts a small one.  Only a sort-merge join needs no size.
     """
     sample = id_sample(events, "sample_big", seed)
-    if strategy == "broadcast":
+    if strategy != "sort_merge":
         sample = cut_lineage(sample)
     return join_with_strategy(events, sample, strategy, hot_keys, buckets).select(*EVENT_COLUMNS)
 

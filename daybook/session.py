@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "daybook.workspace"
+#: Folders made so far in each open ``temporary_tables`` block.
+_made: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())
 
 
 def local_session(app_name: str = "daybook", cores: str = "*", conf: dict[str, str] | None = None) -> SparkSession:
     """A local session with settings suited to small inputs (tests, laptops).
 
-    Checkpoint files of lineage cuts are removed once their DataFrames are
-    garbage collected; extra settings come from ``conf``.
+    Extra settings come from ``conf``.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -29,7 +33,6 @@ def local_session(app_name: str = "daybook", cores: str = "*", conf: dict[str, s
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
@@ -47,9 +50,7 @@ def scale_settings(input_bytes: int | None = None, partition_bytes: int = 256 *
     partitions); scans split files into ``partition_bytes`` pieces; broadcasts
     chosen by Spark stay small; streaming state lives in RocksDB, off the heap.
     Set these when the session starts (``SparkSession.builder.config``) or
-    at run time with ``apply_settings``; also start the cluster with
-    ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` so lineage-cut
-    files are removed once unused.
+    at run time with ``apply_settings``.
     """
     shuffle = 2000 if input_bytes is None else max(200, input_bytes // partition_bytes)
     return {
@@ -147,8 +148,32 @@ def stream_checkpoint(spark: SparkSession, target: str) -> str:
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root (staging, scratch tables)."""
-    return f"{checkpoint_root(spark)}/daybook/scratch/{name}-{uuid.uuid4().hex}"
+    """A new, unused folder under the checkpoint root (staging, scratch tables).
+
+    It stays until the end of the ``temporary_tables`` block that it is made in.
+    """
+    path = f"{checkpoint_root(spark)}/daybook/scratch/{name}-{uuid.uuid4().hex}"
+    for made in _made.get():
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that jobs keep between their steps, at the end of the block.
+
+    A job's result is lazy and may read such tables, so write it inside the block.
+    """
+    from daybook.sources.tables import remove_own_path
+
+    made: list[str] = []
+    token = _made.set((*_made.get(), made))
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            remove_own_path(spark, path)
 
 
 def cut_lineage(df):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from daybook import cli
 from daybook.plans import marketplace, skew
+from daybook.session import checkpoint_root
 from tests.conftest import tables_dir
 
 
@@ -25,6 +28,17 @@ def test_run_writes_the_result(spark, scratch):
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_tables_between_steps_are_deleted_after_the_result_is_written(spark, scratch):
+    def left():
+        return {path for path in Path(checkpoint_root(spark).removeprefix("file:")).glob("daybook/scratch/*")}
+
+    before = left()
+    skew.join_events_sample_job(spark, tables_dir("sf0.001"))
+    kept = left() - before
+    cli.main(["plans.skew.join_events_sample_job", tables_dir("sf0.001"), "--out", str(scratch / "cli-sample")])
+    assert kept and left() == before | kept
+
+
 def test_one_date_from_csv_into_kept_and_catalog_tables(spark, scratch):
     folder, target = scratch / "deliveries", str(scratch / "kept-events")
     lines = ["event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"]

@@ -106,3 +106,18 @@ def test_profile_has_the_declared_schema(spark):
 
     got = [(f.name, f.dataType) for f in profile.profile_tables_job(spark, SF).schema.fields]
     assert got == [(f.name, f.dataType) for f in schemas.PROFILE.fields]
+
+
+def test_the_sample_of_a_join_is_broadcast_by_its_own_size(spark):
+    """With a threshold between the sizes of the sample and of the events, planned without adaptive help."""
+    events = skew.read_city_events(spark, tables_dir("sf0.01"))
+    threshold, adaptive = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for strategy in ("auto", "salted"):
+            plan = plan_text(skew.join_events_sample(events, strategy))
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

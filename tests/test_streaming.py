@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.plans import marketplace, regions, skew
 from daybook.streaming import queries as streaming
+from daybook.streaming.sinks import KeyedTableSink
 from tests.conftest import tables_dir
 
 SF = tables_dir("sf0.01")
@@ -121,3 +122,18 @@ def test_stream_jobs_rerun_to_the_same_table(spark):
     for job in (streaming.stream_city_event_counts_job, streaming.stream_region_user_counts_job):
         first = rows_of(job(spark, tables_dir("sf0.001")))
         assert rows_of(job(spark, tables_dir("sf0.001"))) == first
+
+
+def test_a_batch_is_computed_once(spark, scratch):
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        rows_seen.add(1)
+        return n
+
+    sink = KeyedTableSink(str(scratch / "once"), str(scratch / "once-staging"), ["day", "id"], ["day"], buckets=2)
+    for batch in range(2):
+        sink(spark.range(10).select(F.lit("d").alias("day"), "id", counted(F.col("id") + batch).alias("total")), batch)
+    assert rows_seen.value == 20
+    assert [r.total for r in sink.read(spark, "id long, total long, day string, _bucket int").orderBy("id").collect()] == list(range(1, 11))
