@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from daybook.llm.storage import read_table, share_code, stored
 DOUBT = 1e-9
 #: Room for rounding in the bounds that exclude pairs.
 SLACK = 1e-7
+#: Vectors of a block, in bytes, and pairs whose products are held at once.
+BLOCK_BYTES, PAIRS = 32 * 1024 * 1024, 1 << 21
 
 
 def unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +101,7 @@ def spanning_links(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
             return root
 
 
-def link_embeddings(vectors: DataFrame, threshold: float = 0.95, block: int = 2048) -> DataFrame:
+def link_embeddings(vectors: DataFrame, threshold: float = 0.95, block: int | None = None) -> DataFrame:
     """Links between vectors whose cosine reaches ``threshold``, summed up per vector.
 
     ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of numbers).  Result,
@@ -108,8 +111,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, block: int = 20
 
     Null, empty and zero vectors and those with null or non-finite components
     link with nothing, nor do vectors of different length.  Equal vectors are
-    compared once.  A tile holds two blocks of about ``block`` vectors; tiles
-    whose first coordinates are too far apart are never made.  Work still grows
+    compared once.  A tile holds two blocks of about ``block`` vectors (by default
+    ``BLOCK_BYTES``, less where that leaves cores idle); tiles whose first coordinates are too far apart are never made.  Work still grows
     with the square of the number of different vectors.
     """
     spark = vectors.sparkSession
@@ -134,8 +137,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, block: int = 20
             yield batch.assign(angle=np.arccos(np.clip(first, -1, 1)))
 
     placed = stored(distinct.mapInPandas(angles, "key binary, copies long, first_id long, vector binary, node long, angle double"), "placed-vectors")
-    count = placed.count()
-    parts = -(-count // block)
+    count, size = placed.agg(F.count("*"), F.coalesce(F.max(F.length("vector")), F.lit(1))).first()
+    # few large blocks copy each vector to few tiles; this many give every core several tiles
+    least_parts = ceil(sqrt(8 * spark.sparkContext.defaultParallelism))
+    parts = ceil(count / block) if block else max(ceil(count * size / BLOCK_BYTES), min(least_parts, ceil(count / 2048)))
     cuts = placed.approxQuantile("angle", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
     cuts = sorted(set(cuts))
     reach = float(np.arccos(min(1.0, threshold))) + SLACK
@@ -161,8 +166,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, block: int = 20
             left, right = np.nonzero(is_left)[0], np.nonzero(is_left if diagonal else ~is_left)[0]
             copies, node = same["copies"].to_numpy(), same["node"].to_numpy()
             links, root = np.zeros(len(same), dtype="i8"), np.arange(len(same))
-            for start in range(0, len(left), 512):
-                some = left[start : start + 512]
+            strip = max(1, PAIRS // max(1, len(right)))
+            for start in range(0, len(left), strip):
+                some = left[start : start + strip]
                 a, b = close_pairs(turned[some], turned[right], (given[some], given[right]), threshold)
                 a, b = some[a], right[b]
                 a, b = a[a != b], b[a != b]
