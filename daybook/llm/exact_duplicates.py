@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.storage import read_table, share_code, stored
+from daybook.sources.tables import shuffle_partitions
 
 MIB = 1024 * 1024
 #: Most buckets of the first split; larger ones are split further.
@@ -91,8 +92,8 @@ def text_owners(texts: DataFrame, table_bytes: int) -> DataFrame:
             yield pd.DataFrame({"holder": batch["holder"], "owner": [table.setdefault(t, h) for t, h in zip(batch["text"], batch["holder"], strict=True)]})
 
     size = texts.agg(F.sum("size")).first()[0] or 0
-    # several buckets a table, so that few of them need another split
-    buckets = min(FIRST_BUCKETS, 4 * size // table_bytes + 1)
+    # several buckets a table, so that few of them need another split, and a task for every core
+    buckets = max(shuffle_partitions(texts.sparkSession), min(FIRST_BUCKETS, 4 * size // table_bytes))
     pending = texts.withColumn("bucket", F.pmod("hash", F.lit(buckets)).cast("int"))
     found = []
     while True:
