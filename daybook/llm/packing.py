@@ -14,6 +14,8 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby, islice
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.storage import read_table, share_code, stored
+from daybook.sources.tables import shuffle_partitions
 
 #: How byte-level BPE splits texts into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,8 +40,10 @@ QUERY_TOKENS = 16
 SHARD_TOKENS, SHARD_TOKEN_DOCUMENTS = 3, 50
 #: Equal parts of the training whose documents are packed apart.
 STRETCHES = 32
-#: Bits of a sequence_id below its stretch.
-STRETCH_BITS = 53
+#: Bits of a sequence_id below its stretch: 25 for the partition and 33 for the sequences in it.
+STRETCH_BITS = 58
+#: Token ids that a task packs, in many shards.
+PARTITION_BYTES = 128 * 1024 * 1024
 
 
 class Vocabulary:
@@ -132,7 +137,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     ``shard`` documents is short and needs padding.  Rows are packed one by one
     whatever their doc_id.
 
-    ``position`` names a column with training positions from 0 to 1 (null counts
+    Only the ``QUERY_TOKENS`` rarest tokens of a seed are looked up.  ``position`` names a column with training positions from 0 to 1 (null counts
     as 0).  Then no sequence mixes documents of different ``STRETCHES`` of the
     training, sequences of earlier stretches have smaller ids, and the last
     sequence of each stretch in a shard is short too.
@@ -176,7 +181,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
 
     # at most one row for each token of the vocabulary reaches the driver
     frequency = rests.select("ids").mapInPandas(count, "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents")).toPandas()
-    total = rests.count()
+    total, size = rests.agg(F.count("*"), F.coalesce(F.sum(F.length("ids")), F.lit(0))).first()
+    # by bytes on a large corpus; on a small one as many as have a shard to fill, up to the session's usual number
+    partitions = max(1, size // PARTITION_BYTES, min(shuffle_partitions(spark), total // shard))
     known = vocabulary(definition.value)
     counts = np.zeros(known.encoding.n_vocab)
     counts[frequency["token"]] = frequency["documents"]
@@ -195,27 +202,25 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
             yield batch.assign(route=keys)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["piece"]), *batches]).sort_values("piece")
-        if not len(rows):
-            return
-        for part, near in rows.groupby("stretch"):
-            texts = [np.frombuffer(ids, dtype=type_) for ids in near["ids"]]
-            first = (int(part) << STRETCH_BITS) + (TaskContext.get().partitionId() << 33)
-            packed = [
-                (i, begin, length, checksum(texts[i][begin : begin + length]), texts[i][begin : begin + length].tobytes() if with_ids else None, first + 2 * number, offset)
-                for i, begin, length, number, offset in fill_windows(texts, rarity.value, window)
-            ]
-            found = pd.DataFrame(packed, columns=["row", "begin", "length", "ids_crc32", "ids", "sequence_id", "offset"])
-            own = near.iloc[found["row"]].reset_index(drop=True)
-            yield found.assign(doc_id=own["doc_id"], start=own["start"].astype("i8") + found["begin"], doc_tokens=own["doc_tokens"])[
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"]
-            ]
+        """Packs the documents of a partition shard by shard, holding one shard at a time."""
+        rows = (row for batch in batches for row in batch[["stretch", "doc_id", "start", "doc_tokens", "ids"]].itertuples(index=False, name=None))
+        first = TaskContext.get().partitionId() << 33
+        for part, near in groupby(rows, key=itemgetter(0)):
+            while documents := [*islice(near, shard)]:
+                texts = [np.frombuffer(ids, dtype=type_) for *_, ids in documents]
+                packed, number = [], 0
+                for i, begin, length, number, offset in fill_windows(texts, rarity.value, window):
+                    _, doc_id, start, doc_tokens, _ = documents[i]
+                    ids = texts[i][begin : begin + length]
+                    packed.append((doc_id, start + begin, length, checksum(ids), doc_tokens, ids.tobytes() if with_ids else None, (part << STRETCH_BITS) + first + 2 * number, offset))
+                yield pd.DataFrame(packed, columns=[*columns, "sequence_id", "offset"])
+                first += 2 * (number + 1)
 
     base = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
     packed = (
         rests.select("piece", "doc_id", "start", "doc_tokens", "ids", "stretch")
         .mapInPandas(route, f"piece long, doc_id {id_type}, start long, doc_tokens long, ids binary, stretch long, route long")
-        .repartitionByRange(max(1, -(-total // shard)), "stretch", "route", "piece")
+        .repartitionByRange(partitions, "stretch", "route", "piece").sortWithinPartitions("stretch", "route", "piece")
         .mapInPandas(pack, base + ", sequence_id long, offset long")
     )
     number = F.shiftleft("stretch", STRETCH_BITS) + 2 * F.col("piece") + 1
