@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.storage import read_table, share_code
+from daybook.sources.tables import shuffle_partitions
 
 #: White space at which texts are cut; every pre-tokeniser here ends words there.
 BLANKS = "\t\n\r"
@@ -176,9 +177,8 @@ def join(first: ChunkMap, second: ChunkMap, counts: WordCounts) -> ChunkMap:
     return ChunkMap(first.head, first.tokens + counts[first.tail + second.head] + second.tokens, second.tail)
 
 
-def text_tokens(chunks: list[str], counts: WordCounts) -> int:
-    """Tokens of the text that the chunks make up."""
-    whole = compose([chunk_map(chunk, counts) for chunk in chunks], counts)
+def total_tokens(whole: ChunkMap, counts: WordCounts) -> int:
+    """Tokens of a text from the map of all its chunks."""
     return counts[whole.head] + whole.tokens + counts[whole.tail or ""]
 
 
@@ -186,27 +186,48 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk_chars: int = 1
     """Add ``n_tokens`` to (doc_id, text): what the tokenizer gives for the whole text.
 
     ``tokenizer_file`` is a JSON definition of a BPE whose words end at white
-    space.  Texts are cut into chunks of ``chunk_chars``, whose maps are composed.
+    space.  Longer texts than ``chunk_chars`` are cut into chunks of that size,
+    which are mapped in tasks of their own; only the short maps come together again.
     Null and empty texts have no tokens.  Result: ``doc_id, n_bytes, n_tokens``.
     """
-    share_code(documents.sparkSession)
+    spark = documents.sparkSession
+    share_code(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        definition = spark.sparkContext.broadcast(file.read())
+
+    def count_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = word_counts(definition.value)
+        for batch in batches:
+            yield batch[["doc_id", "n_bytes"]].assign(n_tokens=[total_tokens(chunk_map(text, counts), counts) for text in batch["text"]])
 
     def map_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = word_counts(definition.value)
         for batch in batches:
-            tokens = [text_tokens(list(chunks), counts) for chunks in batch["chunks"]]
-            yield batch[["doc_id", "n_bytes"]].assign(n_tokens=tokens)
+            maps = pd.DataFrame([chunk_map(chunk, counts) for chunk in batch.pop("chunk")], columns=ChunkMap._fields, index=batch.index)
+            yield pd.concat([batch, maps], axis=1)
 
+    def compose_text(chunks: pd.DataFrame) -> pd.DataFrame:
+        counts = word_counts(definition.value)
+        chunks = chunks.sort_values("at")
+        maps = [ChunkMap(head, tokens, tail) for head, tokens, tail in zip(chunks["head"], chunks["tokens"], chunks["tail"], strict=True)]
+        return chunks[["doc_id", "n_bytes"]].head(1).assign(n_tokens=total_tokens(compose(maps, counts), counts))
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    counted = f"doc_id {id_type}, n_bytes long, n_tokens long"
     text = F.coalesce(F.col("text"), F.lit(""))
-    starts = F.sequence(F.lit(0), F.floor(F.length(text) / chunk_chars).cast("int"))
-    chunks = F.when(F.length(text) <= chunk_chars, F.array(text)).otherwise(
-        F.transform(starts, lambda i: F.substring(text, i * chunk_chars + 1, F.lit(chunk_chars)))
+    rows = documents.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
+    short = rows.filter(F.length("text") <= chunk_chars).mapInPandas(count_short, counted)
+    starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars).cast("int"))
+    chunks = F.transform(starts, lambda i: F.substring("text", i * chunk_chars + 1, F.lit(chunk_chars)))
+    long = (
+        rows.filter(F.length("text") > chunk_chars)
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("row", "doc_id", "n_bytes", F.posexplode(chunks).alias("at", "chunk"))
+        .repartition(shuffle_partitions(spark))
+        .mapInPandas(map_chunks, f"row long, doc_id {id_type}, n_bytes long, at int, head string, tokens long, tail string")
+        .groupBy("row").applyInPandas(compose_text, counted)
     )
-    rows = documents.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), chunks.alias("chunks"))
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(map_chunks, f"doc_id {id_type}, n_bytes long, n_tokens long")
+    return short.unionAll(long)
 
 
 def token_counts_query(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
