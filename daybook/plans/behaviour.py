@@ -1,7 +1,6 @@
-"""What customers do: products viewed together, visits that end in a purchase, buyers that return.
+"""What customers do: sessions, products viewed together, visits that end in a purchase, buyers that return.
 
-All functions take market events (``marketplace.to_market_events``) and treat
-repeated rows as one.  The ``*_SQL`` constants state the same results in plain
+All functions take market events (``marketplace.to_market_events``).  The ``*_SQL`` constants state the same results in plain
 SQL over the raw table.
 """
 
@@ -10,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook import schemas
+from daybook.functions.expressions import exact_sum
+from daybook.operators.ranks import fifth_score
 from daybook.plans.marketplace import PARSED_EVENTS_SQL, read_shop_events, to_market_events
+from daybook.session import cut_lineage, table_path
+from daybook.sources.files import read_partitioned
+from daybook.sources.tables import spread_partitions
 
 
 def event_is(event_type: str) -> Column:
@@ -176,3 +181,155 @@ SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, c
        count(*) / any_value(cohort_size) AS retention
 FROM bought JOIN cohort USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- shopping sessions
+
+
+def shop_sessions(events: DataFrame) -> DataFrame:
+    """One row per session and customer, with its times, activity, revenue and first product.
+
+    Rows without a session or a readable time are left out.  Repeated rows
+    count each time.  Of several products at the first moment, the smallest opens the session.
+    """
+    bought = event_is("purchase")
+    first = F.min(F.struct("event_time", "product_id"))
+    sessions = events.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull()).groupBy("user_session", "user_id").agg(
+        first["event_time"].alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        first["product_id"].alias("entry_product_id"),
+        F.count_if(event_is("view")).alias("views"),
+        F.count_if(event_is("cart")).alias("carts"),
+        F.count_if(bought).alias("purchases"),
+        F.count_distinct("product_id").alias("products"),
+        F.coalesce(exact_sum(F.when(bought, F.col("price"))), F.lit(0.0)).alias("revenue"),
+    )
+    return sessions.withColumn("session_date", F.to_date("started_at")).select(schemas.SHOP_SESSIONS.fieldNames())
+
+
+def shop_sessions_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the session table at ``target``, partitioned by ``session_date``, and return it.
+
+    The whole table is replaced, because a late event can move a session to an earlier day.
+    """
+    target = target or table_path(spark, tables_dir, "shop_sessions")
+    sessions = cut_lineage(shop_sessions(read_events(spark, tables_dir)))
+    spread_partitions(sessions, ["session_date"]).write.mode("overwrite").partitionBy("session_date").parquet(target)
+    return read_partitioned(spark, target, schemas.SHOP_SESSIONS).select(schemas.SHOP_SESSIONS.fieldNames())
+
+
+SHOP_SESSIONS_SQL = PARSED_EVENTS_SQL + """
+SELECT user_session, user_id, CAST(min(ts) AS DATE) AS session_date, min(ts) AS started_at, max(ts) AS ended_at,
+       arg_min(product_id, (ts, product_id)) AS entry_product_id,
+       count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'cart') AS carts,
+       count(*) FILTER (event_type = 'purchase') AS purchases, count(DISTINCT product_id) AS products,
+       coalesce(CAST(sum(CAST(price AS DECIMAL(38, 10))) FILTER (event_type = 'purchase') AS DOUBLE), 0) AS revenue
+FROM ev WHERE ts IS NOT NULL AND user_session IS NOT NULL GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- customers to address
+
+
+def customer_segments(events: DataFrame) -> DataFrame:
+    """Every buyer's last purchase, number of purchases and spending, each scored from 1 to 5 against all buyers.
+
+    A score is the fifth of the buyers that the value stands in; equal values
+    share a score.  Prices are rounded to cents before they are added.
+    """
+    buyers = cut_lineage(
+        events.where(event_is("purchase") & F.col("event_time").isNotNull()).groupBy("user_id").agg(
+            F.to_date(F.max("event_time")).alias("last_purchase"),
+            F.count("*").alias("purchases"),
+            F.coalesce(exact_sum(F.round("price", 2)), F.lit(0.0)).alias("spent"),
+        )
+    )
+    rows = buyers.count()
+    return buyers.withColumns({
+        "recency_score": fifth_score(buyers, "last_purchase", rows),
+        "frequency_score": fifth_score(buyers, "purchases", rows),
+        "spending_score": fifth_score(buyers, "spent", rows),
+    })
+
+
+def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer scored by recency, frequency and spending against all others."""
+    return customer_segments(read_events(spark, tables_dir))
+
+
+CUSTOMER_SEGMENTS_SQL = PARSED_EVENTS_SQL + """
+, buyers AS (
+  SELECT user_id, CAST(max(ts) AS DATE) AS last_purchase, count(*) AS purchases,
+         coalesce(CAST(sum(CAST(round(price, 2) AS DECIMAL(38, 10))) AS DOUBLE), 0) AS spent
+  FROM ev WHERE event_type = 'purchase' AND ts IS NOT NULL GROUP BY 1
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS spending_score
+FROM buyers
+"""
+
+
+# ---------------------------------------------------------------- prices over time
+
+
+def product_price_history(events: DataFrame) -> DataFrame:
+    """Periods in which a product's lowest daily price stayed the same, and the price before.
+
+    Days without a priced event do not end a period.  Events are reduced to a row per
+    product and day before the windows, so a popular product is no large task.
+    """
+    daily = events.where(F.col("event_date").isNotNull() & (F.col("price") > 0)).groupBy("product_id", "event_date").agg(F.min("price").alias("price"))
+    by_day = Window.partitionBy("product_id").orderBy("event_date")
+    before = F.lag("price").over(by_day)
+    changes = daily.withColumns({
+        "previous_price": before, "starts": before.isNull() | (before != F.col("price")),
+        "day_before": F.lag("event_date").over(by_day), "last_day": F.max("event_date").over(Window.partitionBy("product_id")),
+    }).where("starts")
+    last = F.coalesce(F.lead("day_before").over(by_day), "last_day")
+    return changes.select("product_id", F.col("event_date").alias("first_date"), last.alias("last_date"), "price", "previous_price")
+
+
+def product_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the periods between changes of its lowest daily price."""
+    return product_price_history(read_events(spark, tables_dir))
+
+
+PRODUCT_PRICE_HISTORY_SQL = PARSED_EVENTS_SQL + """
+, daily AS (SELECT product_id, CAST(ts AS DATE) AS day, min(price) AS price FROM ev WHERE ts IS NOT NULL AND price > 0 GROUP BY 1, 2),
+run AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day) - row_number() OVER (PARTITION BY product_id, price ORDER BY day) AS g
+  FROM daily
+), period AS (SELECT product_id, min(day) AS first_date, max(day) AS last_date, price FROM run GROUP BY product_id, price, g)
+SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY first_date) AS previous_price FROM period
+"""
+
+
+# ---------------------------------------------------------------- weekly interest
+
+
+def weekly_category_views(events: DataFrame) -> DataFrame:
+    """Views per ISO week and category, the most viewed first within each week.
+
+    Result: ``week_start`` (the Monday), ``iso_year, iso_week, category_code,
+    view_count``.  Rows without a readable time are left out; a NULL category is one group.
+    """
+    monday = F.trunc("event_date", "week").alias("week_start")
+    views = events.where(event_is("view") & F.col("event_date").isNotNull())
+    counted = views.groupBy(monday, "category_code").agg(F.count("*").alias("view_count"))
+    year = F.date_part(F.lit("YEAROFWEEK"), "week_start").cast("int")
+    return counted.select(
+        "week_start", year.alias("iso_year"), F.weekofyear("week_start").alias("iso_week"), "category_code", "view_count"
+    ).orderBy("week_start", F.desc("view_count"))
+
+
+def weekly_category_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories ranked by views within each ISO week."""
+    return weekly_category_views(read_events(spark, tables_dir))
+
+
+WEEKLY_CATEGORY_VIEWS_SQL = PARSED_EVENTS_SQL + """
+SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(week(ts) AS INTEGER) AS iso_week,
+       category_code, count(*) AS view_count
+FROM ev WHERE event_type = 'view' AND ts IS NOT NULL GROUP BY ALL ORDER BY 1, 5 DESC
+"""

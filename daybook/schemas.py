@@ -57,6 +57,21 @@ EVENT_TYPES_DAILY = _struct(
     ("distinct_customer_count", LongType()),
 )
 
+# One row per shopping session and customer, partitioned by session_date.
+SHOP_SESSIONS = _struct(
+    ("user_session", StringType()),
+    ("user_id", LongType()),
+    ("session_date", DateType()),
+    ("started_at", TimestampNTZType()),
+    ("ended_at", TimestampNTZType()),
+    ("entry_product_id", LongType()),
+    ("views", LongType()),
+    ("carts", LongType()),
+    ("purchases", LongType()),
+    ("products", LongType()),
+    ("revenue", DoubleType()),
+)
+
 # Raw song rows as in the source CSV.
 TRACKS_RAW = _struct(
     ("track_id", StringType()),

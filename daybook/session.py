@@ -9,10 +9,13 @@ when that is unset, the session's warehouse directory.
 from __future__ import annotations
 
 import hashlib
+import shutil
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -185,3 +188,12 @@ def cut_lineage(df):
     path = fresh_path(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the executors, once a session, for jobs that run Python there."""
+    context = spark.sparkContext
+    if not any(Path(name).name == "daybook_code.zip" for name in context._python_includes):
+        package = Path(__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="daybook-code-")) / "daybook_code"
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))

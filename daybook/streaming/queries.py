@@ -6,6 +6,7 @@
   rows included; no day is ever closed, so there is no watermark.
 * ``stream_region_user_counts``: per-user counts of regional call lines.
 * ``stream_city_event_counts``: running counts per city.
+* ``stream_open_carts``: products that customers left in their carts.
 
 Distinct customers cannot be counted by a streaming aggregate directly, so
 ``stream_event_types_daily`` keeps rows per (day, category, type, user) as
@@ -19,13 +20,13 @@ returned ``StreamingQuery`` stops it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook import schemas
-from daybook.plans.marketplace import read_market_events, to_market_events
+from daybook.plans.marketplace import PARSED_EVENTS_SQL, read_market_events, to_market_events
 from daybook.plans.regions import daily_files, read_call_files, typed_lines
 from daybook.session import stream_checkpoint, table_path
 from daybook.sources.tables import one_task_per_partition, overwrite_partitions
@@ -178,3 +179,45 @@ def stream_city_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
     events = arriving_files(spark, tables_dir, schemas.CITY_EVENTS, "city_events.parquet")
     stream_city_event_counts(events, target, stream_checkpoint(spark, target))
     return spark.read.schema("city string, event_count long").parquet(target).select("city", "event_count")
+
+
+OPEN_CARTS_DDL = "user_id long, product_id long, carted_at timestamp_ntz"
+
+
+def stream_open_carts(raw_stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``target`` to the products still in carts: ``user_id, product_id, carted_at, closed_at``.
+
+    The state of a customer and product is the latest time it was put in the cart and the
+    latest time it was taken out or bought.  So neither repeated rows nor their order matter,
+    and a late row can still close an entry.
+    """
+
+    def latest(*event_types: str) -> Column:
+        return F.max(F.when(F.col("event_type").isin(*event_types), F.col("event_time")))
+
+    carts = (
+        to_market_events(raw_stream)
+        .where(F.col("event_type").isin("cart", "remove_from_cart", "purchase") & F.col("event_time").isNotNull())
+        .groupBy("user_id", "product_id")
+        .agg(latest("cart").alias("carted_at"), latest("remove_from_cart", "purchase").alias("closed_at"))
+    )
+    still_open = F.col("carted_at").isNotNull() & (F.col("closed_at").isNull() | (F.col("closed_at") < F.col("carted_at")))
+    sink = KeyedTableSink(target, f"{checkpoint}/staging", ["user_id", "product_id"], keep=still_open)
+    writer = carts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return _run(writer, trigger)
+
+
+def stream_open_carts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in customers' carts, kept current as marketplace rows stream in."""
+    target = table_path(spark, tables_dir, "stream_open_carts", follows_arrivals=True)
+    raw = arriving_files(spark, tables_dir, schemas.SHOP_EVENTS, "shop_events.parquet")
+    stream_open_carts(raw, target, stream_checkpoint(spark, target))
+    return spark.read.schema(OPEN_CARTS_DDL).parquet(target).select("user_id", "product_id", "carted_at")
+
+
+OPEN_CARTS_SQL = PARSED_EVENTS_SQL + """
+SELECT user_id, product_id, max(ts) AS carted_at FROM ev c
+WHERE event_type = 'cart' AND ts IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ev e WHERE e.event_type IN ('remove_from_cart', 'purchase') AND e.user_id = c.user_id AND e.product_id = c.product_id AND e.ts >= c.ts)
+GROUP BY 1, 2
+"""

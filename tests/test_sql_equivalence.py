@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from daybook.plans import behaviour, charts, deliveries, marketplace, orders, regions, skew
+from daybook.streaming import queries
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -80,6 +81,11 @@ MORE_CASES = [
     (behaviour.related_products_job, behaviour.RELATED_PRODUCTS_SQL),
     (behaviour.category_funnel_daily_job, behaviour.CATEGORY_FUNNEL_DAILY_SQL),
     (behaviour.customer_retention_job, behaviour.CUSTOMER_RETENTION_SQL),
+    (behaviour.customer_segments_job, behaviour.CUSTOMER_SEGMENTS_SQL),
+    (behaviour.shop_sessions_job, behaviour.SHOP_SESSIONS_SQL),
+    (behaviour.product_price_history_job, behaviour.PRODUCT_PRICE_HISTORY_SQL),
+    (behaviour.weekly_category_views_job, behaviour.WEEKLY_CATEGORY_VIEWS_SQL),
+    (queries.stream_open_carts_job, queries.OPEN_CARTS_SQL),
     (charts.artist_catalogue_job, charts.ARTIST_CATALOGUE_SQL),
     (deliveries.load_event_csv_job, deliveries.LOAD_EVENT_CSV_SQL),
     (deliveries.load_track_csv_job, deliveries.LOAD_TRACK_CSV_SQL),

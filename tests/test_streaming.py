@@ -137,3 +137,19 @@ def test_a_batch_is_computed_once(spark, scratch):
         sink(spark.range(10).select(F.lit("d").alias("day"), "id", counted(F.col("id") + batch).alias("total")), batch)
     assert rows_seen.value == 20
     assert [r.total for r in sink.read(spark, "id long, total long, day string, _bucket int").orderBy("id").collect()] == list(range(1, 11))
+
+
+def test_carts_are_emptied_by_late_rows_after_a_restart(spark, scratch):
+    def arrive(n, rows):
+        rows = [(f"2019-10-05 {time}:00 UTC", kind, product, 1, None, None, 1.0, user, None) for time, kind, user, product in rows]
+        spark.createDataFrame(rows, schemas.SHOP_EVENTS).coalesce(1).write.parquet(f"{scratch}/carts/arrival={n}")
+        stream = streaming.arriving_files(spark, f"{scratch}/carts", schemas.SHOP_EVENTS, "*.parquet")
+        streaming.stream_open_carts(stream, f"{scratch}/open-carts", f"{scratch}/open-carts-ck")
+        table = spark.read.schema(streaming.OPEN_CARTS_DDL).parquet(f"{scratch}/open-carts")
+        return sorted((r.user_id, r.product_id, f"{r.carted_at:%H:%M}") for r in table.collect())
+
+    assert arrive(1, [("10:00", "cart", 1, 1), ("10:00", "cart", 1, 2), ("10:00", "purchase", 1, 2), ("09:00", "view", 3, 3)]) == [(1, 1, "10:00")]
+    # the only row of its part of the table leaves with the purchase
+    assert arrive(2, [("10:05", "purchase", 1, 1)]) == []
+    assert arrive(3, [("11:00", "cart", 1, 1), ("11:00", "cart", 1, 1), ("12:00", "cart", 2, 1)]) == [(1, 1, "11:00"), (2, 1, "12:00")]
+    assert arrive(4, [("11:30", "remove_from_cart", 2, 1), ("11:00", "remove_from_cart", 1, 1)]) == [(2, 1, "12:00")]
