@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import read_table, share_code, stored
+from daybook.llm.storage import read_table, stored
+from daybook.session import share_code
 from daybook.sources.tables import shuffle_partitions
 
 MIB = 1024 * 1024

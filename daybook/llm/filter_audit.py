@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import read_table, share_code, stored
+from daybook.llm.storage import read_table, stored
+from daybook.session import share_code
 
 #: A: short; B: repetitive; C: many capitals; D: symbols; E: repeats an earlier document.
 FILTERS = "ABCDE"

@@ -1,15 +1,16 @@
 """Licence notices found through a positional index of rare words.
 
-Each notice is a template.  The corpus says how rare the templates' words are.
-Only the rarest words of a template are looked up in a document; where all of
-them stand at the template's distances, the words in between are compared.
+Each notice is a template with a key phrase.  The index lists where each word stands in the key
+phrases.  A document looks up its own rarest licence words there: as many as any
+phrase that it could hold needs.  Where a second rare word of the phrase stands at the right
+distance, the whole phrase is compared.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,32 +23,68 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A notice: its label, the phrase that must stand there, and the words around it that add to the score."""
+    """A notice: its label, the key phrase that must stand there, and the text around it that adds to the score."""
 
     label: str
     phrase: str
-    before: str = ""
-    after: str = ""
+    text: str = ""
+
+    def key_words(self) -> list[str]:
+        return self.phrase.split()
+
+    def words(self) -> list[str]:
+        return [word for word in re.split(BREAKS, self.text.lower()) if word] or self.key_words()
+
+    def key_start(self) -> int:
+        """Where the key phrase begins in the text."""
+        words, key = self.words(), self.key_words()
+        return next(i for i in range(len(words)) if words[i : i + len(key)] == key)
 
 
 BASE = (
-    Template("gpl", "gnu general public license"),
-    Template("apache", "apache license", before="licensed under the", after="version 2 0"),
+    Template("gpl", "gnu general public license", """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
+    Template("apache", "apache license", """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License."""),
     Template("cc-by", "cc by"),
-    Template("mit", "mit license", before="under the"),
+    Template("mit", "mit license", "This project is licensed under the MIT License"),
 )
+#: Wordings of well-known public licences.
 MORE = (
-    Template("lgpl", "gnu lesser general public license"),
-    Template("agpl", "gnu affero general public license"),
-    Template("mpl", "mozilla public license"),
+    Template("lgpl", "gnu lesser general public license", """
+        This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+        as published by the Free Software Foundation"""),
+    Template("agpl", "gnu affero general public license", """
+        it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"""),
+    Template("mpl", "mozilla public license", """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed
+        with this file, You can obtain one at"""),
+    Template("epl", "eclipse public license", """
+        This program and the accompanying materials are made available under the terms of the Eclipse Public License"""),
     Template("cc-by-nc", "cc by nc"),
     Template("cc-by-sa", "cc by sa"),
-    Template("bsd", "redistribution and use in source and binary forms", after="with or without modification are permitted"),
-    Template("mit", "permission is hereby granted free of charge", after="to any person obtaining a copy"),
+    Template("cc0", "cc0 1 0 universal"),
+    Template("bsd", "redistribution and use in source and binary forms", """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer."""),
+    Template("mit", "permission is hereby granted free of charge", """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""),
+    Template("isc", "permission to use copy modify and or distribute this software", """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""),
+    Template("zlib", "this software is provided as is without any express or implied warranty", """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for
+        any damages arising from the use of this software."""),
+    Template("unlicense", "free and unencumbered software released into the public domain", """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+        compile, sell, or distribute this software"""),
+    Template("boost", "boost software license", "Distributed under the Boost Software License, Version 1.0."),
     Template("apache", "www apache org licenses license 2 0"),
 )
-#: Words looked up for each template.
-RARE_WORDS = 2
 
 
 def words_of(text: Column) -> Column:
@@ -70,33 +107,13 @@ def word_rarity(documents: DataFrame, templates: tuple[Template, ...]) -> dict[s
     return {word: math.log((count.get("", 0) + 1) / (count.get(word, 0) + 1)) for word in vocabulary}
 
 
-def rare_words(template: Template, rarity: dict[str, float]) -> list[str]:
-    """The phrase's rarest words, rarest first, of those that it has once."""
-    phrase = template.phrase.split()
-    return sorted((w for w in phrase if phrase.count(w) == 1), key=lambda w: (-rarity[w], w))[:RARE_WORDS]
-
-
-def places(template: Template, rarity: dict[str, float]) -> Column:
-    """Starts (from 0) of the template's phrase, from the columns ``_words`` and ``_hits``."""
-    phrase = template.phrase.split()
-
-    def by_word(word: str) -> Column:
-        offset = phrase.index(word)
-        return F.transform(F.filter("_hits", lambda hit: hit["word"] == word), lambda hit: hit["at"] - offset)
-
-    starts = reduce(F.array_intersect, map(by_word, rare_words(template, rarity)))
-    return F.filter(starts, lambda at: (at >= 0) & (F.slice("_words", F.greatest(at, F.lit(0)) + 1, len(phrase)) == strings(phrase)))
-
-
-def context_share(template: Template, start: Column) -> Column:
-    """Share of the words around the phrase that stand where the template has them, the phrase included."""
-    before, phrase, after = template.before.split(), template.phrase.split(), template.after.split()
-    around = [(i - len(before), w) for i, w in enumerate(before)] + [(len(phrase) + i, w) for i, w in enumerate(after)]
-    same = F.lit(len(phrase))
-    for offset, word in around:
-        at = start + offset
-        same = same + F.when((at >= 0) & (F.get("_words", at) == word), 1).otherwise(0)
-    return same / F.lit(len(phrase) + len(around))
+def index_of(templates: tuple[Template, ...]) -> Column:
+    """For each word of a key phrase, the templates that have it and where: a map to arrays of ``template, offset``."""
+    postings: dict[str, list[Column]] = {}
+    for i, template in enumerate(templates):
+        for offset, word in enumerate(template.key_words()):
+            postings.setdefault(word, []).append(F.struct(F.lit(i).alias("template"), F.lit(offset).alias("offset")))
+    return F.create_map(*[part for word, found in postings.items() for part in (F.lit(word), F.array(*found))])
 
 
 def scan_licences(
@@ -114,35 +131,61 @@ def scan_licences(
     """
     templates = base + more
     rarity = word_rarity(documents, templates)
-    looked_up = sorted({word for t in templates for word in rare_words(t, rarity)})
+    ranked = [sorted(set(t.key_words()), key=lambda w: (-rarity[w], w)) for t in templates]
+    phrases = F.array(*[strings(t.key_words()) for t in templates])
+    texts = F.array(*[strings(t.words()) for t in templates])
+    key_starts = F.array(*[F.lit(t.key_start()) for t in templates])
+    # the second rarest word of each phrase, and where it stands
+    partners = F.array(*[F.struct(F.lit(r[1]).alias("word"), F.lit(t.key_words().index(r[1])).alias("offset")) for t, r in zip(templates, ranked, strict=True)])
+
+    scanned = documents.select("doc_id", words_of(F.col("text")).alias("_words"))
+    own = F.array_intersect("_words", strings(sorted(rarity)))
+    anchors = strings(sorted({words[0] for words in ranked}))
+    scanned = scanned.withColumn("_own", F.when(F.arrays_overlap("_words", anchors), own))
+    # phrases whose words the document has, each with the rarity of its rarest word
+    possible = [F.when(F.size(F.array_except(strings(words), "_own")) == 0, F.lit(rarity[words[0]])) for words in ranked]
+    scanned = scanned.withColumn("_least", F.when(F.col("_own").isNotNull(), F.array_min(F.array(*possible))))
+    by_word = F.create_map(*[F.lit(part) for pair in rarity.items() for part in pair])
+    looked_up = F.when(F.col("_least").isNotNull(), F.filter("_own", lambda word: by_word[word] >= F.col("_least")))
+    scanned = scanned.withColumn("_rarest", looked_up)
+
     hits = F.filter(
         F.transform("_words", lambda word, i: F.struct(word.alias("word"), i.alias("at"))),
-        lambda hit: hit["word"].isin(looked_up),
+        lambda hit: F.array_contains("_rarest", hit["word"]),
     )
-    scanned = documents.select("doc_id", words_of(F.col("text")).alias("_words"))
-    # a document with none of the rarest words of any template needs no positions
-    rarest = sorted({rare_words(t, rarity)[0] for t in templates})
-    scanned = scanned.withColumn("_hits", F.when(F.arrays_overlap("_words", strings(rarest)), hits))
-    found = [places(t, rarity) for t in templates]
-    scanned = scanned.withColumns({f"_places{i}": F.coalesce(p, F.array().cast("array<int>")) for i, p in enumerate(found)})
-    base_places = F.concat(*[F.col(f"_places{i}") for i in range(len(base))])
-    labels = F.array(*[F.when(F.size(f"_places{i}") > 0, F.lit(t.label)) for i, t in enumerate(templates)])
-
-    def best_score(i: int, template: Template) -> Column:
-        return F.array_max(F.transform(f"_places{i}", lambda at: context_share(template, at)))
-
-    def joined(some: Column) -> Column:
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(some))), ",")
+    index = index_of(templates)
+    starts = F.flatten(F.transform(hits, lambda hit: F.transform(
+        index[hit["word"]], lambda p: F.struct(p["template"].alias("template"), (hit["at"] - p["offset"]).alias("at"))
+    )))
+
+    def stands(start: Column) -> Column:
+        """Whether the key phrase stands at ``start``: first its second rarest word, then all."""
+        partner, phrase = partners[start["template"]], phrases[start["template"]]
+        near = F.get("_words", start["at"] + partner["offset"]) == partner["word"]
+        return (start["at"] >= 0) & near & (F.slice("_words", F.greatest(start["at"], F.lit(0)) + 1, F.size(phrase)) == phrase)
+
+    def share_in_place(start: Column) -> Column:
+        text, begin = texts[start["template"]], start["at"] - key_starts[start["template"]]
+        return F.size(F.filter(text, lambda word, i: F.get("_words", begin + i) == word)) / F.size(text)
+
+    found = F.when(F.col("_rarest").isNotNull(), F.array_distinct(F.filter(starts, stands)))
+    nothing = F.array().cast("array<struct<template:int,at:int>>")
+    scanned = scanned.withColumn("_found", F.coalesce(found, nothing))
+    scanned = scanned.withColumn("_base", F.filter("_found", lambda start: start["template"] < len(base)))
+    names = strings([t.label for t in templates])
+
+    def labels(starts: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(starts, lambda start: names[start["template"]]))), ",")
 
     return scanned.select(
         "doc_id",
         F.size("_words").cast("long").alias("n_words"),
-        F.size(base_places).cast("long").alias("n_base"),
-        F.array_min(base_places).cast("long").alias("first_word"),
-        F.array_max(base_places).cast("long").alias("last_word"),
-        joined(F.slice(labels, 1, len(base))).alias("base_labels"),
-        joined(labels).alias("labels"),
-        F.coalesce(F.greatest(*[best_score(i, t) for i, t in enumerate(templates)]), F.lit(0.0)).alias("score"),
+        F.size("_base").cast("long").alias("n_base"),
+        F.array_min("_base.at").cast("long").alias("first_word"),
+        F.array_max("_base.at").cast("long").alias("last_word"),
+        labels("_base").alias("base_labels"),
+        labels("_found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("_found", share_in_place)), F.lit(0.0)).alias("score"),
     )
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components
-from daybook.llm.storage import read_table, share_code, stored
+from daybook.llm.storage import read_table, stored
+from daybook.session import share_code
 
 WORDS = 5
 #: Signatures of a text, and shingles in each.  With words changed at random, two texts of similarity 0.8 share

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm.storage import read_table, share_code, stored
+from daybook.llm.storage import read_table, stored
+from daybook.session import share_code
 from daybook.sources.tables import shuffle_partitions
 
 #: How byte-level BPE splits texts into words.

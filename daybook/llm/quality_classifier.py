@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import read_table, share_code, stored
+from daybook.llm.storage import read_table, stored
+from daybook.session import share_code
 
 #: Hashed pairs of neighbouring bytes in the text view, and hashed sources and languages in the metadata view.
 PAIRS, NAMES = 256, 32

@@ -1,14 +1,9 @@
-"""What operators need from the session: tables between steps, and the package on the executors."""
+"""Tables that operators read, and keep between their steps."""
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-import daybook
 from daybook.session import fresh_path
 
 
@@ -25,12 +20,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def share_code(spark: SparkSession) -> None:
-    """Send this package to the executors, once a session, for operators that run Python there."""
-    context = spark.sparkContext
-    if not any(Path(name).name == "daybook_code.zip" for name in context._python_includes):
-        package = Path(daybook.__file__).parent
-        archive = Path(tempfile.mkdtemp(prefix="daybook-code-")) / "daybook_code"
-        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))

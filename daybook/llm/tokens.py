@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm.storage import read_table, share_code
+from daybook.llm.storage import read_table
+from daybook.session import share_code
 from daybook.sources.tables import shuffle_partitions
 
 #: White space at which texts are cut; every pre-tokeniser here ends words there.

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import read_table, share_code, stored
-from daybook.session import fresh_path
+from daybook.llm.storage import read_table, stored
+from daybook.session import fresh_path, share_code
 
 END = "\r\n\r\n"
 RECORD = (

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import read_table, share_code, stored
+from daybook.llm.storage import read_table, stored
+from daybook.session import share_code
 
 #: Vectors become whole numbers: this many steps a unit, around this middle.
 STEPS, MIDDLE = 64, 1_000_000
