@@ -2,9 +2,9 @@
 
 All pairs are compared, in tiles, but few of them in full.  Vectors are rotated
 so that the leading dimensions carry most of the variance.  A pair's products
-are accumulated from there, and what the remaining dimensions can still add is
-at most the product of the two suffix norms; pairs that cannot reach the
-threshold any more are left out.
+are added up over those, and what the remaining dimensions can still add is
+at most the product of the two suffix norms; only pairs that can reach the
+threshold with it are compared in full.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ from daybook.session import share_code
 
 #: Distance from the threshold within which a cosine is worked out again from the vectors as given.
 DOUBT = 1e-9
-#: Room for rounding in the bounds that exclude pairs.
-SLACK = 1e-7
-#: Vectors of a block, in bytes, and pairs whose products are held at once.
-BLOCK_BYTES, PAIRS = 32 * 1024 * 1024, 1 << 21
+#: Room for rounding in the bounds that exclude pairs; they are in single precision.
+SLACK = 1e-5
+#: Share of the coordinates that sifts the pairs.
+LEADING = 0.36
+#: Vectors of a block, in bytes.
+BLOCK_BYTES = 32 * 1024 * 1024
+#: Vectors of either side that are compared at once, and links that are held before they are summed up.
+STRIP, LINKS = (256, 1024), 1 << 20
 
 
 def unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,33 +69,44 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return axes
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, given: tuple[np.ndarray, np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of the pairs with cosine at or above ``threshold``; ``given`` are the vectors before rotation."""
-    size, done = left.shape[1], 0
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    sums = np.zeros((len(left), len(right)))
-    for until in sorted({max(1, size // 8), max(1, size // 3), size}):
-        sums += left[rows, done:until] @ right[columns, done:until].T
-        done = until
-        bound = sums + np.outer(np.linalg.norm(left[rows, done:], axis=1), np.linalg.norm(right[columns, done:], axis=1))
-        open_pairs = bound >= threshold - SLACK
-        keep_rows, keep_columns = open_pairs.any(1), open_pairs.any(0)
-        rows, columns, sums = rows[keep_rows], columns[keep_columns], sums[keep_rows][:, keep_columns]
-        if not len(rows):
-            return rows, columns
-    a, b = np.nonzero(sums >= threshold - DOUBT)
-    found = sums[a, b]
-    a, b = rows[a], columns[b]
-    doubtful = np.nonzero(found < threshold + DOUBT)[0]
-    exact = np.einsum("ij,ij->i", given[0][a[doubtful]], given[1][b[doubtful]])
-    keep = np.ones(len(a), dtype=bool)
-    keep[doubtful] = exact >= threshold
-    return a[keep], b[keep]
-
-
-def spanning_links(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    """For each of ``nodes`` the smallest node that the links (a, b) connect it to."""
-    root = np.arange(nodes)
+def leading_part(turned: np.ndarray) -> np.ndarray:
+    """The strongest coordinates of each vector and the norm of its others, in single precision.
+
+    By the Cauchy-Schwarz inequality, the product of two such parts is no less than that of the whole vectors.
+    """
+    lead = ceil(LEADING * turned.shape[1])
+    return np.column_stack([turned[:, :lead], np.linalg.norm(turned[:, lead:], axis=1)]).astype("f4")
+
+
+def close_pairs(parts: tuple[np.ndarray, np.ndarray], given: tuple[np.ndarray, np.ndarray], threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of the pairs with cosine at or above ``threshold``, strip by strip.
+
+    ``parts`` are the leading parts of the ``given`` unit vectors.  Pairs are
+    sifted by these in pieces that stay in a core's cache; the cosines of those left come from the vectors as given.
+    """
+    rows, columns = STRIP
+    for start in range(0, len(parts[0]), rows):
+        for across in range(0, len(parts[1]), columns):
+            bound = parts[0][start : start + rows] @ parts[1][across : across + columns].T
+            possible = np.flatnonzero(bound >= np.float32(threshold - SLACK))
+            if not len(possible):
+                continue
+            a, b = np.divmod(possible, bound.shape[1])
+            a, b = a + start, b + across
+            if len(possible) > bound.size // 32:
+                # many alike: one product of the two strips costs less than picking pairs
+                sums = (given[0][start : start + rows] @ given[1][across : across + columns].T).ravel()[possible]
+                a, b, sums = (found[sums >= threshold - DOUBT] for found in (a, b, sums))
+                doubtful = np.nonzero(sums < threshold + DOUBT)[0]
+                sums[doubtful] = np.einsum("ij,ij->i", given[0][a[doubtful]], given[1][b[doubtful]])
+            else:
+                sums = np.einsum("ij,ij->i", given[0][a], given[1][b])
+            yield a[sums >= threshold], b[sums >= threshold]
+
+
+def spanning_links(links: list[tuple[np.ndarray, np.ndarray]], root: np.ndarray) -> np.ndarray:
+    """For each node the smallest one that it is connected to, by ``links`` and by what ``root`` says so far."""
+    a, b = (np.concatenate(ends) for ends in zip(*links, (np.arange(len(root)), root), strict=True))
     while True:
         before = root.copy()
         least = np.minimum(root[a], root[b])
@@ -161,22 +176,23 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, block: int | No
         for _, same in tile.groupby(tile["vector"].str.len()):
             same = same.sort_values("node")
             given = np.frombuffer(b"".join(same["vector"]), dtype="f8").reshape(len(same), -1)
-            turned = given @ axes[given.shape[1]]
+            part = leading_part(given @ axes[given.shape[1]])
             is_left = (same["own"] == same["low"]).to_numpy()
             diagonal = bool((same["low"] == same["high"]).all())
             left, right = np.nonzero(is_left)[0], np.nonzero(is_left if diagonal else ~is_left)[0]
             copies, node = same["copies"].to_numpy(), same["node"].to_numpy()
-            links, root = np.zeros(len(same), dtype="i8"), np.arange(len(same))
-            strip = max(1, PAIRS // max(1, len(right)))
-            for start in range(0, len(left), strip):
-                some = left[start : start + strip]
-                a, b = close_pairs(turned[some], turned[right], (given[some], given[right]), threshold)
-                a, b = some[a], right[b]
+            links, root, held, waiting = np.zeros(len(same), dtype="i8"), np.arange(len(same)), [], 0
+            for a, b in close_pairs((part[left], part[right]), (given[left], given[right]), threshold):
+                a, b = left[a], right[b]
                 a, b = a[a != b], b[a != b]
                 np.add.at(links, a, copies[b])
                 if not diagonal:
                     np.add.at(links, b, copies[a])
-                root = spanning_links(np.concatenate([a, np.arange(len(same))]), np.concatenate([b, root]), len(same))
+                held.append((a, b))
+                waiting += len(a)
+                if waiting > LINKS:
+                    root, held, waiting = spanning_links(held, root), [], 0
+            root = spanning_links(held, root)
             linked = links > 0
             found.append(pd.DataFrame({"node": node[linked], "links": links[linked], "root": node[root[linked]]}))
         return pd.concat(found)
