@@ -1,7 +1,7 @@
 """Finding credentials in text and telling live ones from copied examples.
 
 Patterns give candidate spans.  How many repositories and owners hold the same
-value, counted over the different texts of the whole corpus, separates
+value, and in how many different texts of the whole corpus it stands, separates
 documentation examples that everyone quotes from credentials that leaked.
 """
 
@@ -65,11 +65,11 @@ def scan_secrets(
     opaque strings that look live) and ``live_spans`` (all that look live),
     arrays sorted by start.  A value is a common example, and not live, if more
     than ``most_owners`` owners and more than ``most_repositories`` repositories
-    hold it.  A span's value is hashed before it is counted or stored.
+    hold it, in more than ``most_repositories`` different texts.  A span's value is hashed before it is counted or stored.
 
-    All copies of a text count for its first owner and repository only, so that
-    copying a text does not make its secrets common; with ``count_copies`` each
-    copy counts.  Null texts count as empty.  A null owner or repository counts
+    Every row counts for its owner and repository.  Copying a text does not make
+    its secrets common, as that adds no different text; with ``count_copies``
+    the number of texts does not matter.  Null texts count as empty.  A null owner or repository counts
     as one of its own.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -96,19 +96,22 @@ def scan_secrets(
     )
     found = scanned.filter(F.size("_found") > 0)
     # each step counts what the one before has made distinct, so a value that everyone has meets no single task
-    holders = found.select("text_key", F.struct("_owner", "_repository").alias("_holder"), F.array_distinct("_found.value").alias("_values"))
-    if not count_copies:
-        holders = holders.groupBy("text_key").agg(F.min("_holder").alias("_holder"), F.first("_values").alias("_values"))
+    held = found.select("text_key", "_owner", "_repository", F.explode(F.array_distinct("_found.value")).alias("value"))
     owners = (
-        holders.select("_holder.*", F.explode("_values").alias("value"))
+        held.select("value", "_owner", "_repository")
         .distinct()
         .groupBy("value", "_owner")
         .agg(F.count("*").alias("_repositories"))
         .groupBy("value")
         .agg(F.count("*").alias("owners"), F.sum("_repositories").alias("repositories"))
     )
+    if not count_copies:
+        texts = held.select("value", "text_key").distinct().groupBy("value").agg(F.count("*").alias("texts"))
+        owners = owners.join(texts, "value")
     owners = stored(owners, "secret-owners")
     rare = (F.col("owners") <= most_owners) | (F.col("repositories") <= most_repositories)
+    if not count_copies:
+        rare = rare | (F.col("texts") <= most_repositories)
     judged = (
         found.select("_key", "_found").dropDuplicates(["_key"])
         .select("_key", F.explode("_found").alias("_span"))
