@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from daybook import schemas
 from daybook.operators.components import linked_groups
+from daybook.operators.neighbours import Regions
 from daybook.operators.ranks import values_at
 from daybook.plans import charts, popularity, songs
 from tests.conftest import tables_dir
@@ -61,6 +63,20 @@ def test_similar_tracks_are_the_nearest(spark, region_size):
         assert [d for _, _, d in similar] == pytest.approx(nearest, abs=1e-12)
 
 
+def test_only_regions_within_reach_are_searched():
+    draw = np.random.default_rng(6)
+    points, reach = draw.random((4000, 6)), draw.random(4000) / 4
+    regions = Regions(points, 6)
+    home = regions.holding(points)
+    visits = set(zip(*(ends.tolist() for ends in regions.within(points, reach)), strict=True))
+    near = np.sqrt(((points[:300, None] - points[None]) ** 2).sum(axis=2)) <= reach[:300, None]
+    assert {(i, home[j]) for i, j in zip(*np.nonzero(near), strict=True)} <= visits
+    # in a corner of four equal regions, the point's reach ends before the opposite one
+    corners = Regions(np.array([[x, y] for x in (0.0, 1.0, 2.0, 3.0) for y in (0.0, 1.0, 2.0, 3.0)]), 2)
+    found, _ = corners.within(np.array([[1.2, 1.2]]), np.array([0.4]))
+    assert len(found) == 3
+
+
 def test_few_tracks_have_fewer_similar_ones(spark):
     rows = [(str(i), 1, None, None, [i / 10] * 6) for i in range(3)]
     assert Counter(r.track_id for r in songs.similar_tracks(tracks(spark, rows)).collect()) == {"0": 2, "1": 2, "2": 2}
