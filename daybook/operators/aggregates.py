@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.expressions import salt_bucket
+from daybook.operators.rows import meet_equal_rows
 
 Keys = str | Sequence[str]
 
@@ -156,10 +157,10 @@ def duplicate_audit(df: DataFrame) -> DataFrame:
     """One row: ``total_rows``, ``distinct_rows`` and ``repeated_rows``.
 
     Rows are repeats when every column is equal, NULL equal to NULL.  One
-    shuffle: rows are grouped by all columns (partially aggregated before the
-    shuffle) and the groups are then summed and counted.
+    shuffle brings equal rows together; they are grouped by all columns there,
+    and the groups are then summed and counted.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = meet_equal_rows(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -26,6 +26,14 @@ def test_join_hints_give_the_requested_strategy(spark):
     assert "SortMergeJoin" in merge and "BroadcastHashJoin" not in merge
 
 
+@pytest.mark.parametrize("job", [marketplace.event_duplicate_audit_job])
+def test_equal_rows_meet_before_they_are_held_in_memory(spark, job):
+    tree = plan_text(job(spark, SF)).split("\n\n")[0]
+    assert tree.count("hashpartitioning") <= 1 and tree.count("Exchange") == (2 if job is marketplace.event_duplicate_audit_job else 1)
+    # the tree is printed from the result down to the scan
+    assert "HashAggregate" not in tree[tree.rindex("Exchange") :] and "HashAggregate" in tree
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_text(marketplace.purchase_price_histogram_job(spark, SF))
     assert re.search(r"PushedFilters: \[.*StringStartsWith\(event_time,2019-11-10\)", plan)
