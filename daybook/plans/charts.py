@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.expressions import adjacent_pairs, leading_year, quoted_names, split_name_list
 from daybook.operators.aggregates import duplicate_audit, word_count
+from daybook.operators.rows import meet_equal_rows
 from daybook.operators.windows import consecutive_runs, gap_to_previous, top_n_rows
 from daybook.session import table_path
 from daybook.sources.files import read_csv, read_table
@@ -92,7 +93,7 @@ def ingest_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_artist_rows(raw: DataFrame) -> DataFrame:
     """Artist rows with exact repeats removed over all eleven columns."""
-    return artist_rows(raw).distinct()
+    return meet_equal_rows(artist_rows(raw)).distinct()
 
 
 # ---------------------------------------------------------------- charts

@@ -26,7 +26,7 @@ def test_join_hints_give_the_requested_strategy(spark):
     assert "SortMergeJoin" in merge and "BroadcastHashJoin" not in merge
 
 
-@pytest.mark.parametrize("job", [marketplace.event_duplicate_audit_job])
+@pytest.mark.parametrize("job", [marketplace.event_duplicate_audit_job, marketplace.distinct_events_job])
 def test_equal_rows_meet_before_they_are_held_in_memory(spark, job):
     tree = plan_text(job(spark, SF)).split("\n\n")[0]
     assert tree.count("hashpartitioning") <= 1 and tree.count("Exchange") == (2 if job is marketplace.event_duplicate_audit_job else 1)
