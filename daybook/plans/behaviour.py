shop_sessions: shuffle each session once instead of once per product

Symptom: building the session table shuffled about eight times the size of its input.
Evidence: on 3 million events 383 MB were shuffled; 330 MB of them went through two shuffles and four sorts that the exact distinct count of products needs, with 2.9 million rows for 750,000 sessions.
Fix: the products of a session are collected as a set and its size is taken, so each scan task combines its rows to one per session before a single shuffle. The set holds at most the shop's products, also for a session with very many events.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 750 -> 598 s, shuffle 4.23 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3608 -> 2072 s, shuffle 26.06 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.79 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 920 -> 656 s, shuffle 4.30 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.59 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -191,6 +191,8 @@ def shop_sessions(events: DataFrame) -> DataFrame:
 
     Rows without a session or a readable time are left out.  Repeated rows
     count each time.  Of several products at the first moment, the smallest opens the session.
+    Different products are counted as a set, so each scan task sends one row per session.  The set holds no more
+    ids than the shop has products, however many events a session has.
     """
     bought = event_is("purchase")
     first = F.min(F.struct("event_time", "product_id"))
@@ -201,7 +203,7 @@ def shop_sessions(events: DataFrame) -> DataFrame:
         F.count_if(event_is("view")).alias("views"),
         F.count_if(event_is("cart")).alias("carts"),
         F.count_if(bought).alias("purchases"),
-        F.count_distinct("product_id").alias("products"),
+        F.size(F.collect_set("product_id")).cast("long").alias("products"),
         F.coalesce(exact_sum(F.when(bought, F.col("price"))), F.lit(0.0)).alias("revenue"),
     )
     return sessions.withColumn("session_date", F.to_date("started_at")).select(schemas.SHOP_SESSIONS.fieldNames())

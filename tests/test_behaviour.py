@@ -45,6 +45,16 @@ def test_only_what_follows_the_first_view_counts(spark):
     assert [tuple(r) for r in behaviour.category_funnel_daily(events(spark, rows)).collect()] == [(dt.date(2019, 10, 1), 1, 3, 1, 1, 1)]
 
 
+def test_sessions_count_different_products_once(spark):
+    rows = [
+        ((1, 10), "view", 2, 7, "s"), ((1, 10), "view", 2, 7, "s"), ((1, 9), "cart", None, 7, "s"), ((1, 11), "purchase", 3, 7, "s"),
+        ((1, 8), "view", None, None, "s"), ((1, 8), "view", 5, 7, None), (None, "view", 4, 7, "s"),
+    ]
+    found = behaviour.shop_sessions(events(spark, rows)).select("user_id", "entry_product_id", "views", "carts", "purchases", "products", "revenue")
+    assert {tuple(r) for r in found.collect()} == {(7, None, 2, 1, 1, 2, 1.0), (None, None, 1, 0, 0, 0, 0.0)}
+    assert behaviour.shop_sessions(events(spark, [])).isEmpty()
+
+
 def test_cohorts_are_followed_over_weeks(spark):
     rows = [((day, 1), "purchase", 1, user, "s") for day, user in [(1, 1), (6, 1), (7, 1), (20, 1), (1, 2), (8, 3), (8, 3)]]
     rows += [((1, 1), "view", 1, 4, "s"), (None, "purchase", 1, 5, "s")]

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from daybook.plans import charts, marketplace, regions, skew
+from daybook.plans import behaviour, charts, marketplace, regions, skew
 from tests.conftest import plan_text, tables_dir
 
 SF = tables_dir("sf0.01")
@@ -71,6 +71,13 @@ def test_hot_counts_aggregate_before_the_shuffle(spark):
     assert "partial_count" in plan
 
 
+def test_events_are_shuffled_once_to_build_sessions(spark):
+    tree = plan_text(behaviour.shop_sessions(behaviour.read_events(spark, SF))).split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    # the tree is printed from the result down to the scan: each scan task combines its rows first
+    assert "Aggregate" in tree[tree.index("Exchange") :]
+
+
 def test_longest_streak_reads_the_songs_once(spark):
     assert plan_text(charts.artist_longest_streak_job(spark, SF)).count("ReadSchema") == 1
 
