related_products: make the pairs of a session from one list, without joins

Symptom: finding related products shuffled about seven times the size of its input, and read back twelve times.
Evidence: on 3 million events 345 MB were shuffled and 586 MB read. The views were shuffled to remove repeats, again to find long sessions, and twice more to join each session with itself.
Fix: each session's different products are collected as one list in a single shuffle. The list is cut into parts, and every two parts are dealt over the tasks as a row of their own, so the pairs of a long session still spread.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 770 -> 464 s, shuffle 3.60 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 520 -> 235 MB; at 6 GB of input CPU 3014 -> 1206 s, shuffle 22.50 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.72 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 453 -> 403 MB; with hot keys, at 1 GB of input CPU 590 -> 451 s, shuffle 3.44 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.28 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 520 -> 235 MB.

@@ -15,7 +15,7 @@ from daybook.operators.ranks import fifth_score
 from daybook.plans.marketplace import PARSED_EVENTS_SQL, read_shop_events, to_market_events
 from daybook.session import cut_lineage, table_path
 from daybook.sources.files import read_partitioned
-from daybook.sources.tables import spread_partitions
+from daybook.sources.tables import shuffle_partitions, spread_partitions
 
 
 def event_is(event_type: str) -> Column:
@@ -32,23 +32,19 @@ def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_pairs(views: DataFrame, part_size: int = 256) -> DataFrame:
     """Every two different products of a session, once: ``low_id, high_id``.
 
-    ``views`` holds each product of a ``user_session`` once.  A session has as many
-    pairs as the square of its products.  So the products of a long session
-    are dealt over parts of about ``part_size``, and every two parts meet under
-    a key of their own.  No task gets more than the pairs of two parts.
+    ``views`` holds ``user_session, product_id``; repeated rows count once.  Each
+    session becomes one list, no longer than the shop has products.  It has as
+    many pairs as the square of its length, so it is cut into parts of
+    ``part_size``, and every two parts become a row of their own.  These rows are
+    dealt evenly over the tasks, so no task gets all pairs of a long session.
     """
-    parts = F.ceil(F.count("*") / part_size)
-    long_sessions = views.groupBy("user_session").agg(parts.alias("parts")).filter("parts > 1")
-    views = views.join(long_sessions, "user_session", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    views = views.withColumn("part", F.pmod(F.xxhash64("product_id"), "parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    met = views.select("user_session", "product_id", "part", other).select(
-        "user_session", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "product_id"
-    )
-    firsts = met.filter("part = first").select("user_session", "first", "second", F.col("product_id").alias("a"))
-    seconds = met.filter("part = second").select("user_session", "first", "second", F.col("product_id").alias("b"))
-    pairs = firsts.join(seconds, ["user_session", "first", "second"]).filter("first < second or a < b")
-    return pairs.select(F.least("a", "b").alias("low_id"), F.greatest("a", "b").alias("high_id"))
+    sessions = views.groupBy("user_session").agg(F.sort_array(F.collect_set("product_id")).alias("products")).where(F.size("products") > 1)
+    last, step = F.size("products"), F.lit(part_size)
+    firsts = sessions.select("products", F.explode(F.sequence(F.lit(1), last, step)).alias("first"))
+    both = firsts.select("products", "first", F.explode(F.sequence("first", last, step)).alias("second"))
+    parts = both.select(F.slice("products", "first", part_size).alias("lows"), F.slice("products", "second", part_size).alias("highs"))
+    lows = parts.repartition(shuffle_partitions(views.sparkSession)).select(F.explode("lows").alias("low_id"), "highs")
+    return lows.select("low_id", F.explode("highs").alias("high_id")).where("low_id < high_id")
 
 
 def related_products(events: DataFrame, k: int = 10) -> DataFrame:
@@ -60,8 +56,7 @@ def related_products(events: DataFrame, k: int = 10) -> DataFrame:
     product that most sessions view needs no large task.
     """
     views = events.where(event_is("view") & F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
-    views = views.select("user_session", "product_id").distinct()
-    counted = product_pairs(views).groupBy("low_id", "high_id").agg(F.count("*").alias("sessions"))
+    counted = product_pairs(views.select("user_session", "product_id")).groupBy("low_id", "high_id").agg(F.count("*").alias("sessions"))
     both = F.explode(F.array(
         F.struct(F.col("low_id").alias("product_id"), F.col("high_id").alias("related_id")),
         F.struct(F.col("high_id").alias("product_id"), F.col("low_id").alias("related_id")),

@@ -7,6 +7,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from daybook import schemas
 from daybook.functions.expressions import quoted_names
 from daybook.plans import behaviour, charts, orders
@@ -23,6 +25,12 @@ def test_pairs_of_long_sessions_are_complete_and_single(spark):
         assert found == want
 
 
+def test_pairs_of_one_long_session_are_dealt_over_tasks(spark):
+    views = spark.range(60).selectExpr("'long' AS user_session", "id % 50 AS product_id")
+    tasks = behaviour.product_pairs(views, 10).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(task["count"] for task in tasks) == 50 * 49 // 2
+
+
 def events(spark, rows):
     rows = [(time and dt.datetime(2019, 10, *time), kind, product, 1, None, None, 1.0, user, session, time and dt.date(2019, 10, time[0]))
             for time, kind, product, user, session in rows]
@@ -35,6 +43,12 @@ def test_related_products_count_sessions_once(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 2, 2, 1), (2, 1, 2, 1), (3, 1, 1, 1)]
 
 
+def test_products_without_an_id_or_a_companion_are_related_to_nothing(spark):
+    rows = [(None, kind, p, 1, s) for kind, p, s in [("view", 1, "a"), ("view", None, "a"), ("cart", 2, "a"), ("view", 3, "b"), ("view", 3, "b")]]
+    assert behaviour.related_products(events(spark, rows)).isEmpty()
+    assert behaviour.related_products(events(spark, [])).isEmpty()
+
+
 def test_only_what_follows_the_first_view_counts(spark):
     rows = [
         ((1, 9), "cart", 1, 7, "early"), ((1, 10), "view", 1, 7, "early"),

@@ -78,6 +78,12 @@ def test_events_are_shuffled_once_to_build_sessions(spark):
     assert "Aggregate" in tree[tree.index("Exchange") :]
 
 
+def test_views_are_read_once_and_not_joined_to_relate_products(spark):
+    tree = plan_text(behaviour.related_products_job(spark, SF)).split("\n\n")[0]
+    # sessions, their pairs dealt over tasks, counts of pairs, ranks
+    assert tree.count("Scan") == 1 and "Join" not in tree and tree.count("Exchange") == 4
+
+
 def test_longest_streak_reads_the_songs_once(spark):
     assert plan_text(charts.artist_longest_streak_job(spark, SF)).count("ReadSchema") == 1
 
