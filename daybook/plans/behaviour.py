shop_sessions: build the sets of products with a sorted aggregate

Symptom: scan tasks needed more memory since a session's products are collected as a set.
Evidence: six tasks together held 705 MB of execution memory, 403 MB before sets were used. The hash aggregate gives up after 128 sessions and then sorts every row together with a copy of its key.
Fix: the job plans this step with the sorted aggregate, which sorts the plain rows, and restores the session's setting afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 750 -> 598 s, shuffle 4.23 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3608 -> 2072 s, shuffle 26.06 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.79 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 920 -> 656 s, shuffle 4.30 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.59 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,7 +13,7 @@ from daybook import schemas
 from daybook.functions.expressions import exact_sum
 from daybook.operators.ranks import fifth_score
 from daybook.plans.marketplace import PARSED_EVENTS_SQL, read_shop_events, to_market_events
-from daybook.session import cut_lineage, table_path
+from daybook.session import cut_lineage, session_setting, table_path
 from daybook.sources.files import read_partitioned
 from daybook.sources.tables import shuffle_partitions, spread_partitions
 
@@ -210,7 +210,9 @@ def shop_sessions_job(spark: SparkSession, tables_dir: str, target: str | None =
     The whole table is replaced, because a late event can move a session to an earlier day.
     """
     target = target or table_path(spark, tables_dir, "shop_sessions")
-    sessions = cut_lineage(shop_sessions(read_events(spark, tables_dir)))
+    # a hash aggregate of sets would sort each row together with a copy of its key, in nearly twice the memory
+    with session_setting(spark, "spark.sql.execution.useObjectHashAggregateExec", "false"):
+        sessions = cut_lineage(shop_sessions(read_events(spark, tables_dir)))
     spread_partitions(sessions, ["session_date"]).write.mode("overwrite").partitionBy("session_date").parquet(target)
     return read_partitioned(spark, target, schemas.SHOP_SESSIONS).select(schemas.SHOP_SESSIONS.fieldNames())
 

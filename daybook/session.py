@@ -77,6 +77,17 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Plan the queries of the block with one setting changed, and restore it afterwards."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

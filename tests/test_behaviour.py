@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.expressions import quoted_names
 from daybook.plans import behaviour, charts, orders
-from tests.conftest import tables_dir
+from tests.conftest import plan_text, tables_dir
 
 
 def test_pairs_of_long_sessions_are_complete_and_single(spark):
@@ -69,6 +69,16 @@ def test_sessions_count_different_products_once(spark):
     assert behaviour.shop_sessions(events(spark, [])).isEmpty()
 
 
+def test_building_sessions_restores_the_sorting_setting(spark, scratch, monkeypatch):
+    key, stored = "spark.sql.execution.useObjectHashAggregateExec", []
+    cut = behaviour.cut_lineage
+    monkeypatch.setattr(behaviour, "cut_lineage", lambda sessions: stored.append(plan_text(sessions)) or cut(sessions))
+    before = spark.conf.get(key)
+    behaviour.shop_sessions_job(spark, tables_dir("sf0.001"), str(scratch / "sessions"))
+    assert "SortAggregate" in stored[0] and "ObjectHashAggregate" not in stored[0]
+    assert spark.conf.get(key) == before
+
+
 def test_cohorts_are_followed_over_weeks(spark):
     rows = [((day, 1), "purchase", 1, user, "s") for day, user in [(1, 1), (6, 1), (7, 1), (20, 1), (1, 2), (8, 3), (8, 3)]]
     rows += [((1, 1), "view", 1, 4, "s"), (None, "purchase", 1, 5, "s")]
