related_products: store each session's products with a sorted aggregate

Symptom: scan tasks needed more memory since the products of a session are collected as one list.
Evidence: on 3 million events the tasks running together held up to 604 MB of execution memory, 548 MB when sessions were joined with themselves. The hash aggregate sorts every row together with a copy of its key.
Fix: the lists are built by the sorted aggregate that shop_sessions uses, and stored before pairs are made from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 770 -> 464 s, shuffle 3.60 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 520 -> 235 MB; at 6 GB of input CPU 3014 -> 1206 s, shuffle 22.50 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.72 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 453 -> 403 MB; with hot keys, at 1 GB of input CPU 590 -> 451 s, shuffle 3.44 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.28 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 520 -> 235 MB.

@@ -26,6 +26,15 @@ def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_market_events(read_shop_events(spark, tables_dir))
 
 
+def store_sets(grouped: DataFrame) -> DataFrame:
+    """Store ``grouped``, which collects sets, with a sorted aggregate and continue from the copy.
+
+    A hash aggregate of sets would sort each row together with a copy of its key, in nearly twice the memory.
+    """
+    with session_setting(grouped.sparkSession, "spark.sql.execution.useObjectHashAggregateExec", "false"):
+        return cut_lineage(grouped)
+
+
 # ---------------------------------------------------------------- products viewed together
 
 
@@ -38,7 +47,8 @@ def product_pairs(views: DataFrame, part_size: int = 256) -> DataFrame:
     ``part_size``, and every two parts become a row of their own.  These rows are
     dealt evenly over the tasks, so no task gets all pairs of a long session.
     """
-    sessions = views.groupBy("user_session").agg(F.sort_array(F.collect_set("product_id")).alias("products")).where(F.size("products") > 1)
+    products = F.sort_array(F.collect_set("product_id")).alias("products")
+    sessions = store_sets(views.groupBy("user_session").agg(products).select("products").where(F.size("products") > 1))
     last, step = F.size("products"), F.lit(part_size)
     firsts = sessions.select("products", F.explode(F.sequence(F.lit(1), last, step)).alias("first"))
     both = firsts.select("products", "first", F.explode(F.sequence("first", last, step)).alias("second"))
@@ -210,9 +220,7 @@ def shop_sessions_job(spark: SparkSession, tables_dir: str, target: str | None =
     The whole table is replaced, because a late event can move a session to an earlier day.
     """
     target = target or table_path(spark, tables_dir, "shop_sessions")
-    # a hash aggregate of sets would sort each row together with a copy of its key, in nearly twice the memory
-    with session_setting(spark, "spark.sql.execution.useObjectHashAggregateExec", "false"):
-        sessions = cut_lineage(shop_sessions(read_events(spark, tables_dir)))
+    sessions = store_sets(shop_sessions(read_events(spark, tables_dir)))
     spread_partitions(sessions, ["session_date"]).write.mode("overwrite").partitionBy("session_date").parquet(target)
     return read_partitioned(spark, target, schemas.SHOP_SESSIONS).select(schemas.SHOP_SESSIONS.fieldNames())
 

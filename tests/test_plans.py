@@ -78,10 +78,13 @@ def test_events_are_shuffled_once_to_build_sessions(spark):
     assert "Aggregate" in tree[tree.index("Exchange") :]
 
 
-def test_views_are_read_once_and_not_joined_to_relate_products(spark):
-    tree = plan_text(behaviour.related_products_job(spark, SF)).split("\n\n")[0]
-    # sessions, their pairs dealt over tasks, counts of pairs, ranks
-    assert tree.count("Scan") == 1 and "Join" not in tree and tree.count("Exchange") == 4
+def test_views_are_shuffled_once_and_not_joined_to_relate_products(spark, monkeypatch):
+    trees, cut = [], behaviour.cut_lineage
+    monkeypatch.setattr(behaviour, "cut_lineage", lambda df: trees.append(plan_text(df).split("\n\n")[0]) or cut(df))
+    trees.append(plan_text(behaviour.related_products_job(spark, SF)).split("\n\n")[0])
+    # first the products of each session; then its pairs dealt over tasks, counts of pairs and ranks
+    assert [tree.count("Exchange") for tree in trees] == [1, 3]
+    assert all(tree.count("Scan") == 1 and "Join" not in tree and "ObjectHashAggregate" not in tree for tree in trees)
 
 
 def test_longest_streak_reads_the_songs_once(spark):
